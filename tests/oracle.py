@@ -38,7 +38,7 @@ def norm(v):
             v = dict(zip(v["key"], v["value"]))
         return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bool):
