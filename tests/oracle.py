@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 from collections import Counter
@@ -22,9 +23,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
-    """A hashable, order-free form of a value; floats rounded."""
+    """A hashable, order-free form of a value; floats rounded, JSON parsed."""
     if v is None:
         return None
+    if isinstance(v, str) and v.startswith("{") and v.endswith("}"):
+        try:
+            return ("json", norm(json.loads(v)))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
