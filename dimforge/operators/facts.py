@@ -114,10 +114,12 @@ def skew_profile(counts: DataFrame, value_col: str, approx: bool = False,
         q = F.percentile_approx(value_col, [0.25, 0.75], accuracy)
     else:
         q = F.percentile(value_col, F.array(F.lit(0.25), F.lit(0.75)))
-    stats = counts.agg(q.alias("__q")).select(
-        F.col("__q")[0].cast("double").alias("q1"), F.col("__q")[1].cast("double").alias("q3"))
-    stats = stats.withColumn("threshold", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
-    out = counts.crossJoin(F.broadcast(stats))  # one statistics row
+    quartiles = counts.agg(q.alias("__q"))
+    # Scalar subqueries: computed once, then read by every row as constants.
+    q1 = quartiles.select(F.col("__q")[0].cast("double")).scalar()
+    q3 = quartiles.select(F.col("__q")[1].cast("double")).scalar()
+    out = counts.withColumn("q1", q1).withColumn("q3", q3)
+    out = out.withColumn("threshold", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
     return out.withColumn("is_outlier", F.col(value_col) > F.col("threshold"))
 
 
