@@ -39,7 +39,8 @@ def scan_table(df_or_spark, source: str | None = None, columns: Sequence[str] |
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Headered CSV.  Every column is text unless a schema is given; empty
     fields read as NULL.  No type inference either way."""
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
