@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions import event_date_from_text, event_ts_from_text
+from dimforge.operators.facts import all_columns_ascending, dedup
 from dimforge.sources.readers import read_table
 
 
@@ -39,20 +40,26 @@ def devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "devices")
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key.  Rows agreeing on the key are expected to be copies;
+    should they differ, the first in full-row order is kept, so the choice
+    never depends on input order or partitioning."""
+    return dedup(df, keys, all_columns_ascending(df))
+
+
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player seasons with exact copies removed ((player_name, season) rows
-    that agree on the key are copies)."""
-    return raw(spark, data_dir, "player_seasons").dropDuplicates(["player_name", "season"])
+    """Player seasons, one row per (player_name, season)."""
+    return one_per_key(raw(spark, data_dir, "player_seasons"), ["player_name", "season"])
 
 
 def actor_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Film credits with exact copies removed ((actorid, filmid) is the key)."""
-    return raw(spark, data_dir, "actor_films").dropDuplicates(["actorid", "filmid"])
+    """Film credits, one row per (actorid, filmid)."""
+    return one_per_key(raw(spark, data_dir, "actor_films"), ["actorid", "filmid"])
 
 
 def games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games with exact copies removed (game_id is the key)."""
-    return raw(spark, data_dir, "games").dropDuplicates(["game_id"])
+    """Games, one row per game_id."""
+    return one_per_key(raw(spark, data_dir, "games"), ["game_id"])
 
 
 def game_details(spark: SparkSession, data_dir: str) -> DataFrame:

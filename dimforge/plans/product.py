@@ -68,20 +68,22 @@ def product_event_type_check(spark: SparkSession, data_dir: str, strict: bool =
     return fail_if_any(found, "product event types") if strict else found
 
 
-def read_product_events_json(spark: SparkSession, path: str,
-                             rejects: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_product_events_json(spark: SparkSession, path: str, rejects: str
+                             ) -> tuple[DataFrame, DataFrame]:
     """Typed product events from JSON lines read with the declared schema.
 
-    Lines that fail to parse are kept aside (and written to ``rejects`` when
-    given) instead of failing the load.  Returns (typed rows, rejected lines).
+    Lines that fail to parse are written to ``rejects`` instead of failing
+    the load.  Returns (typed rows, rejected lines as read back from
+    ``rejects``; count them to gate the load).
     """
     raw = scan_json(spark, path, PRODUCT_EVENTS, corrupt_column="_corrupt_record")
-    bad = raw.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record")
+    # The reject write reads every column: Spark refuses scans of raw JSON
+    # that would read the corrupt-record column alone.
+    raw.where(F.col("_corrupt_record").isNotNull()).write.mode("overwrite").json(rejects)
     good = raw.where(F.col("_corrupt_record").isNull()).select(
         *PRODUCT_EVENTS.fieldNames(),
         epoch_millis_to_ts("event_timestamp_epoch").alias("event_ts"))
-    if rejects:
-        bad.write.mode("overwrite").text(rejects)
+    bad = spark.read.schema(raw.schema).json(rejects)
     return good, bad
 
 
