@@ -16,6 +16,7 @@ from dimforge.functions.columns import (
     null_safe_changed,
     props_json,
     to_decimal_text,
+    utc_date,
 )
 from dimforge.functions.bits import (
     bits_to_dates,
@@ -38,6 +39,7 @@ __all__ = [
     "null_safe_changed",
     "props_json",
     "to_decimal_text",
+    "utc_date",
     "bits_to_dates",
     "bits_to_string",
     "dates_to_bits",

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: 'yyyy-MM-dd HH:mm:ss' with an optional fraction of
 # up to six digits (wall time in UTC), or ISO 'yyyy-MM-ddTHH:mm:ssZ'.
-PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-ISO_UTC_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:\d{2}:\d{2}Z)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -20,24 +19,26 @@ def _col(c: str | Column) -> Column:
 def event_ts_from_text(text: str | Column) -> Column:
     """UTC instant of an event-time string, NULL when it is not a valid time.
 
-    The text gets an explicit ``Z`` before the cast, so the result does not
+    One regular-expression test checks the form; the text then gets an
+    explicit ``Z`` (when it has none) before the cast, so the result does not
     depend on the session time zone.  Impossible calendar values (month 13,
     February 30) cast to NULL.
     """
     s = _col(text)
-    zoned = (F.when(s.rlike(PLAIN_TIME_PATTERN), F.concat(s, F.lit("Z")))
-             .when(s.rlike(ISO_UTC_TIME_PATTERN), s))
+    zoned = F.when(s.rlike(EVENT_TIME_PATTERN),
+                   F.when(s.endswith("Z"), s).otherwise(F.concat(s, F.lit("Z"))))
     return zoned.try_cast("timestamp")
 
 
-def event_date_from_text(text: str | Column) -> Column:
-    """UTC calendar date of a valid event-time string, else NULL.
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
-    Read from the text itself (it is UTC wall time), so it is independent of
-    the session time zone.
-    """
-    s = _col(text)
-    return F.when(event_ts_from_text(s).isNotNull(), F.substring(s, 1, 10).try_cast("date"))
+
+def event_date_from_text(text: str | Column) -> Column:
+    """UTC calendar date of a valid event-time string, else NULL."""
+    return utc_date(event_ts_from_text(text))
 
 
 def epoch_millis_to_ts(epoch: str | Column) -> Column:

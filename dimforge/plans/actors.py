@@ -49,10 +49,14 @@ def actor_periods(films: DataFrame) -> DataFrame:
     return per.withColumn("__class", bucketize("__avg", QUALITY_CLASSES, QUALITY_DEFAULT))
 
 
-def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_periods_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-(actor, year) rows both the step and the backfill consume."""
     return actor_periods(inputs.actor_films(spark, data_dir))
 
 
+_periods = actors_periods_frame
+
+
 def actors_full_years_load(spark: SparkSession, data_dir: str, start: int = FIRST_YEAR,
                            end: int = LAST_YEAR) -> DataFrame:
     """Every yearly actors snapshot, as looping the yearly step would give."""

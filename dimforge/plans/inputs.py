@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions import event_date_from_text, event_ts_from_text
+from dimforge.functions import event_ts_from_text, utc_date
 from dimforge.operators.facts import all_columns_ascending, dedup
 from dimforge.sources.readers import read_table
 
@@ -22,8 +22,8 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def parse_hits(raw_hits: DataFrame) -> DataFrame:
     """Raw hits with ``event_ts`` (UTC instant) and ``event_date`` (UTC day)
     added; both are NULL when ``event_time`` is unreadable."""
-    return (raw_hits.withColumn("event_ts", event_ts_from_text("event_time"))
-            .withColumn("event_date", event_date_from_text("event_time")))
+    with_ts = raw_hits.withColumn("event_ts", event_ts_from_text("event_time"))
+    return with_ts.withColumn("event_date", utc_date("event_ts"))
 
 
 def hits(spark: SparkSession, data_dir: str) -> DataFrame:

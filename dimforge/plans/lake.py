@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions import event_date_from_text, event_ts_from_text
+from dimforge.functions import event_ts_from_text, utc_date
 from dimforge.operators.checks import check_not_null, require_no_nulls
 from dimforge.session import fresh_folder
 from dimforge.sources.readers import scan_csv, table_path
@@ -31,7 +31,7 @@ def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     one of the accepted forms; rejected rows are kept unchanged.
     """
     parsed = (raw.withColumn("event_ts", event_ts_from_text("event_time"))
-              .withColumn("event_date", event_date_from_text("event_time")))
+              .withColumn("event_date", utc_date("event_ts")))
     typed = parsed.where(F.col("event_ts").isNotNull()).select(*TYPED_COLUMNS)
     reason = F.when(F.col("event_time").isNull(), F.lit("missing event_time")) \
         .otherwise(F.lit("unreadable event_time"))
@@ -117,10 +117,9 @@ def enrich_events(hits: DataFrame, devices: DataFrame) -> DataFrame:
                .withColumn("browser_family", F.lit(None).cast("string"))
                .withColumn("os_family", F.lit(None).cast("string"))
                .withColumn("device_family", F.lit(None).cast("string")))
-    both = with_id.unionByName(without)
+    both = with_id.unionByName(without).withColumn("__ts", event_ts_from_text("event_time"))
     return both.select("url", "referrer", "browser_family", "os_family", "device_family", "host",
-                       event_ts_from_text("event_time").alias("event_time"),
-                       event_date_from_text("event_time").alias("event_date"))
+                       F.col("__ts").alias("event_time"), utc_date("__ts").alias("event_date"))
 
 
 LAKE_SORT = ("event_date", "host", "browser_family")
