@@ -71,6 +71,20 @@ def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
     return facts.join(dim, list(on), how)
 
 
+def left_join_nullable_key(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that is often NULL.
+
+    Rows with a NULL key cannot match, yet a plain join would hash them all
+    to one shuffle partition.  They skip the join and are added back with
+    NULL dimension columns.
+    """
+    extra = [c for c in dim.columns if c != key]
+    matched = facts.where(F.col(key).isNotNull()).join(dim, key, "left")
+    unmatched = facts.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
+    return matched.unionByName(unmatched)
+
+
 def daily_aggregate(events: DataFrame, keys: Sequence[str], day_col: str, visitor_col: str
                     ) -> DataFrame:
     """Per key and day: hits, exact distinct visitors and the sorted visitor list.
@@ -114,11 +128,10 @@ def skew_profile(counts: DataFrame, value_col: str, approx: bool = False,
         q = F.percentile_approx(value_col, [0.25, 0.75], accuracy)
     else:
         q = F.percentile(value_col, F.array(F.lit(0.25), F.lit(0.75)))
-    quartiles = counts.agg(q.alias("__q"))
-    # Scalar subqueries: computed once, then read by every row as constants.
-    q1 = quartiles.select(F.col("__q")[0].cast("double")).scalar()
-    q3 = quartiles.select(F.col("__q")[1].cast("double")).scalar()
-    out = counts.withColumn("q1", q1).withColumn("q3", q3)
+    # A scalar subquery: computed once, then read by every row as a constant.
+    quartiles = counts.agg(q.alias("__q")).scalar()
+    out = (counts.withColumn("q1", quartiles[0].cast("double"))
+           .withColumn("q3", quartiles[1].cast("double")))
     out = out.withColumn("threshold", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
     return out.withColumn("is_outlier", F.col(value_col) > F.col("threshold"))
 

@@ -77,24 +77,29 @@ def microbatch_merge(earlier: DataFrame, later: DataFrame, keys: Sequence[str])
 
 def microbatch_rollup(batches: DataFrame, keys: Sequence[str], count_out: str | None = None
                       ) -> DataFrame:
-    """Merge any number of batch aggregates per key in one aggregation.
+    """Merge any number of batch aggregates per key.
 
     Because the merge is associative, aggregating the union of batches gives
-    what a tree of pairwise merges would.  Location maps are exploded and
-    re-aggregated per (key, location), so each map is built from distinct
-    locations.
+    what a tree of pairwise merges would.  Each batch row is spread over its
+    locations (one row when it has none); its count rides on the first of
+    them only.  Two aggregates follow - per (key, location), then per key -
+    both combined map-side, with no join.
     """
-    base_aggs = [F.min("first_event_epoch").alias("first_event_epoch"),
-                 F.max("last_event_epoch").alias("last_event_epoch"),
-                 F.sum("num_hits").alias("num_hits")]
+    spread = batches.select(
+        *keys, "first_event_epoch", "last_event_epoch", "num_hits",
+        F.posexplode_outer("locations").alias("__pos", "__loc", "__t"))
+    first_of_row = F.coalesce(F.col("__pos"), F.lit(0)) == 0
+    per_loc = spread.groupBy(*keys, "__loc").agg(
+        F.min("first_event_epoch").alias("__first"), F.max("last_event_epoch").alias("__last"),
+        F.sum(F.when(first_of_row, F.col("num_hits"))).alias("__hits"),
+        F.count_if(first_of_row).alias("__rows"), F.min("__t").alias("__t"))
+    aggs = [F.min("__first").alias("first_event_epoch"),
+            F.max("__last").alias("last_event_epoch"),
+            F.sum("__hits").alias("num_hits"),
+            _location_map(F.col("__loc"), F.col("__t")).alias("locations")]
     if count_out:
-        base_aggs.append(F.count("*").cast("int").alias(count_out))
-    base = batches.groupBy(*keys).agg(*base_aggs)
-    locs = (batches.select(*keys, F.explode("locations").alias("__loc", "__t"))
-            .groupBy(*keys, "__loc").agg(F.min("__t").alias("__t"))
-            .groupBy(*keys).agg(_location_map(F.col("__loc"), F.col("__t")).alias("locations")))
-    return (base.join(locs, list(keys), "left")
-            .withColumn("locations", F.coalesce("locations", _empty_locations())))
+        aggs.append(F.sum("__rows").cast("int").alias(count_out))
+    return per_loc.groupBy(*keys).agg(*aggs)
 
 
 def daily_from_hourly(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:

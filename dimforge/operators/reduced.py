@@ -42,7 +42,8 @@ def _slot_with_day(previous: Column, offset: Column, value: Column, zero: Column
 def reduced_backfill(daily: DataFrame, keys: Sequence[str], day_col: str,
                      values: dict[str, Column], end: str, grain: str = "month",
                      start_col: str = "month_start", element_type: str = "float",
-                     start: str | None = None) -> DataFrame:
+                     start: str | None = None,
+                     extra_aggs: dict[str, Column] | None = None) -> DataFrame:
     """Arrays for every (key, period) with data, as day-by-day loading up to
     ``end`` would leave them, in one pass.
 
@@ -51,6 +52,8 @@ def reduced_backfill(daily: DataFrame, keys: Sequence[str], day_col: str,
     first day to the earlier of its last day and ``end``.  Per key and period
     the (offset, value) entries are collected (bounded by the days in a
     period) and laid out with ``transform`` over the slot offsets.
+    ``extra_aggs`` are further aggregates over the same (key, period) group,
+    computed in the same pass and kept as columns.
     """
     d_end = _date(end)
     src = daily.where(F.col(day_col) <= d_end)
@@ -60,12 +63,13 @@ def reduced_backfill(daily: DataFrame, keys: Sequence[str], day_col: str,
         .withColumn("__off", F.datediff(F.col(day_col), F.col(start_col)))
     per = src.groupBy(*keys, start_col).agg(*[
         F.map_from_entries(F.collect_list(F.struct(F.col("__off"), expr.cast(element_type))))
-        .alias(f"__m_{name}") for name, expr in values.items()])
+        .alias(f"__m_{name}") for name, expr in values.items()],
+        *[expr.alias(name) for name, expr in (extra_aggs or {}).items()])
     length = F.datediff(F.least(period_last_day(F.col(start_col), grain), d_end),
                         F.col(start_col)) + 1
     offsets = F.sequence(F.lit(0), length - 1)
     zero = F.lit(0).cast(element_type)
-    cols = [*keys, start_col]
+    cols = [*keys, start_col, *(extra_aggs or {})]
     for name in values:
         m = F.col(f"__m_{name}")
         cols.append(F.transform(offsets, _slot_from_map(m, zero)).alias(name))

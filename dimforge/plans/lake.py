@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import event_ts_from_text, utc_date
 from dimforge.operators.checks import check_not_null, require_no_nulls
+from dimforge.operators.facts import left_join_nullable_key
 from dimforge.session import fresh_folder
 from dimforge.sources.readers import scan_csv, table_path
 from dimforge.sources.schemas import DEVICES, WEB_EVENTS, WEB_EVENTS_TYPED, all_text
@@ -112,12 +113,8 @@ def enrich_events(hits: DataFrame, devices: DataFrame) -> DataFrame:
     dev = devices.select("device_id", F.col("browser_type").alias("browser_family"),
                          F.col("os_type").alias("os_family"),
                          F.col("device_type").alias("device_family"))
-    with_id = hits.where(F.col("device_id").isNotNull()).join(dev, "device_id", "left")
-    without = (hits.where(F.col("device_id").isNull())
-               .withColumn("browser_family", F.lit(None).cast("string"))
-               .withColumn("os_family", F.lit(None).cast("string"))
-               .withColumn("device_family", F.lit(None).cast("string")))
-    both = with_id.unionByName(without).withColumn("__ts", event_ts_from_text("event_time"))
+    both = left_join_nullable_key(hits, dev, "device_id") \
+        .withColumn("__ts", event_ts_from_text("event_time"))
     return both.select("url", "referrer", "browser_family", "os_family", "device_family", "host",
                        F.col("__ts").alias("event_time"), utc_date("__ts").alias("event_date"))
 

@@ -126,8 +126,9 @@ def user_browser_activity(spark: SparkSession, data_dir: str,
     hits = active_days(inputs.known_user_hits(spark, data_dir), ["user_id", "device_id"],
                        "event_date", start)
     dev = inputs.devices(spark, data_dir).select("device_id", "browser_type").distinct()
-    joined = hits.join(dev, "device_id", "inner")
-    return joined.select("user_id", "browser_type", "day").distinct()
+    # Repeats of (user, browser, day) remain; every consumer collects days
+    # into sets or takes distinct keys, so no extra shuffle is spent here.
+    return hits.join(dev, "device_id", "inner").select("user_id", "browser_type", "day")
 
 
 def user_devices_cumulated_load(spark: SparkSession, data_dir: str, day: str = LOAD_END,

@@ -15,6 +15,7 @@ from dimforge.operators.reduced import (
     reduced_backfill,
     reduced_step,
 )
+from dimforge.operators.facts import left_join_nullable_key
 from dimforge.plans import inputs
 
 LOAD_START = "2023-01-01"
@@ -27,10 +28,14 @@ def _day_before(day: str) -> str:
 
 
 def daily_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits per identified user and UTC day, repeats counted (map-side combined)."""
+    """Hits per identified user and UTC day, repeats counted (map-side
+    combined), with the day's earliest hit as (time, device missing, device).
+    Jobs that do not use the earliest hit have it pruned from the plan."""
     return (inputs.known_user_hits(spark, data_dir)
             .groupBy("user_id", F.col("event_date").alias("day"))
-            .agg(F.count("*").alias("hits")))
+            .agg(F.count("*").alias("hits"),
+                 F.min(F.struct(F.col("event_ts"), F.col("device_id").isNull().alias("no_device"),
+                                F.col("device_id"))).alias("first_hit")))
 
 
 def _with_metric(df: DataFrame, array_col: str = "metric_array") -> DataFrame:
@@ -102,33 +107,26 @@ def array_metrics_daily(spark: SparkSession, data_dir: str, end: str = AS_OF) ->
     return daily.select("metric_name", "event_date", F.col("value").cast("bigint"))
 
 
-def start_of_month_browser(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and month, the browser of the device on the user's earliest
-    hit of the month (ties: smallest device id, NULL last; a device with two
-    rows gives the smaller browser).  NULL when the device is unknown.
+def monthly_hits_by_start_browser(spark: SparkSession, data_dir: str,
+                                  end: str = AS_OF) -> DataFrame:
+    """Monthly hit arrays summed per browser frozen at the start of each
+    user's month: the browser of the device on the user's earliest hit of the
+    month (ties: smallest device id, NULL last; a device with two rows gives
+    the smaller browser); NULL when the device is missing or unknown.
 
-    Hits are reduced to one row per user and month before the device join.
+    The earliest hit is found in the same aggregation that builds the arrays,
+    so the hit log is scanned once; devices are reduced to one browser per
+    device before the join.
     """
-    hits = inputs.known_user_hits(spark, data_dir).withColumn(
-        "month_start", F.trunc("event_date", "month"))
-    first = hits.groupBy("user_id", "month_start").agg(F.min(F.struct(
-        F.col("event_ts"), F.col("device_id").isNull().alias("__no_device"),
-        F.col("device_id"))).alias("__first"))
+    arrays = reduced_backfill(daily_user_hits(spark, data_dir), ["user_id"], "day",
+                              {"metric_array": F.col("hits")}, end,
+                              extra_aggs={"__first": F.min("first_hit")})
     browser = (inputs.devices(spark, data_dir).groupBy("device_id")
                .agg(F.min("browser_type").alias("browser_type")))
-    return (first.select("user_id", "month_start", F.col("__first.device_id").alias("device_id"))
-            .join(browser, "device_id", "left")
-            .select("user_id", "month_start", "browser_type"))
-
-
-def monthly_hits_by_start_browser(spark: SparkSession, data_dir: str,
-                                  end: str = AS_OF) -> DataFrame:
-    """Monthly hit arrays summed per browser frozen at the start of each
-    user's month."""
-    arrays = array_metrics_backfill(spark, data_dir, end)
-    frozen = start_of_month_browser(spark, data_dir)
-    j = arrays.join(frozen, ["user_id", "month_start"], "left")
-    return array_rollup(j, ["month_start", "browser_type"], "metric_array", out="hit_array") \
+    frozen = left_join_nullable_key(
+        arrays.select("month_start", "metric_array", F.col("__first.device_id").alias("device_id")),
+        browser, "device_id")
+    return array_rollup(frozen, ["month_start", "browser_type"], "metric_array", out="hit_array") \
         .select("month_start", "browser_type", "users", "hit_array")
 
 
