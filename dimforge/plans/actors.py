@@ -126,3 +126,18 @@ def actor_quality_transitions(spark: SparkSession, data_dir: str,
     t = state_transitions(snaps, ["actorid"], "current_year", "quality_class",
                           carry=["actor", "is_active"], period_out="year")
     return t.select("actorid", "year", "actor", "previous_class", "current_class", "is_active")
+
+
+def actors_films_flatten(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """The actors snapshot of ``year`` back to one row per actor and film,
+    with the film's 1-based position in the actor's history.
+
+    The name and class ride along at actor grain, so one actor's rows stay
+    together; the positions let the history be rebuilt exactly.
+    """
+    snap = actors_snapshot(spark, data_dir, year)
+    exploded = snap.select("actorid", "actor", "quality_class", "is_active",
+                           F.posexplode("films").alias("pos", "f"))
+    return exploded.select("actorid", "actor", (F.col("pos") + 1).alias("position"),
+                           "f.film", "f.votes", "f.rating", "f.filmid", "quality_class",
+                           "is_active")

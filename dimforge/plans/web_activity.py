@@ -200,3 +200,14 @@ def hosts_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_
     return datelist_backfill(host_activity(spark, data_dir), ["host"], LOAD_START, end,
                              "host_activity_datelist", "curr_date", newest_first=False,
                              resume_after=resume_after)
+
+
+def host_activity_bits(spark: SparkSession, data_dir: str, day: str = LOAD_END) -> DataFrame:
+    """Per-host 32-bit activity masks as of ``day`` (leftmost bit = ``day``)
+    with daily, weekly and monthly active flags, from the host date lists."""
+    snap = datelist_backfill(host_activity(spark, data_dir), ["host"], LOAD_START, day,
+                             "host_activity_datelist", "curr_date", newest_first=False,
+                             latest_only=True)
+    flagged = activity_flags(datelist_to_bits(snap, "host_activity_datelist", "curr_date"))
+    return flagged.select("host", "curr_date", "datelist_int", "datelist_bits", "active_days",
+                          "is_daily_active", "is_weekly_active", "is_monthly_active")
