@@ -146,3 +146,29 @@ def array_to_daily(reduced: DataFrame, keys: Sequence[str], start_col: str, arra
     exploded = reduced.select(*keys, start_col, F.posexplode(array_col).alias("__pos", "__v"))
     return exploded.select(*keys, F.date_add(start_col, F.col("__pos")).alias(date_out),
                            F.col("__v").alias(value_out))
+
+
+def reduced_by_dimension(reduced: DataFrame, scd: DataFrame, keys: Sequence[str],
+                         dims: Sequence[str], start_col: str, array_col: str,
+                         valid_from: str, valid_to: str, at: str = "start",
+                         grain: str = "month", out: str = "total_array",
+                         length: int | None = 31) -> DataFrame:
+    """Break reduced arrays down by dimension values frozen at a boundary of
+    each period: the version of the type-2 dimension valid on the period's
+    first day (``at="start"``) or last day (``at="end"``).  Keys without a
+    valid version fall under NULL dimension values.
+
+    An equi-join on the keys with the validity range as a residual, then an
+    element-wise roll-up per (period, dims).
+    """
+    boundary = F.col(start_col) if at == "start" else period_last_day(F.col(start_col), grain)
+    facts = reduced.withColumn("__at", boundary)
+    dim = scd.select(*[F.col(k).alias(f"__d_{k}") for k in keys], *dims,
+                     F.col(valid_from).alias("__from"), F.col(valid_to).alias("__to"))
+    cond = None
+    for k in keys:
+        c = F.col(k) == F.col(f"__d_{k}")
+        cond = c if cond is None else cond & c
+    cond = cond & F.col("__at").between(F.col("__from"), F.col("__to"))
+    joined = facts.join(dim, cond, "left")
+    return array_rollup(joined, [start_col, *dims], array_col, out=out, length=length)
