@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimforge.plans import actors, players, web_activity, web_reduced
+from dimforge.operators.checks import check_primary_key, fail_if_any
+from dimforge.operators.scd import scd2_incremental
+from dimforge.plans import actors, games, players, web_activity, web_reduced
+from dimforge.session import checkpoint_root
 from dimforge.sources.tables import PeriodTable
 
 
@@ -145,3 +148,71 @@ def upsert_array_metrics(spark: SparkSession, data_dir: str, path: str, day: str
     prev = table.read_period(spark, month)
     loaded = web_reduced.array_metrics_load(spark, data_dir, day, prev=prev)
     table.write_periods(loaded.where(F.col("month_start") == F.lit(month)))
+
+
+# --- type-2 history tables ---------------------------------------------------------
+
+PLAYERS_SCD_DDL = ("player_name string, scoring_class string, is_active boolean, "
+                   "start_season int, end_season int, current_season int")
+ACTORS_SCD_DDL = ("actorid string, actor string, quality_class string, is_active boolean, "
+                  "start_date int, end_date int, current_year int")
+
+
+def load_players_scd(spark: SparkSession, data_dir: str, path: str, as_of: int = 2021) -> None:
+    """Write the players type-2 history as of ``as_of`` as that partition."""
+    table = PeriodTable(path, "current_season", _schema(spark, PLAYERS_SCD_DDL))
+    table.write_periods(players.players_scd_backfill(spark, data_dir, as_of))
+
+
+def load_players_scd_season(spark: SparkSession, scd_path: str, players_path: str,
+                            season: int) -> None:
+    """Advance the history one season reading only the previous season's
+    partition of the history and this season's partition of the players
+    table; write this season's partition."""
+    table = PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL))
+    prev = table.read_period(spark, season - 1)
+    snap = players_table(spark, players_path).read_period(spark, season) \
+        .select("player_name", "scoring_class", "is_active")
+    out = scd2_incremental(prev, snap, ["player_name"], players.TRACKED, season,
+                           names=players.SCD_NAMES)
+    table.write_periods(out)
+
+
+def load_actors_scd(spark: SparkSession, data_dir: str, path: str, as_of: int = 2020) -> None:
+    table = PeriodTable(path, "current_year", _schema(spark, ACTORS_SCD_DDL))
+    table.write_periods(actors.actors_history_scd_backfill(spark, data_dir, as_of))
+
+
+def load_actors_scd_year(spark: SparkSession, scd_path: str, actors_path: str, year: int) -> None:
+    """Advance the actors history one year from the previous year's partition
+    and this year's snapshot partition alone."""
+    table = PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL))
+    prev = table.read_period(spark, year - 1)
+    snap = actors_table(spark, actors_path).read_period(spark, year) \
+        .select("actorid", "actor", "quality_class", "is_active")
+    out = scd2_incremental(prev, snap, ["actorid"], actors.TRACKED, year, carry=["actor"],
+                           names=actors.SCD_NAMES)
+    table.write_periods(out)
+
+
+# --- graph --------------------------------------------------------------------------
+
+EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type",
+            "edge_type")
+
+
+def load_graph(spark: SparkSession, data_dir: str, vertices_path: str, edges_path: str) -> None:
+    """Write the vertex and edge tables after checking their keys.
+
+    Each table is checkpointed to the shared checkpoint folder first, so the
+    key check and the write read the same computed rows instead of running
+    the plan twice.  Types outside the domain fail the job while it runs.
+    """
+    checkpoint_root(spark)
+    vertices = games.graph_vertices_load(spark, data_dir).checkpoint()
+    edges = games.graph_edges_load(spark, data_dir).checkpoint()
+    fail_if_any(check_primary_key(vertices.select("identifier", "type"), ["identifier", "type"]),
+                "vertex key")
+    fail_if_any(check_primary_key(edges.select(*EDGE_KEY), EDGE_KEY), "edge key")
+    vertices.write.mode("overwrite").partitionBy("type").parquet(vertices_path)
+    edges.write.mode("overwrite").partitionBy("edge_type").parquet(edges_path)

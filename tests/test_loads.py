@@ -66,3 +66,30 @@ def test_user_day_loads_and_array_upserts(spark, small_dir, scratch):
     want_arrays = web_reduced.array_metrics_backfill(spark, small_dir, "2023-01-03").where(
         F.col("month_start") == F.lit("2023-01-01").cast("date"))
     assert _rows(got_arrays) == _rows(want_arrays)
+
+
+def test_scd_tables_advance_from_partitions(spark, mid_dir, scratch):
+    players_path, scd_path = os.path.join(scratch, "players"), os.path.join(scratch, "scd")
+    loads.load_players_backfill(spark, mid_dir, players_path)
+    loads.load_players_scd(spark, mid_dir, scd_path, 2021)
+    loads.load_players_scd_season(spark, scd_path, players_path, 2022)
+    got = spark.read.parquet(scd_path).where(F.col("current_season") == 2022)
+    want = players.players_scd_backfill(spark, mid_dir, 2022)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_actor_scd_tables_advance_from_partitions(spark, small_dir, scratch):
+    actors_path, scd_path = os.path.join(scratch, "actors"), os.path.join(scratch, "ascd")
+    loads.load_actors_years(spark, small_dir, actors_path, chunk=60)
+    loads.load_actors_scd(spark, small_dir, scd_path, 2020)
+    loads.load_actors_scd_year(spark, scd_path, actors_path, 2021)
+    got = spark.read.parquet(scd_path).where(F.col("current_year") == 2021)
+    want = actors.actors_history_scd_incremental(spark, small_dir, 2021)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_graph_load_writes_checked_tables(spark, small_dir, scratch):
+    v, e = os.path.join(scratch, "v"), os.path.join(scratch, "e")
+    loads.load_graph(spark, small_dir, v, e)
+    assert spark.read.parquet(v).select("type").distinct().count() == 3
+    assert spark.read.parquet(e).count() > 0
