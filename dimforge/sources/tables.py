@@ -41,14 +41,20 @@ class PeriodTable:
         and the scan to that folder."""
         return self.read(spark).where(F.col(self.period_col) == F.lit(period))
 
+    def _laid_out(self, df: DataFrame) -> DataFrame:
+        # Rebalance on the period: adaptive execution groups each period's
+        # rows into few files of the advisory size and splits a large period
+        # over several tasks, instead of one file per task and period.
+        return df.select(*self.schema.fieldNames()).hint("rebalance", self.period_col)
+
     def write_periods(self, df: DataFrame) -> None:
         """Replace exactly the periods present in ``df``; others stay."""
-        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (self._laid_out(df).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.period_col)
          .parquet(self.path))
 
     def replace_all(self, df: DataFrame) -> None:
-        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (self._laid_out(df).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(self.period_col)
          .parquet(self.path))
 
