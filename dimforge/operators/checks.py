@@ -14,19 +14,30 @@ class CheckFailed(Exception):
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that occur on more than one row or have a NULL part.
+    """Key values that occur on more than one row or have a NULL part, with
+    ``rows`` (repeats included) and ``distinct_rows`` (different whole rows).
 
-    Two aggregates: whole rows are first counted per distinct row (so exact
-    copies of a hot key combine map-side), then per key: ``rows`` counts
-    repeats, ``distinct_rows`` counts different rows.
+    Rows are first counted per key (combined map-side).  Only the offending
+    keys - normally a sliver of the table - are joined back to compare whole
+    rows, so unique keys are never shuffled by all their columns.  Exact
+    copies of a hot key combine map-side in both aggregates.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("__n"))
-    per_key = per_row.groupBy(*keys).agg(F.sum("__n").alias("rows"),
-                                         F.count("*").alias("distinct_rows"))
     null_part = F.lit(False)
     for k in keys:
         null_part = null_part | F.col(k).isNull()
-    return per_key.where((F.col("rows") > 1) | null_part)
+    offending = (df.groupBy(*keys).agg(F.count("*").alias("rows"))
+                 .where((F.col("rows") > 1) | null_part))
+    probe = offending.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = c if cond is None else cond & c
+    suspects = df.join(probe, cond, "left_semi")
+    distinct_rows = (suspects.groupBy(*df.columns).agg(F.count("*").alias("__n"))
+                     .groupBy(*keys).agg(F.count("*").alias("distinct_rows"))
+                     .select(*[F.col(k).alias(f"__k_{k}") for k in keys], "distinct_rows"))
+    joined = offending.join(distinct_rows, cond, "inner")
+    return joined.select(*keys, "rows", "distinct_rows")
 
 
 def check_enum(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:

@@ -232,9 +232,9 @@ def web_events_stream_dedup(spark: SparkSession, data_dir: str, output: str | No
 
 # --- checks -------------------------------------------------------------------------
 
-def web_events_null_check(spark: SparkSession, data_dir: str, strict: bool = False
+def web_events_null_check(spark: SparkSession, data_dir: str, strict: bool = True
                           ) -> DataFrame:
-    """NULL counts per column of the raw hit log; strict runs fail when a
-    required column has any."""
+    """NULL counts per column of the raw hit log.  The job fails when a
+    required column (url, host) has any; ``strict=False`` only reports."""
     counts = check_not_null(read_web_events(spark, table_path(data_dir, "web_events")))
     return require_no_nulls(counts, REQUIRED) if strict else counts

@@ -71,3 +71,11 @@ def test_null_check_counts_all_columns(spark, mid_dir):
     counts = {r.column_name: r.nulls for r in lake.web_events_null_check(spark, mid_dir).collect()}
     assert set(counts) == {"url", "referrer", "user_id", "device_id", "host", "event_time"}
     assert counts["url"] == 0 and counts["host"] == 0
+
+
+def test_key_check_on_made_up_rows(spark):
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (2, None, "c"), (2, None, "c"), (3, 3, "d"),
+            (None, None, "e")]
+    df = spark.createDataFrame(rows, "g int, p int, v string")
+    got = sorted((tuple(r) for r in check_primary_key(df, ["g", "p"]).collect()), key=repr)
+    assert got == sorted([(1, 1, 3, 2), (2, None, 2, 1), (None, None, 1, 1)], key=repr)
