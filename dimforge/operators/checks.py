@@ -74,4 +74,5 @@ def fail_if_any(found: DataFrame, what: str) -> DataFrame:
 def require_no_nulls(null_counts: DataFrame, required: Sequence[str]) -> DataFrame:
     """Strict mode for ``check_not_null``: raise when a required column has NULLs."""
     bad = null_counts.where(F.col("column_name").isin(list(required)) & (F.col("nulls") > 0))
-    return fail_if_any(bad, "required columns with NULLs")
+    fail_if_any(bad, "required columns with NULLs")
+    return null_counts

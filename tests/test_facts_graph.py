@@ -79,3 +79,14 @@ def test_key_check_on_made_up_rows(spark):
     df = spark.createDataFrame(rows, "g int, p int, v string")
     got = sorted((tuple(r) for r in check_primary_key(df, ["g", "p"]).collect()), key=repr)
     assert got == sorted([(1, 1, 3, 2), (2, None, 2, 1), (None, None, 1, 1)], key=repr)
+
+
+def test_strict_null_check_fails_on_missing_required(spark):
+    from dimforge.operators.checks import check_not_null, require_no_nulls
+
+    # Made-up hits, one without a host.
+    df = spark.createDataFrame([("/a", "h"), ("/b", None)], "url string, host string")
+    counts = check_not_null(df)
+    with pytest.raises(CheckFailed):
+        require_no_nulls(counts, ["url", "host"])
+    assert require_no_nulls(counts, ["url"]).count() == 2
