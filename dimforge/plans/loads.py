@@ -216,3 +216,257 @@ def load_graph(spark: SparkSession, data_dir: str, vertices_path: str, edges_pat
     fail_if_any(check_primary_key(edges.select(*EDGE_KEY), EDGE_KEY), "edge key")
     vertices.write.mode("overwrite").partitionBy("type").parquet(vertices_path)
     edges.write.mode("overwrite").partitionBy("edge_type").parquet(edges_path)
+
+
+# --- jobs that maintain their table and return what they wrote ----------------------
+#
+# Each takes the data folder and, optionally, the table folder (a fresh folder
+# under the checkpoint root otherwise), performs the load, and returns a read
+# of the rows it is responsible for.
+
+def _folder(spark: SparkSession, path: str | None, label: str) -> str:
+    from dimforge.session import fresh_folder
+
+    return path or fresh_folder(spark, label)
+
+
+def players_backfill_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                end: int = players.LAST_SEASON) -> DataFrame:
+    """Rebuild the players table (partitioned by season) and return it."""
+    path = _folder(spark, path, "players")
+    load_players_backfill(spark, data_dir, path, players.FIRST_SEASON, end)
+    return players_table(spark, path).read(spark)
+
+
+def players_season_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                              season: int = players.LAST_SEASON) -> DataFrame:
+    """Advance the players table by one season and return that season.
+
+    A table without the previous season is first filled up to it by the
+    backfill; the season itself is then folded from the stored partition.
+    """
+    path = _folder(spark, path, "players")
+    table = players_table(spark, path)
+    done = table.last_complete(spark)
+    if season > players.FIRST_SEASON and (done is None or done < season - 1):
+        table.write_periods(players.players_cumulate_backfill(
+            spark, data_dir, players.FIRST_SEASON, season - 1))
+    load_players_season(spark, data_dir, path, season)
+    return table.read_period(spark, season)
+
+
+def actors_years_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                            end: int = actors.LAST_YEAR, chunk: int = 13) -> DataFrame:
+    """Fill the actors table year by year (``chunk`` years per commit),
+    resuming after the last complete year, and return it."""
+    path = _folder(spark, path, "actors")
+    load_actors_years(spark, data_dir, path, actors.FIRST_YEAR, end, chunk)
+    return actors_table(spark, path).read(spark)
+
+
+def actor_year_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                          year: int = actors.LAST_YEAR) -> DataFrame:
+    """Advance the actors table by one year from the stored previous year."""
+    path = _folder(spark, path, "actors")
+    table = actors_table(spark, path)
+    done = table.last_complete(spark)
+    if year > actors.FIRST_YEAR and (done is None or done < year - 1):
+        load_actors_years(spark, data_dir, path, actors.FIRST_YEAR, year - 1, chunk=100)
+    load_actor_year(spark, data_dir, path, year)
+    return table.read_period(spark, year)
+
+
+def players_scd_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                           as_of: int = 2021) -> DataFrame:
+    """Write the players type-2 history as of ``as_of`` as its partition."""
+    path = _folder(spark, path, "players-scd")
+    load_players_scd(spark, data_dir, path, as_of)
+    return PeriodTable(path, "current_season", _schema(spark, PLAYERS_SCD_DDL)) \
+        .read_period(spark, as_of)
+
+
+def players_scd_season_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                  season: int = players.LAST_SEASON) -> DataFrame:
+    """Advance the players history from the stored previous season's
+    partition and the stored season snapshot; return the new partition."""
+    root = _folder(spark, path, "players-scd-step")
+    players_path, scd_path = f"{root}/players", f"{root}/players_scd"
+    players_season_into_table(spark, data_dir, players_path, season)
+    if PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL)) \
+            .last_complete(spark) != season - 1:
+        load_players_scd(spark, data_dir, scd_path, season - 1)
+    load_players_scd_season(spark, scd_path, players_path, season)
+    return PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL)) \
+        .read_period(spark, season)
+
+
+def actors_scd_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                          as_of: int = 2020) -> DataFrame:
+    path = _folder(spark, path, "actors-scd")
+    load_actors_scd(spark, data_dir, path, as_of)
+    return PeriodTable(path, "current_year", _schema(spark, ACTORS_SCD_DDL)) \
+        .read_period(spark, as_of)
+
+
+def actors_scd_year_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                               year: int = actors.LAST_YEAR) -> DataFrame:
+    """Advance the actors history from the stored previous year's partition
+    and the stored year snapshot; return the new partition."""
+    root = _folder(spark, path, "actors-scd-step")
+    actors_path, scd_path = f"{root}/actors", f"{root}/actors_history_scd"
+    actor_year_into_table(spark, data_dir, actors_path, year)
+    if PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL)) \
+            .last_complete(spark) != year - 1:
+        load_actors_scd(spark, data_dir, scd_path, year - 1)
+    load_actors_scd_year(spark, scd_path, actors_path, year)
+    return PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL)) \
+        .read_period(spark, year)
+
+
+def graph_vertices_into_table(spark: SparkSession, data_dir: str, path: str | None = None
+                              ) -> DataFrame:
+    """Check and write the vertex and edge tables; return the vertices."""
+    root = _folder(spark, path, "graph")
+    load_graph(spark, data_dir, f"{root}/vertices", f"{root}/edges")
+    return spark.read.parquet(f"{root}/vertices").select("identifier", "type", "properties")
+
+
+def graph_edges_into_table(spark: SparkSession, data_dir: str, path: str | None = None
+                           ) -> DataFrame:
+    """Check and write the vertex and edge tables; return the edges."""
+    root = _folder(spark, path, "graph")
+    load_graph(spark, data_dir, f"{root}/vertices", f"{root}/edges")
+    return spark.read.parquet(f"{root}/edges").select(*EDGE_KEY[:4], "edge_type", "properties")
+
+
+def fct_into_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Check the fact key and write the fact table by game date; return it."""
+    path = _folder(spark, path, "fct-game-details")
+    fact = games.fct_game_details_load(spark, data_dir)
+    games.write_fact(fact, path)
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
+
+
+def _datelist_day_into_table(spark: SparkSession, path: str, day: str, date_col: str,
+                             backfill: Callable[[str], DataFrame],
+                             step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shared shape of the daily date-list loads: make sure the previous day
+    is stored, fold ``day`` from that partition, return the new partition."""
+    sample = backfill(day)
+    table = PeriodTable(path, date_col, sample.schema)
+    prev_day = dt.date.fromisoformat(day) - dt.timedelta(days=1)
+    done = table.last_complete(spark)
+    if day > web_activity.LOAD_START and (done is None or done < prev_day):
+        table.write_periods(backfill(prev_day.isoformat()))
+    prev = table.read_period(spark, prev_day)
+    table.write_periods(step(prev))
+    return table.read_period(spark, dt.date.fromisoformat(day))
+
+
+def users_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                         day: str = web_activity.LOAD_END) -> DataFrame:
+    path = _folder(spark, path, "users-cumulated")
+    return _datelist_day_into_table(
+        spark, path, day, "date",
+        lambda d: web_activity.users_datelist_backfill(spark, data_dir, d, latest_only=True),
+        lambda prev: web_activity.users_cumulated_load(spark, data_dir, day, prev=prev))
+
+
+def user_devices_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                day: str = web_activity.LOAD_END) -> DataFrame:
+    from dimforge.operators.activity import datelist_backfill
+
+    path = _folder(spark, path, "user-devices-cumulated")
+    act = web_activity.user_browser_activity(spark, data_dir)
+    return _datelist_day_into_table(
+        spark, path, day, "curr_date",
+        lambda d: datelist_backfill(act, ["user_id", "browser_type"], web_activity.LOAD_START,
+                                    d, "device_activity_datelist", "curr_date", latest_only=True),
+        lambda prev: web_activity.user_devices_cumulated_load(spark, data_dir, day, prev=prev))
+
+
+def hosts_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                         day: str = web_activity.LOAD_END) -> DataFrame:
+    from dimforge.operators.activity import datelist_backfill
+
+    path = _folder(spark, path, "hosts-cumulated")
+    act = web_activity.host_activity(spark, data_dir)
+    return _datelist_day_into_table(
+        spark, path, day, "curr_date",
+        lambda d: datelist_backfill(act, ["host"], web_activity.LOAD_START, d,
+                                    "host_activity_datelist", "curr_date", newest_first=False,
+                                    latest_only=True),
+        lambda prev: web_activity.hosts_cumulated_load(spark, data_dir, day, prev=prev))
+
+
+def user_devices_backfill_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                     end: str = web_activity.LOAD_END, chunk: int = 8
+                                     ) -> DataFrame:
+    path = _folder(spark, path, "user-devices-backfill")
+    load_user_devices_backfill(spark, data_dir, path, end, chunk)
+    return spark.read.parquet(path).select("user_id", "browser_type", "curr_date",
+                                           "device_activity_datelist")
+
+
+def hosts_backfill_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                              end: str = web_activity.LOAD_END, chunk: int = 8) -> DataFrame:
+    path = _folder(spark, path, "hosts-backfill")
+    load_hosts_backfill(spark, data_dir, path, end, chunk)
+    return spark.read.parquet(path).select("host", "curr_date", "host_activity_datelist")
+
+
+ARRAY_METRICS_DDL = ("user_id decimal(38,0), month_start date, metric_name string, "
+                     "metric_array array<float>")
+
+
+def array_metrics_backfill_into_table(spark: SparkSession, data_dir: str,
+                                      path: str | None = None,
+                                      end: str = web_reduced.AS_OF) -> DataFrame:
+    """Write the monthly arrays partitioned by month_start; return them."""
+    path = _folder(spark, path, "array-metrics")
+    table = PeriodTable(path, "month_start", _schema(spark, ARRAY_METRICS_DDL))
+    table.write_periods(web_reduced.array_metrics_backfill(spark, data_dir, end))
+    return table.read(spark)
+
+
+def array_metrics_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                 day: str = web_reduced.AS_OF) -> DataFrame:
+    """Upsert one day into array_metrics (the month's state up to the day
+    before is loaded first when missing); return the month's rows."""
+    path = _folder(spark, path, "array-metrics-daily")
+    table = PeriodTable(path, "month_start", _schema(spark, ARRAY_METRICS_DDL))
+    month = dt.date.fromisoformat(day).replace(day=1)
+    if day > web_reduced.LOAD_START and not table.exists(spark):
+        before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+        table.write_periods(web_reduced.array_metrics_backfill(spark, data_dir, before)
+                            .where(F.col("month_start") == F.lit(month)))
+    upsert_array_metrics(spark, data_dir, path, day)
+    return table.read_period(spark, month)
+
+
+HOST_REDUCED_DDL = "host string, month date, hit_array array<int>, unique_visitors array<int>"
+
+
+def host_activity_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                 day: str = web_reduced.AS_OF) -> DataFrame:
+    """Upsert one day into host_activity_reduced on (host, month) and return
+    the month's rows; a rerun of the day gives the same rows."""
+    path = _folder(spark, path, "host-activity-reduced")
+    table = PeriodTable(path, "month", _schema(spark, HOST_REDUCED_DDL))
+    month = dt.date.fromisoformat(day).replace(day=1)
+    prev = table.read_period(spark, month)
+    if day > web_reduced.LOAD_START and not table.exists(spark):
+        prev = None  # rebuilt from the log for the days before
+    loaded = web_reduced.host_activity_reduced_load(spark, data_dir, day, prev=prev)
+    table.write_periods(loaded.where(F.col("month") == F.lit(month)))
+    return table.read_period(spark, month)
+
+
+def entities_into_table(spark: SparkSession, data_dir: str, path: str | None = None
+                        ) -> DataFrame:
+    """Write the entity table partitioned by source and return it."""
+    from dimforge.plans.entities import shared_schema_entity_union, write_entities
+
+    path = _folder(spark, path, "entities")
+    write_entities(shared_schema_entity_union(spark, data_dir), path)
+    return spark.read.parquet(path).select("source", "identifier", "name", "other_properties")

@@ -8,7 +8,6 @@ intermediate tables that survives the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,11 +72,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
+    """A new, unique folder path under the checkpoint root for one job run.
+
+    Nothing is created: Spark's writers create the folder on first write, so
+    a job can still tell an empty new table from one it has written.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
