@@ -136,7 +136,8 @@ def load_enriched_events(spark: SparkSession, enriched: DataFrame, table: str, l
 
     ddl = ("url string, referrer string, browser_family string, os_family string, "
            "device_family string, host string, event_time timestamp, event_date date")
-    create_table(spark, table, ddl, location, partition_by=["event_date"])
+    create_table(spark, table, ddl, location, partition_by=["event_date"],
+                 database_location=f"{location.rstrip('/')}_database")
     out = enriched
     if sort:
         out = enriched.repartitionByRange("event_date", "host").sortWithinPartitions(*LAKE_SORT)

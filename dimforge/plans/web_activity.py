@@ -165,6 +165,15 @@ def user_devices_datelist_int(spark: SparkSession, data_dir: str,
     return bits.select("user_id", "browser_type", "curr_date", "datelist_int", "datelist_bits")
 
 
+def user_devices_activity_flags(spark: SparkSession, data_dir: str,
+                                day: str = LOAD_END) -> DataFrame:
+    """Daily, weekly and monthly active flags per user and browser as of
+    ``day``, from the per-browser 32-bit masks."""
+    flagged = activity_flags(user_devices_datelist_int(spark, data_dir, day))
+    return flagged.select("user_id", "browser_type", "curr_date", "datelist_int", "active_days",
+                          "is_daily_active", "is_weekly_active", "is_monthly_active")
+
+
 def user_browser_datelist_map(spark: SparkSession, data_dir: str,
                               day: str = LOAD_END) -> DataFrame:
     """One row per user with browser -> active days (oldest first)."""

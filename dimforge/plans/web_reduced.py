@@ -29,13 +29,16 @@ def _day_before(day: str) -> str:
 
 def daily_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per identified user and UTC day, repeats counted (map-side
-    combined), with the day's earliest hit as (time, device missing, device).
-    Jobs that do not use the earliest hit have it pruned from the plan."""
+    combined), with the day's earliest hit as (time, device missing, device)
+    and its latest as (time, device present, device).  Jobs that do not use
+    them have them pruned from the plan."""
     return (inputs.known_user_hits(spark, data_dir)
             .groupBy("user_id", F.col("event_date").alias("day"))
             .agg(F.count("*").alias("hits"),
                  F.min(F.struct(F.col("event_ts"), F.col("device_id").isNull().alias("no_device"),
-                                F.col("device_id"))).alias("first_hit")))
+                                F.col("device_id"))).alias("first_hit"),
+                 F.max(F.struct(F.col("event_ts"), F.col("device_id").isNotNull().alias("device"),
+                                F.col("device_id"))).alias("last_hit")))
 
 
 def _with_metric(df: DataFrame, array_col: str = "metric_array") -> DataFrame:
@@ -107,29 +110,46 @@ def array_metrics_daily(spark: SparkSession, data_dir: str, end: str = AS_OF) ->
     return daily.select("metric_name", "event_date", F.col("value").cast("bigint"))
 
 
-def monthly_hits_by_start_browser(spark: SparkSession, data_dir: str,
-                                  end: str = AS_OF) -> DataFrame:
-    """Monthly hit arrays summed per browser frozen at the start of each
-    user's month: the browser of the device on the user's earliest hit of the
-    month (ties: smallest device id, NULL last; a device with two rows gives
-    the smaller browser); NULL when the device is missing or unknown.
-
-    The earliest hit is found in the same aggregation that builds the arrays,
-    so the hit log is scanned once; devices are reduced to one browser per
-    device before the join.
+def _monthly_hits_by_browser(spark: SparkSession, data_dir: str, end: str,
+                             at: str) -> DataFrame:
+    """Monthly hit arrays summed per browser frozen at one boundary of each
+    user's month (``at`` = "start": the earliest hit, "end": the latest).
+
+    The boundary hit is found in the same aggregation that builds the
+    arrays, so the hit log is scanned once; devices are reduced to one
+    browser per device before the join, and hits without a device skip it.
     """
+    pick = F.min("first_hit") if at == "start" else F.max("last_hit")
     arrays = reduced_backfill(daily_user_hits(spark, data_dir), ["user_id"], "day",
                               {"metric_array": F.col("hits")}, end,
-                              extra_aggs={"__first": F.min("first_hit")})
+                              extra_aggs={"__hit": pick})
     browser = (inputs.devices(spark, data_dir).groupBy("device_id")
                .agg(F.min("browser_type").alias("browser_type")))
     frozen = left_join_nullable_key(
-        arrays.select("month_start", "metric_array", F.col("__first.device_id").alias("device_id")),
+        arrays.select("month_start", "metric_array", F.col("__hit.device_id").alias("device_id")),
         browser, "device_id")
     return array_rollup(frozen, ["month_start", "browser_type"], "metric_array", out="hit_array") \
         .select("month_start", "browser_type", "users", "hit_array")
 
 
+def monthly_hits_by_start_browser(spark: SparkSession, data_dir: str,
+                                  end: str = AS_OF) -> DataFrame:
+    """Monthly hit arrays per browser frozen at the start of each user's
+    month: the device of the earliest hit (ties: smallest device id, NULL
+    last; a device with two rows gives the smaller browser); NULL when the
+    device is missing or unknown."""
+    return _monthly_hits_by_browser(spark, data_dir, end, "start")
+
+
+def monthly_hits_by_end_browser(spark: SparkSession, data_dir: str,
+                                end: str = AS_OF) -> DataFrame:
+    """Monthly hit arrays per browser frozen at the end of each user's month
+    (or ``end``): the device of the latest hit (ties: a known device over a
+    missing one, then the largest device id; a device with two rows gives the
+    smaller browser); NULL when the device is missing or unknown."""
+    return _monthly_hits_by_browser(spark, data_dir, end, "end")
+
+
 def yearly_site_hits_reduced(spark: SparkSession, data_dir: str, end: str = AS_OF) -> DataFrame:
     """Per user and calendar year, one slot per day up to ``end``."""
     arrays = reduced_backfill(daily_user_hits(spark, data_dir), ["user_id"], "day",

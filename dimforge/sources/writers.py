@@ -60,17 +60,19 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     Returns the merged rows; write them with ``overwrite_partitions`` to keep
     the load idempotent.
     """
-    src = source.withColumn("__from_source", F.lit(True))
-    joined = target.alias("t").join(src.alias("s"), list(keys), "full")
-    taken = F.col("s.__from_source").isNotNull()
+    src = source.withColumn("__in_source", F.lit(True))
+    tgt = target.withColumn("__in_target", F.lit(True))
+    joined = tgt.alias("t").join(src.alias("s"), list(keys), "full")
+    in_source = F.col("s.__in_source").isNotNull()
+    in_target = F.col("t.__in_target").isNotNull()
     cols = [F.col(k) for k in keys]
     for c in target.columns:
         if c in keys:
             continue
         if c in update_cols:
-            cols.append(F.when(taken, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            cols.append(F.when(in_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
-            cols.append(F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}")).alias(c))
+            cols.append(F.when(in_target, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     return joined.select(*cols)
 
 
@@ -103,12 +105,15 @@ def write_sorted(df: DataFrame, target: str, n: int | None, distribute_by: Seque
 
 
 def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str,
-                 partition_by: Sequence[str] = (), replace: bool = False) -> None:
+                 partition_by: Sequence[str] = (), replace: bool = False,
+                 database_location: str | None = None) -> None:
     """Create the database and a Parquet table if missing; drop and recreate
-    on request."""
+    on request.  ``database_location`` places a new database's folder (by
+    default the session's warehouse folder)."""
     if "." in name:
         database = name.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -160,16 +165,3 @@ def retain_recent(df: DataFrame, date_col: str, as_of: str, days: int) -> DataFr
     """
     end = F.lit(as_of).cast("date")
     return df.where(F.col(date_col).between(F.date_sub(end, days - 1), end))
-
-
-def completed_partitions(spark: SparkSession, target: str, partition_col: str) -> DataFrame:
-    """Partition values already present in a partitioned Parquet folder.
-
-    Partitions appear only on job commit (the write is staged), so a present
-    value stands for a complete partition.  Reads file metadata only.
-    """
-    try:
-        existing = spark.read.parquet(target)
-    except Exception:  # the folder does not exist yet: nothing is complete
-        return spark.createDataFrame([], f"{partition_col} string")
-    return existing.select(partition_col).distinct()

@@ -26,10 +26,10 @@ def test_partition_overwrite_is_idempotent(spark, scratch):
 
 
 def test_upsert_takes_source_values_including_nulls(spark):
-    target = spark.createDataFrame([(1, "x", "keep"), (2, "y", "keep")], "k int, v string, w string")
+    target = spark.createDataFrame([(1, "x", "keep"), (2, "y", None)], "k int, v string, w string")
     source = spark.createDataFrame([(2, None, "new"), (3, "z", "new")], "k int, v string, w string")
-    got = sorted(tuple(r) for r in upsert(target, source, ["k"], ["v"]).collect())
-    assert got == [(1, "x", "keep"), (2, None, "keep"), (3, "z", "new")]
+    got = sorted((tuple(r) for r in upsert(target, source, ["k"], ["v"]).collect()), key=repr)
+    assert got == [(1, "x", "keep"), (2, None, None), (3, "z", "new")]
 
 
 def test_bucketed_join_has_no_exchange(spark, scratch):
