@@ -8,6 +8,7 @@ intermediate tables that survives the loss of an executor.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -33,20 +34,29 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app: str = "dimforge", master: str | None = None,
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None
+                  ) -> SparkSession:
     """Local or cluster session with the package defaults.
 
     ``master`` is left to the launcher when ``None`` (spark-submit sets it).
+    ``shuffle_partitions`` is the initial shuffle width: on a local master it
+    defaults to twice the cores; on a cluster Spark's own setting is kept
+    (size it so a shuffle partition is ~100-200 MB at the largest stage) and
+    adaptive execution coalesces small partitions and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        cores = master[len("local["):-1] if master.startswith("local[") else "1"
+        shuffle_partitions = 2 * (os.cpu_count() if cores in ("*", "") else int(cores))
     conf = {
         "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         **RUNTIME_DEFAULTS,
         **(extra or {}),
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -1 +1,2 @@
-"""dimforge: warehouse-modelling operators on Spark DataFrames."""
+"""Reading and writing: declared schemas, scans, sinks, table layouts and
+period-partitioned tables."""

@@ -49,3 +49,24 @@ def test_scan_prunes_columns(spark, small_dir):
 def test_every_plan_module_imports():
     for mod in pkgutil.iter_modules(dimforge.plans.__path__):
         importlib.import_module(f"dimforge.plans.{mod.name}")
+
+
+def _job(name):
+    for mod in pkgutil.iter_modules(dimforge.plans.__path__):
+        fn = getattr(importlib.import_module(f"dimforge.plans.{mod.name}"), name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+WRITING = {"web_events_ingest", "web_events_retention", "events_devices_lake_load",
+           "bucketed_game_join"}
+
+
+@pytest.mark.parametrize("name", [n for n in __import__(
+    "dimforge.plans.reference_sql", fromlist=["x"]).available() if n not in WRITING])
+def test_no_pairwise_joins(spark, small_dir, name):
+    """No job plans a cartesian product or a nested-loop join: every join has
+    an equality key, so it can be hash-partitioned or broadcast by size."""
+    plan = _plan(_job(name)(spark, small_dir))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
