@@ -43,3 +43,9 @@ def test_retention_keeps_the_window(spark, small_dir):
     kept = lake.web_events_retention(spark, small_dir)
     dates = {r.event_date.isoformat() for r in kept.select("event_date").distinct().collect()}
     assert dates and min(dates) >= "2023-01-18" and max(dates) <= "2023-01-31"
+
+
+def test_sorted_layout_file_stats_reports_both_layouts(spark, small_dir):
+    stats = {r.layout: r for r in lake.sorted_layout_file_stats(spark, small_dir).collect()}
+    assert set(stats) == {"sorted", "unsorted"}
+    assert all(r.total_bytes > 0 and r.files > 0 for r in stats.values())

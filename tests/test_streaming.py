@@ -56,3 +56,27 @@ def test_hourly_windows_close_with_watermark(spark, scratch):
                  for r in spark.read.parquet(out).collect())
     # The last hour is still open: the watermark is one hour behind it.
     assert got == [(1, 1, base + 3_600_000 + 5), (1, 2, base + 60_000)]
+
+
+def test_hit_stream_on_the_table_equals_distinct_hits(spark, small_dir):
+    """The whole table arrives in one micro-batch, so nothing is late and
+    every distinct hit appears exactly once."""
+    got = lake.web_events_stream_dedup(spark, small_dir)
+    typed = lake.split_readable(lake.read_web_events(
+        spark, os.path.join(small_dir, "web_events.parquet")))[0]
+    want = typed.select("url", "referrer", "user_id", "device_id", "host", "event_ts").distinct()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hourly_stream_matches_batch_for_closed_hours(spark, small_dir):
+    streamed = product.product_events_stream_hourly(spark, small_dir)
+    batch = product.product_events_hourly_dedup(spark, small_dir).select(
+        *product.KEYS, "window_start", "num_hits", "first_event_epoch", "last_event_epoch")
+    newest = product.inputs.product_events(spark, small_dir).agg(
+        F.max("event_timestamp_epoch")).collect()[0][0]
+    watermark_ms = newest - 3_600_000
+    assert streamed.exceptAll(batch).count() == 0
+    missing = batch.exceptAll(streamed).collect()
+    # Only hours the watermark has not passed yet may be missing.
+    assert all(r.window_start.timestamp() * 1000 + 3_600_000 > watermark_ms for r in missing)
