@@ -70,3 +70,19 @@ def test_no_pairwise_joins(spark, small_dir, name):
     an equality key, so it can be hash-partitioned or broadcast by size."""
     plan = _plan(_job(name)(spark, small_dir))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_scd2_backfill_needs_one_exchange(spark, scratch):
+    """The lag/running-sum window and the streak aggregate share one hash
+    partitioning on the entity key."""
+    import os
+
+    from dimforge.operators.scd import scd2_backfill
+
+    path = os.path.join(scratch, "snaps")
+    spark.range(200).selectExpr("cast(id % 17 as string) as k", "cast(id % 11 as int) as period",
+                                "if(id % 3 = 0, 'a', 'b') as cls") \
+        .dropDuplicates(["k", "period"]).write.parquet(path)
+    scd = scd2_backfill(spark.read.parquet(path), ["k"], ["cls"], "period", 10)
+    plan = _plan(scd)
+    assert plan.count("Exchange hashpartitioning") == 1
