@@ -26,10 +26,13 @@ class PeriodTable:
     schema: StructType          # full row schema, period column included
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether the table folder has been written: one file-system call
+        through the session's Hadoop configuration, not a listing of the
+        table's files."""
         jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.exists(spark):
