@@ -53,17 +53,24 @@ def conditional_rate(df: DataFrame, keys: Sequence[str], condition: Column,
     return out.withColumn(rate, F.col(matching) / F.col(total))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column
+    pruning; an upper bound for filtered scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-           strategy: str | None = None) -> DataFrame:
+           strategy: str | None = None, broadcast_limit: int = 64 * 1024 * 1024) -> DataFrame:
     """Join facts to a dimension.
 
-    ``strategy``: ``None`` lets the optimizer choose from table statistics
-    (it broadcasts only below the size threshold); ``"broadcast"`` forces a
-    broadcast of ``dim`` and must only be used for a dimension of known,
-    bounded size; ``"merge"`` forces a shuffle sort-merge join.
+    ``strategy``: ``None`` lets the optimizer choose from statistics at run
+    time (adaptive execution broadcasts only below its threshold);
+    ``"broadcast"`` broadcasts ``dim`` when its estimated size is within
+    ``broadcast_limit`` and otherwise falls back to a sort-merge join;
+    ``"merge"`` always shuffles both sides and merges.
     """
     if strategy == "broadcast":
-        dim = F.broadcast(dim)
+        dim = F.broadcast(dim) if estimated_bytes(dim) <= broadcast_limit else dim.hint("merge")
     elif strategy == "merge":
         dim = dim.hint("merge")
     elif strategy is not None:
@@ -71,15 +78,16 @@ def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
     return facts.join(dim, list(on), how)
 
 
-def left_join_nullable_key(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+def left_join_nullable_key(facts: DataFrame, dim: DataFrame, key: str,
+                           strategy: str | None = None) -> DataFrame:
     """Left join on a key that is often NULL.
 
     Rows with a NULL key cannot match, yet a plain join would hash them all
     to one shuffle partition.  They skip the join and are added back with
-    NULL dimension columns.
+    NULL dimension columns.  ``strategy`` is passed to ``enrich``.
     """
     extra = [c for c in dim.columns if c != key]
-    matched = facts.where(F.col(key).isNotNull()).join(dim, key, "left")
+    matched = enrich(facts.where(F.col(key).isNotNull()), dim, [key], "left", strategy)
     unmatched = facts.where(F.col(key).isNull()).select(
         "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
     return matched.unionByName(unmatched)

@@ -12,6 +12,7 @@ from dimforge.operators.facts import (
     all_columns_ascending,
     conditional_rate,
     dedup,
+    enrich,
     extract_flags,
 )
 from dimforge.operators.graph import (
@@ -55,7 +56,8 @@ def build_fact(details: DataFrame, games: DataFrame) -> DataFrame:
     the at-home flag, not-playing flags, parsed minutes and dim_/m_ names."""
     d = dedup_details(details)
     g = games.select("game_id", "game_date_est", "season", "home_team_id")
-    j = extract_flags(d.join(g, "game_id", "inner"), "comment", NOT_PLAYING_CODES)
+    joined = enrich(d, g, ["game_id"], "inner", strategy="broadcast")
+    j = extract_flags(joined, "comment", NOT_PLAYING_CODES)
     return j.select(
         F.col("game_date_est").alias("dim_game_date"), F.col("season").alias("dim_season"),
         F.col("team_id").alias("dim_team_id"), F.col("player_id").alias("dim_player_id"),
@@ -197,7 +199,7 @@ def player_team_membership_edges(spark: SparkSession, data_dir: str) -> DataFram
     """Player-to-team edges with the games and seasons played for the team."""
     d = game_details_dedup(spark, data_dir).select("game_id", "team_id", "player_id")
     g = inputs.games(spark, data_dir).select("game_id", "season")
-    played = d.join(g, "game_id", "inner")
+    played = enrich(d, g, ["game_id"], "inner", strategy="broadcast")
     return edges_membership(played, "player_id", "player", "team_id", "team", "plays_on", {
         "num_games": F.count_distinct("game_id"),
         "num_seasons": F.count_distinct("season").cast("int"),

@@ -107,13 +107,15 @@ def enrich_events(hits: DataFrame, devices: DataFrame) -> DataFrame:
 
     Hits without a device id cannot match, so they skip the join and are
     added back with NULL device columns; they never pile up in the one
-    shuffle partition that NULL keys would hash to.  A device with two rows
-    gives two output rows.
+    shuffle partition that NULL keys would hash to.  The device table is
+    broadcast when its size estimate allows (hits then stay in place), else
+    both sides are shuffled and merged.  A device with two rows gives two
+    output rows.
     """
     dev = devices.select("device_id", F.col("browser_type").alias("browser_family"),
                          F.col("os_type").alias("os_family"),
                          F.col("device_type").alias("device_family"))
-    both = left_join_nullable_key(hits, dev, "device_id") \
+    both = left_join_nullable_key(hits, dev, "device_id", strategy="broadcast") \
         .withColumn("__ts", event_ts_from_text("event_time"))
     return both.select("url", "referrer", "browser_family", "os_family", "device_family", "host",
                        F.col("__ts").alias("event_time"), utc_date("__ts").alias("event_date"))

@@ -23,6 +23,7 @@ from dimforge.operators.activity import (
     datelist_to_bits,
     empty_datelist,
 )
+from dimforge.operators.facts import enrich
 from dimforge.plans import inputs
 
 LOAD_START = "2023-01-01"
@@ -128,7 +129,10 @@ def user_browser_activity(spark: SparkSession, data_dir: str,
     dev = inputs.devices(spark, data_dir).select("device_id", "browser_type").distinct()
     # Repeats of (user, browser, day) remain; every consumer collects days
     # into sets or takes distinct keys, so no extra shuffle is spent here.
-    return hits.join(dev, "device_id", "inner").select("user_id", "browser_type", "day")
+    # The device table is broadcast when its size estimate allows, so the
+    # hits are never shuffled for the join.
+    return enrich(hits, dev, ["device_id"], "inner", strategy="broadcast") \
+        .select("user_id", "browser_type", "day")
 
 
 def user_devices_cumulated_load(spark: SparkSession, data_dir: str, day: str = LOAD_END,

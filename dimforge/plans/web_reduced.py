@@ -127,7 +127,7 @@ def _monthly_hits_by_browser(spark: SparkSession, data_dir: str, end: str,
                .agg(F.min("browser_type").alias("browser_type")))
     frozen = left_join_nullable_key(
         arrays.select("month_start", "metric_array", F.col("__hit.device_id").alias("device_id")),
-        browser, "device_id")
+        browser, "device_id", strategy="broadcast")
     return array_rollup(frozen, ["month_start", "browser_type"], "metric_array", out="hit_array") \
         .select("month_start", "browser_type", "users", "hit_array")
 

@@ -1,5 +1,7 @@
 """Facts, checks and the property graph."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,18 @@ def test_strict_null_check_fails_on_missing_required(spark):
     with pytest.raises(CheckFailed):
         require_no_nulls(counts, ["url", "host"])
     assert require_no_nulls(counts, ["url"]).count() == 2
+
+
+def test_broadcast_only_below_the_limit(spark, small_dir):
+    from dimforge.operators.facts import enrich
+
+    hits = lake.read_web_events(spark, os.path.join(small_dir, "web_events.parquet"))
+    devices = spark.read.parquet(os.path.join(small_dir, "devices.parquet"))
+    small = enrich(hits, devices, ["device_id"], strategy="broadcast")
+    big = enrich(hits, devices, ["device_id"], strategy="broadcast", broadcast_limit=10)
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(small)
+    assert "SortMergeJoin" in plan(big) and "BroadcastHashJoin" not in plan(big)
+    assert small.count() == big.count()
