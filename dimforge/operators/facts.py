@@ -53,10 +53,14 @@ def conditional_rate(df: DataFrame, keys: Sequence[str], condition: Column,
     return out.withColumn(rate, F.col(matching) / F.col(total))
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (from file sizes and column
-    pruning; an upper bound for filtered scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    pruning; an upper bound for filtered scans), or ``None`` where the
+    session does not expose its plans (a remote session)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no JVM-side plan to ask
+        return None
 
 
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
@@ -66,11 +70,14 @@ def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
     ``strategy``: ``None`` lets the optimizer choose from statistics at run
     time (adaptive execution broadcasts only below its threshold);
     ``"broadcast"`` broadcasts ``dim`` when its estimated size is within
-    ``broadcast_limit`` and otherwise falls back to a sort-merge join;
+    ``broadcast_limit`` and otherwise falls back to a sort-merge join (with
+    no estimate available, the choice is left to the optimizer);
     ``"merge"`` always shuffles both sides and merges.
     """
     if strategy == "broadcast":
-        dim = F.broadcast(dim) if estimated_bytes(dim) <= broadcast_limit else dim.hint("merge")
+        size = estimated_bytes(dim)
+        if size is not None:
+            dim = F.broadcast(dim) if size <= broadcast_limit else dim.hint("merge")
     elif strategy == "merge":
         dim = dim.hint("merge")
     elif strategy is not None:

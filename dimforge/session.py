@@ -71,14 +71,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when it is unset (a laptop or a test) a fresh local folder is taken
     and registered, so that ``DataFrame.checkpoint`` works everywhere.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote session: only the setting is visible
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context is None:
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
     if not configured:
         configured = tempfile.mkdtemp(prefix="dimforge-ckpt-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
