@@ -66,6 +66,8 @@ def actors_full_years_load(spark: SparkSession, data_dir: str, start: int = FIRS
 
 def actors_snapshot(spark: SparkSession, data_dir: str, year: int,
                     with_history: bool = True) -> DataFrame:
+    """The actors snapshot of one year (without the films array when
+    ``with_history`` is false)."""
     return cumulate_backfill(_periods(spark, data_dir), ACTORS, FIRST_YEAR, year,
                              latest_only=True, with_history=with_history)
 

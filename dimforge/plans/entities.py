@@ -19,6 +19,8 @@ def _latest_present(col: str, order: str):
 
 
 def player_entities(seasons: DataFrame) -> DataFrame:
+    """Players keyed by name, with country and college from their latest
+    season that has a value."""
     per = seasons.groupBy("player_name").agg(_latest_present("country", "season").alias("country"),
                                              _latest_present("college", "season").alias("college"))
     return per.select(F.col("player_name").alias("identifier"), F.col("player_name").alias("name"),
@@ -27,6 +29,8 @@ def player_entities(seasons: DataFrame) -> DataFrame:
 
 
 def actor_entities(films: DataFrame) -> DataFrame:
+    """Actors keyed by id, named by the greatest name of their latest year,
+    with their first and last film years."""
     per = films.groupBy("actorid").agg(
         F.max(F.struct("year", "actor")).alias("__latest"),
         F.min("year").alias("first_year"), F.max("year").alias("last_year"))
@@ -36,6 +40,7 @@ def actor_entities(films: DataFrame) -> DataFrame:
 
 
 def team_entities(teams: DataFrame) -> DataFrame:
+    """Teams keyed by id from the copy with the smallest arena."""
     per = teams.groupBy("team_id").agg(F.min(F.struct(
         "arena", "abbreviation", "city", "nickname")).alias("__t"))
     return per.select(F.col("team_id").cast("string").alias("identifier"),

@@ -48,6 +48,8 @@ def dedup_details(details: DataFrame) -> DataFrame:
 
 
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box scores with one row per (game, team, player); rows of games
+    missing from the games table are kept."""
     return dedup_details(inputs.game_details(spark, data_dir))
 
 
@@ -75,6 +77,8 @@ FACT_KEY = ("dim_game_date", "dim_team_id", "dim_player_id")
 
 
 def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-game fact table (see ``build_fact``); ``write_fact`` checks
+    its key and writes it by game date."""
     return build_fact(inputs.game_details(spark, data_dir), inputs.games(spark, data_dir))
 
 
@@ -104,6 +108,8 @@ def game_details_key_check(spark: SparkSession, data_dir: str, strict: bool = Fa
 # --- property graph ------------------------------------------------------------
 
 def game_vertices(games: DataFrame) -> DataFrame:
+    """One vertex per game with both scores and the winning team (the home
+    team when it won, otherwise - a NULL result too - the visitor)."""
     winner = F.when(F.col("home_team_wins") == 1, F.col("home_team_id")) \
         .otherwise(F.col("visitor_team_id"))
     return vertices_from_rows(games, "game_id", "game",
@@ -147,6 +153,8 @@ def one_row_per_player_game(details: DataFrame) -> DataFrame:
 
 
 def graph_edges(details: DataFrame) -> DataFrame:
+    """Player-in-game edges and player-pair edges from box scores, after
+    keeping one row per (game, player)."""
     kept = one_row_per_player_game(details).select(
         "game_id", "player_id", "team_id", "team_abbreviation", "start_position", "pts")
     plays_in = edges_from_facts(kept, "player_id", "player", "game_id", "game", "plays_in", {

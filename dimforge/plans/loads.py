@@ -179,6 +179,7 @@ def load_players_scd_season(spark: SparkSession, scd_path: str, players_path: st
 
 
 def load_actors_scd(spark: SparkSession, data_dir: str, path: str, as_of: int = 2020) -> None:
+    """Write the actors type-2 history as of ``as_of`` as that partition."""
     table = PeriodTable(path, "current_year", _schema(spark, ACTORS_SCD_DDL))
     table.write_periods(actors.actors_history_scd_backfill(spark, data_dir, as_of))
 

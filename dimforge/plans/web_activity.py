@@ -63,6 +63,7 @@ def users_cumulated_load(spark: SparkSession, data_dir: str, day: str = LOAD_END
 
 def users_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_END,
                             latest_only: bool = False) -> DataFrame:
+    """Every daily per-user snapshot (or only ``end``'s), newest day first."""
     snap = datelist_backfill(user_activity(spark, data_dir), ["user_id"], LOAD_START, end,
                              "dates_active", "date", latest_only=latest_only)
     return snap.select(F.col("user_id").cast("string").alias("user_id"), "date", "dates_active")
@@ -117,7 +118,7 @@ def daily_active_user_counts(spark: SparkSession, data_dir: str,
 
 def user_browser_activity(spark: SparkSession, data_dir: str,
                           start: str = LOAD_START) -> DataFrame:
-    """Distinct (user_id, browser_type, day), hits inner-joined to devices.
+    """(user_id, browser_type, day) of hits inner-joined to devices.
 
     Hits are reduced to distinct (user, device, day) before the join, so a
     crawler's millions of hits on one device become a handful of rows and the
@@ -210,6 +211,7 @@ def hosts_cumulated_load(spark: SparkSession, data_dir: str, day: str = LOAD_END
 
 def hosts_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_END,
                             resume_after: str | None = None) -> DataFrame:
+    """Every daily per-host snapshot of the load in one pass, oldest day first."""
     return datelist_backfill(host_activity(spark, data_dir), ["host"], LOAD_START, end,
                              "host_activity_datelist", "curr_date", newest_first=False,
                              resume_after=resume_after)
