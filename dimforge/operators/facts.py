@@ -53,14 +53,20 @@ def conditional_rate(df: DataFrame, keys: Sequence[str], condition: Column,
     return out.withColumn(rate, F.col(matching) / F.col(total))
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (from file sizes and column
-    pruning; an upper bound for filtered scans), or ``None`` where the
-    session does not expose its plans (a remote session)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no JVM-side plan to ask
+def stored_bytes(df: DataFrame) -> int | None:
+    """Bytes stored in the files ``df`` reads: an upper bound on its size as
+    stored, since projections, filters and aggregates only shrink it.
+
+    Lists the input files and sums their lengths through the binary-file
+    source, which reads no file contents.  ``None`` when ``df`` does not come
+    from files alone.
+    """
+    files = df.inputFiles()
+    if not files:
         return None
+    spark = df.sparkSession
+    total = spark.read.format("binaryFile").load(files).agg(F.sum("length")).collect()[0][0]
+    return int(total or 0)
 
 
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
@@ -69,13 +75,13 @@ def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left
 
     ``strategy``: ``None`` lets the optimizer choose from statistics at run
     time (adaptive execution broadcasts only below its threshold);
-    ``"broadcast"`` broadcasts ``dim`` when its estimated size is within
-    ``broadcast_limit`` and otherwise falls back to a sort-merge join (with
-    no estimate available, the choice is left to the optimizer);
+    ``"broadcast"`` broadcasts ``dim`` when the files it reads hold at most
+    ``broadcast_limit`` bytes and otherwise falls back to a sort-merge join
+    (when the size cannot be bounded, the choice is left to the optimizer);
     ``"merge"`` always shuffles both sides and merges.
     """
     if strategy == "broadcast":
-        size = estimated_bytes(dim)
+        size = stored_bytes(dim)
         if size is not None:
             dim = F.broadcast(dim) if size <= broadcast_limit else dim.hint("merge")
     elif strategy == "merge":
