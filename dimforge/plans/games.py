@@ -3,7 +3,7 @@ of games, players and teams, and the bucketed game join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions import mmss_to_minutes
@@ -53,6 +53,21 @@ def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_details(inputs.game_details(spark, data_dir))
 
 
+def game_details_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-score rows the fact load leaves out, each with its reason: rows
+    beyond the first of their (game, team, player) key ('repeated key'), and
+    kept rows whose game is not in the games table ('unknown game')."""
+    details = inputs.game_details(spark, data_dir)
+    w = Window.partitionBy(*DETAIL_KEY).orderBy(*all_columns_ascending(details))
+    ranked = details.withColumn("__rank", F.row_number().over(w))
+    repeated = ranked.where(F.col("__rank") > 1).drop("__rank") \
+        .withColumn("reason", F.lit("repeated key"))
+    known = inputs.games(spark, data_dir).select("game_id")
+    unknown = ranked.where(F.col("__rank") == 1).drop("__rank") \
+        .join(known, "game_id", "left_anti").withColumn("reason", F.lit("unknown game"))
+    return repeated.unionByName(unknown).select(*details.columns, "reason")
+
+
 def build_fact(details: DataFrame, games: DataFrame) -> DataFrame:
     """Player-game facts: deduplicated details inner-joined to games, with
     the at-home flag, not-playing flags, parsed minutes and dim_/m_ names."""
