@@ -60,3 +60,26 @@ def test_file_stats_counts_files(spark, scratch):
     spark.range(100).repartition(3).write.parquet(path)
     stats = file_stats(spark, {"x": spark.read.parquet(path)}).collect()[0]
     assert stats.files == 3 and stats.total_bytes > 0
+
+
+def test_writers_and_scans_round_trip(spark, scratch):
+    from dimforge.sources.readers import scan_table
+    from dimforge.sources.writers import write_append, write_partitioned, write_sorted
+
+    df = spark.createDataFrame([(i, f"2023-0{1 + i % 3}-1{i % 9}") for i in range(60)],
+                               "v int, d string").withColumn("d", F.col("d").cast("date"))
+    monthly = os.path.join(scratch, "monthly")
+    write_partitioned(df, monthly, "d", grain="month")
+    assert sorted(r.d_month.isoformat() for r in spark.read.parquet(monthly)
+                  .select("d_month").distinct().collect()) == ["2023-01-01", "2023-02-01",
+                                                               "2023-03-01"]
+    log = os.path.join(scratch, "log")
+    write_append(df, log)
+    write_append(df, log)
+    assert spark.read.parquet(log).count() == 120
+    for scope in ("none", "partition", "global"):
+        target = os.path.join(scratch, f"sorted_{scope}")
+        write_sorted(df, target, 3, ["d"], ["d", "v"], scope=scope)
+        assert spark.read.parquet(target).count() == 60
+    got = scan_table(spark, log, columns=["v"], where=F.col("v") < 5)
+    assert sorted(r.v for r in got.collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
