@@ -103,8 +103,14 @@ def actors_history_scd_incremental(spark: SparkSession, data_dir: str, year: int
                                    prev: DataFrame | None = None) -> DataFrame:
     """Advance the actors history by one year from last year's history and
     this year's snapshot alone."""
-    prev = prev if prev is not None else actors_history_scd_backfill(spark, data_dir, year - 1)
-    snap = actors_snapshot(spark, data_dir, year, with_history=False)
+    # One backfill of class and activity feeds both inputs, so the source is
+    # aggregated once and its shuffle is reused.
+    snaps = cumulate_backfill(_periods(spark, data_dir), ACTORS, FIRST_YEAR, year,
+                              with_history=False)
+    if prev is None:
+        prev = scd2_backfill(snaps, ["actorid"], TRACKED, "current_year", year - 1,
+                             carry=["actor"], names=SCD_NAMES)
+    snap = snaps.where(F.col("current_year") == year)
     out = scd2_incremental(prev, snap, ["actorid"], TRACKED, year, carry=["actor"],
                            names=SCD_NAMES)
     return out.select("actorid", "actor", "quality_class", "is_active", "start_date",

@@ -104,8 +104,14 @@ def players_scd_incremental(spark: SparkSession, data_dir: str, season: int = LA
                             prev: DataFrame | None = None) -> DataFrame:
     """Advance the type-2 history by one season from last season's history
     and this season's snapshot alone."""
-    prev = prev if prev is not None else players_scd_backfill(spark, data_dir, season - 1)
-    snap = players_snapshot(spark, data_dir, season, with_history=False)
+    # One backfill of class and activity feeds both inputs, so the source is
+    # aggregated once and its shuffle is reused.
+    snaps = cumulate_backfill(_periods(spark, data_dir), PLAYERS, FIRST_SEASON, season,
+                              with_history=False)
+    if prev is None:
+        prev = scd2_backfill(snaps, ["player_name"], TRACKED, "current_season", season - 1,
+                             names=SCD_NAMES)
+    snap = snaps.where(F.col("current_season") == season)
     return scd2_incremental(prev, snap, ["player_name"], TRACKED, season, names=SCD_NAMES) \
         .select("player_name", "scoring_class", "is_active", "start_season", "end_season",
                 "current_season")
