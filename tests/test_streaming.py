@@ -80,3 +80,26 @@ def test_hourly_stream_matches_batch_for_closed_hours(spark, small_dir):
     missing = batch.exceptAll(streamed).collect()
     # Only hours the watermark has not passed yet may be missing.
     assert all(r.window_start.timestamp() * 1000 + 3_600_000 > watermark_ms for r in missing)
+
+
+def test_hourly_stream_restart_emits_each_hour_once(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("pe", "out", "ckpt"))
+    base = 1672531200000  # 2023-01-01 00:00 UTC
+    schema = "product_id long, event_type string, event_timestamp_epoch long, event_location string"
+    # Made-up reports: the first file leaves hour 0 open, the second closes it.
+    spark.createDataFrame([(1, "view", base + 10, "a"), (1, "view", base + 20, "b")], schema) \
+        .coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        counts = hourly_counts_stream(product.product_events_stream(spark, source, "part-*.parquet"),
+                                      product.KEYS, "event_ts", "event_timestamp_epoch")
+        run_available(counts, out, ckpt)
+
+    run()
+    assert spark.read.parquet(out).count() == 0
+    spark.createDataFrame([(1, "view", base + 3 * 3_600_000, "a")], schema) \
+        .coalesce(1).write.mode("append").parquet(source)
+    run()
+    run()
+    rows = [(r.num_hits, r.first_event_epoch) for r in spark.read.parquet(out).collect()]
+    assert rows == [(2, base + 10)]
