@@ -471,3 +471,50 @@ def entities_into_table(spark: SparkSession, data_dir: str, path: str | None = N
     path = _folder(spark, path, "entities")
     write_entities(shared_schema_entity_union(spark, data_dir), path)
     return spark.read.parquet(path).select("source", "identifier", "name", "other_properties")
+
+
+# --- daily date lists kept in bucketed tables ------------------------------------------
+
+def load_datelist_day_bucketed(spark: SparkSession, table, activity: DataFrame, keys: list[str],
+                               day: str, dates_col: str, newest_first: bool) -> None:
+    """Fold ``day`` into a date-list table bucketed on ``keys``: yesterday's
+    partition is read bucket by bucket and joined with the day's activity,
+    which is the only side shuffled."""
+    from dimforge.operators.activity import datelist_step
+
+    table.create(spark)
+    prev_day = dt.date.fromisoformat(day) - dt.timedelta(days=1)
+    prev = table.read_period(spark, prev_day)
+    table.write_periods(datelist_step(prev, activity, keys, day, dates_col, table.period_col,
+                                      newest_first=newest_first))
+
+
+def hosts_bucketed_table(spark: SparkSession, name: str, path: str,
+                         buckets: int = 16):
+    from dimforge.sources.tables import BucketedPeriodTable
+
+    return BucketedPeriodTable(name, path, "curr_date", ("host",), buckets, _schema(
+        spark, "host string, curr_date date, host_activity_datelist array<date>"))
+
+
+def user_devices_bucketed_table(spark: SparkSession, name: str, path: str,
+                                buckets: int = 16):
+    from dimforge.sources.tables import BucketedPeriodTable
+
+    return BucketedPeriodTable(name, path, "curr_date", ("user_id", "browser_type"), buckets,
+                               _schema(spark, "user_id decimal(38,0), browser_type string, "
+                                              "curr_date date, "
+                                              "device_activity_datelist array<date>"))
+
+
+def load_hosts_day_bucketed(spark: SparkSession, data_dir: str, table, day: str) -> None:
+    """Daily per-host date-list load into a bucketed table."""
+    load_datelist_day_bucketed(spark, table, web_activity.host_activity(spark, data_dir),
+                               ["host"], day, "host_activity_datelist", newest_first=False)
+
+
+def load_user_devices_day_bucketed(spark: SparkSession, data_dir: str, table, day: str) -> None:
+    """Daily per-user, per-browser date-list load into a bucketed table."""
+    load_datelist_day_bucketed(spark, table, web_activity.user_browser_activity(spark, data_dir),
+                               ["user_id", "browser_type"], day, "device_activity_datelist",
+                               newest_first=True)

@@ -85,3 +85,44 @@ class PeriodTable:
             marks = None
         known = [v for v in (data, marks) if v is not None]
         return max(known) if known else None
+
+
+@dataclass(frozen=True)
+class BucketedPeriodTable:
+    """A catalog table partitioned by period and bucketed (and sorted) on its
+    keys, for state that a daily step joins on those keys.
+
+    Reading one period yields rows already hash-partitioned by the keys, so
+    the step's join shuffles only the (small) new activity, never the stored
+    snapshot.  Choose a power-of-two bucket count no smaller than the shuffle
+    partitions of the join.
+    """
+
+    name: str
+    path: str
+    period_col: str
+    keys: tuple[str, ...]
+    buckets: int
+    schema: StructType          # data columns and the period column
+
+    def create(self, spark: SparkSession) -> None:
+        data = [f for f in self.schema.fields if f.name != self.period_col]
+        period = self.schema[self.period_col]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data, period])
+        keys = ", ".join(self.keys)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
+                  f"PARTITIONED BY ({self.period_col}) CLUSTERED BY ({keys}) "
+                  f"SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{self.path}'")
+
+    @property
+    def column_order(self) -> list[str]:
+        return [f.name for f in self.schema.fields if f.name != self.period_col] + [
+            self.period_col]
+
+    def read_period(self, spark: SparkSession, period) -> DataFrame:
+        return spark.table(self.name).where(F.col(self.period_col) == F.lit(period))
+
+    def write_periods(self, df: DataFrame) -> None:
+        """Replace exactly the periods present in ``df``."""
+        (df.select(*self.column_order).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))

@@ -93,3 +93,38 @@ def test_graph_load_writes_checked_tables(spark, small_dir, scratch):
     loads.load_graph(spark, small_dir, v, e)
     assert spark.read.parquet(v).select("type").distinct().count() == 3
     assert spark.read.parquet(e).count() > 0
+
+
+def test_bucketed_daily_loads_fold_to_backfill(spark, small_dir, scratch):
+    hosts = loads.hosts_bucketed_table(spark, "hosts_bucketed_t", os.path.join(scratch, "h"),
+                                       buckets=8)
+    users = loads.user_devices_bucketed_table(spark, "user_devices_bucketed_t",
+                                              os.path.join(scratch, "u"), buckets=8)
+    for day in ["2023-01-01", "2023-01-02", "2023-01-03", "2023-01-04", "2023-01-04"]:
+        loads.load_hosts_day_bucketed(spark, small_dir, hosts, day)
+        loads.load_user_devices_day_bucketed(spark, small_dir, users, day)
+    got = spark.table("hosts_bucketed_t").select("host", "curr_date", "host_activity_datelist")
+    want = web_activity.hosts_datelist_backfill(spark, small_dir, "2023-01-04")
+    assert _rows(got) == _rows(want)
+    got = spark.table("user_devices_bucketed_t").where(F.col("curr_date") == "2023-01-04") \
+        .select("user_id", "browser_type", "curr_date", "device_activity_datelist")
+    want = web_activity.user_devices_cumulated_load(spark, small_dir, "2023-01-04")
+    assert _rows(got) == _rows(want)
+
+
+def test_bucketed_snapshot_is_not_shuffled(spark, small_dir, scratch):
+    from dimforge.operators.activity import datelist_step
+
+    table = loads.hosts_bucketed_table(spark, "hosts_bucketed_plan_t",
+                                       os.path.join(scratch, "hp"), buckets=8)
+    loads.load_hosts_day_bucketed(spark, small_dir, table, "2023-01-01")
+    act = web_activity.host_activity(spark, small_dir)
+    step = datelist_step(table.read_period(spark, "2023-01-01"), act, ["host"], "2023-01-02",
+                         "host_activity_datelist", "curr_date", newest_first=False)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "hosts_bucketed_plan_t" in line]
+    assert scan and "Bucketed: true" in scan[0]
+    # The only exchanges are those of the day's activity.
+    today = act.where(F.col("day") == F.lit("2023-01-02").cast("date")).select("host").distinct()
+    today_plan = today._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == today_plan.count("Exchange hashpartitioning")
