@@ -518,3 +518,32 @@ def load_user_devices_day_bucketed(spark: SparkSession, data_dir: str, table, da
     load_datelist_day_bucketed(spark, table, web_activity.user_browser_activity(spark, data_dir),
                                ["user_id", "browser_type"], day, "device_activity_datelist",
                                newest_first=True)
+
+
+def players_bucketed_table(spark: SparkSession, name: str, path: str, buckets: int = 16):
+    from dimforge.sources.tables import BucketedPeriodTable
+
+    return BucketedPeriodTable(name, path, "current_season", ("player_name",), buckets,
+                               players.empty_players(spark).schema)
+
+
+def actors_bucketed_table(spark: SparkSession, name: str, path: str, buckets: int = 16):
+    from dimforge.sources.tables import BucketedPeriodTable
+
+    return BucketedPeriodTable(name, path, "current_year", ("actorid",), buckets,
+                               actors.empty_actors(spark).schema)
+
+
+def load_players_season_bucketed(spark: SparkSession, data_dir: str, table, season: int) -> None:
+    """Season load into a players table bucketed on player_name: the previous
+    season is read in place and only the season's rows are shuffled."""
+    table.create(spark)
+    prev = table.read_period(spark, season - 1)
+    table.write_periods(players.players_cumulate_step(spark, data_dir, season, prev=prev))
+
+
+def load_actor_year_bucketed(spark: SparkSession, data_dir: str, table, year: int) -> None:
+    """Year load into an actors table bucketed on actorid."""
+    table.create(spark)
+    prev = table.read_period(spark, year - 1)
+    table.write_periods(actors.actors_cumulate_step(spark, data_dir, year, prev=prev))

@@ -128,3 +128,20 @@ def test_bucketed_snapshot_is_not_shuffled(spark, small_dir, scratch):
     today = act.where(F.col("day") == F.lit("2023-01-02").cast("date")).select("host").distinct()
     today_plan = today._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == today_plan.count("Exchange hashpartitioning")
+
+
+def test_bucketed_cumulative_loads_fold_to_backfill(spark, small_dir, scratch):
+    ptable = loads.players_bucketed_table(spark, "players_bucketed_t",
+                                          os.path.join(scratch, "p"), buckets=8)
+    atable = loads.actors_bucketed_table(spark, "actors_bucketed_t",
+                                         os.path.join(scratch, "a"), buckets=8)
+    for season in range(1996, 2000):
+        loads.load_players_season_bucketed(spark, small_dir, ptable, season)
+    for year in range(1970, 1975):
+        loads.load_actor_year_bucketed(spark, small_dir, atable, year)
+    got = spark.table("players_bucketed_t")
+    want = players.players_cumulate_backfill(spark, small_dir, 1996, 1999)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    got = spark.table("actors_bucketed_t")
+    want = actors.actors_full_years_load(spark, small_dir, 1970, 1974)
+    assert _rows(got.select(*want.columns)) == _rows(want)
