@@ -205,11 +205,11 @@ def read_events_csv(spark: SparkSession, hits_path: str, devices_path: str) -> D
 # --- stream -------------------------------------------------------------------------
 
 def web_events_stream(spark: SparkSession, folder: str,
-                      pattern: str = "web_events*.parquet") -> DataFrame:
+                      pattern: str = "web_events*.parquet", max_files: int = 100) -> DataFrame:
     """Hits read as a file stream with the declared schema from the files of
     ``folder`` matching ``pattern``; rows whose event time is missing or
     unreadable are dropped."""
-    stream = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files)
               .option("pathGlobFilter", pattern).parquet(folder))
     return (stream.withColumn("event_ts", event_ts_from_text("event_time"))
             .where(F.col("event_ts").isNotNull())

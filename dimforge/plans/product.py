@@ -88,11 +88,12 @@ def read_product_events_json(spark: SparkSession, path: str, rejects: str
 
 
 def product_events_stream(spark: SparkSession, folder: str,
-                          pattern: str = "product_events*.parquet") -> DataFrame:
+                          pattern: str = "product_events*.parquet",
+                          max_files: int = 100) -> DataFrame:
     """Product reports read as a file stream (declared schema) from the files
     of ``folder`` matching ``pattern``, with the event time as a UTC
     timestamp.  New files are picked up by later triggers."""
-    stream = (spark.readStream.schema(PRODUCT_EVENTS).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(PRODUCT_EVENTS).option("maxFilesPerTrigger", max_files)
               .option("pathGlobFilter", pattern).parquet(folder))
     return stream.withColumn("event_ts", epoch_millis_to_ts("event_timestamp_epoch"))
 
