@@ -15,7 +15,6 @@ from dimforge.functions.columns import (
     mmss_to_minutes,
     null_safe_changed,
     props_json,
-    to_decimal_text,
     utc_date,
 )
 from dimforge.functions.bits import (
@@ -38,7 +37,6 @@ __all__ = [
     "mmss_to_minutes",
     "null_safe_changed",
     "props_json",
-    "to_decimal_text",
     "utc_date",
     "bits_to_dates",
     "bits_to_string",

@@ -98,8 +98,3 @@ def props_json(**fields: Column) -> Column:
     """A JSON object of named columns that keeps NULL fields as ``null``."""
     return F.to_json(F.struct(*[_col(v).alias(k) for k, v in fields.items()]),
                      {"ignoreNullFields": "false"})
-
-
-def to_decimal_text(c: str | Column) -> Column:
-    """An integral identifier as plain decimal text."""
-    return _col(c).cast("string")
