@@ -61,12 +61,20 @@ def stored_bytes(df: DataFrame) -> int | None:
     source, which reads no file contents.  ``None`` when ``df`` does not come
     from files alone.
     """
-    files = df.inputFiles()
+    files = tuple(sorted(df.inputFiles()))
     if not files:
         return None
-    spark = df.sparkSession
-    total = spark.read.format("binaryFile").load(files).agg(F.sum("length")).collect()[0][0]
-    return int(total or 0)
+    if files not in _STORED_BYTES:
+        spark = df.sparkSession
+        total = spark.read.format("binaryFile").load(list(files)).agg(F.sum("length")) \
+            .collect()[0][0]
+        _STORED_BYTES[files] = int(total or 0)
+    return _STORED_BYTES[files]
+
+
+# Sizes already measured, by file set.  Data files are written once under
+# new names, so a file set that is unchanged has an unchanged size.
+_STORED_BYTES: dict[tuple[str, ...], int] = {}
 
 
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",

@@ -107,3 +107,12 @@ def test_broadcast_only_below_the_limit(spark, small_dir):
     assert "BroadcastHashJoin" in plan(small)
     assert "SortMergeJoin" in plan(big) and "BroadcastHashJoin" not in plan(big)
     assert small.count() == big.count()
+
+
+def test_stored_bytes_sums_the_input_files(spark, small_dir):
+    from dimforge.operators.facts import stored_bytes
+
+    path = os.path.join(small_dir, "devices.parquet")
+    df = spark.read.parquet(path).select("device_id").distinct()
+    assert stored_bytes(df) == os.path.getsize(path)
+    assert stored_bytes(spark.range(3)) is None
