@@ -73,18 +73,23 @@ class PeriodTable:
             .parquet(self.progress_path)
 
     def last_complete(self, spark: SparkSession):
-        """The latest loaded period, or ``None`` for a new table: the larger of
-        the newest partition present and the newest progress mark."""
+        """The latest loaded period, or ``None`` for a new table.
+
+        The small progress log answers when the table has one; a commit whose
+        mark was not written yet is then simply loaded again.  Tables written
+        without marks fall back to the newest partition present, which lists
+        the table's files.
+        """
         if not self.exists(spark):
             return None
-        data = self.read(spark).agg(F.max(self.period_col).alias("m")).collect()[0].m
         try:
             marks = spark.read.parquet(self.progress_path).agg(
                 F.max(self.period_col).alias("m")).collect()[0].m
         except Exception:  # no progress log yet
             marks = None
-        known = [v for v in (data, marks) if v is not None]
-        return max(known) if known else None
+        if marks is not None:
+            return marks
+        return self.read(spark).agg(F.max(self.period_col).alias("m")).collect()[0].m
 
 
 @dataclass(frozen=True)
