@@ -128,6 +128,20 @@ class BucketedPeriodTable:
         return spark.table(self.name).where(F.col(self.period_col) == F.lit(period))
 
     def write_periods(self, df: DataFrame) -> None:
-        """Replace exactly the periods present in ``df``."""
-        (df.select(*self.column_order).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
+        """Replace exactly the periods present in ``df``.
+
+        Inserting into a catalog table reads the overwrite mode from the
+        session (it also decides whether the table may be read by the same
+        job), so dynamic mode is set for this insert and restored after it.
+        """
+        spark = df.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, "dynamic")
+        try:
+            df.select(*self.column_order).write.mode("overwrite").insertInto(self.name)
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
