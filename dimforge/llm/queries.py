@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.byte_repeats import remove_repeated_bytes
 from dimforge.llm.language import label_languages, learn
+from dimforge.llm.near_copies import near_copy_groups
 from dimforge.llm.packing import pack_documents
 from dimforge.llm.substrings import remove_repeated_sequences
 from dimforge.sources.readers import read_table
@@ -48,3 +49,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     done = label_languages(docs.select("doc_id", "text"), model)
     return done.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "lang_pred",
                        F.col("lang_score").alias("score"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document: five-word shingles, similarity 0.8."""
+    done = near_copy_groups(read_table(spark, data_dir, "documents"), size=5, percent=80)
+    return done.select("doc_id", "n_shingles", "component_id")
