@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.byte_repeats import remove_repeated_bytes
+from dimforge.llm.contamination import leaked_items
 from dimforge.llm.language import label_languages, learn
 from dimforge.llm.near_copies import near_copy_groups
 from dimforge.llm.packing import pack_documents
@@ -55,3 +56,8 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document: five-word shingles, similarity 0.8."""
     done = near_copy_groups(read_table(spark, data_dir, "documents"), size=5, percent=80)
     return done.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark."""
+    return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -30,6 +30,9 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space and ASCII punctuation, for comparing texts by their letters and digits alone.
+PUNCTUATION = WHITE.copy()
+PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -139,10 +142,11 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words(texts: Texts, lower: bool = False) -> Words:
+def words(texts: Texts, lower: bool = False, between: np.ndarray = WHITE) -> Words:
+    """Words are what stands between the bytes that ``between`` marks."""
     data, offsets = texts.data, texts.offsets
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = ~between[data]
     # A word also ends where its document ends.
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
