@@ -17,6 +17,7 @@ from dimforge.llm.contamination import leaked_items
 from dimforge.llm.language import label_languages, learn
 from dimforge.llm.near_copies import near_copy_groups
 from dimforge.llm.packing import pack_documents
+from dimforge.llm.suffix_model import score_texts
 from dimforge.llm.substrings import remove_repeated_sequences
 from dimforge.sources.readers import read_table
 
@@ -61,3 +62,12 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark."""
     return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 10
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
+    done = score_texts(docs.withColumn("train", ~F.col("held_out")), "train")
+    return done.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
