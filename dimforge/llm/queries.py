@@ -16,6 +16,7 @@ from dimforge.llm.byte_repeats import remove_repeated_bytes
 from dimforge.llm.contamination import leaked_items
 from dimforge.llm.language import label_languages, learn
 from dimforge.llm.near_copies import near_copy_groups
+from dimforge.llm.neighbours import nearest
 from dimforge.llm.packing import pack_documents
 from dimforge.llm.suffix_model import score_texts
 from dimforge.llm.substrings import remove_repeated_sequences
@@ -71,3 +72,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
     done = score_texts(docs.withColumn("train", ~F.col("held_out")), "train")
     return done.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
