@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.byte_repeats import remove_repeated_bytes
 from dimforge.llm.contamination import leaked_items
+from dimforge.llm.extraction import learn_field, main_text
 from dimforge.llm.language import label_languages, learn
 from dimforge.llm.near_copies import near_copy_groups
 from dimforge.llm.neighbours import nearest
@@ -78,3 +79,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    done = main_text(pages, learn_field(pages))
+    return done.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
