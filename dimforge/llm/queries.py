@@ -16,6 +16,7 @@ from dimforge.llm.byte_repeats import remove_repeated_bytes
 from dimforge.llm.contamination import leaked_items
 from dimforge.llm.extraction import learn_field, main_text
 from dimforge.llm.language import label_languages, learn
+from dimforge.llm.licenses import licence_notices
 from dimforge.llm.near_copies import near_copy_groups
 from dimforge.llm.neighbours import nearest
 from dimforge.llm.packing import pack_documents
@@ -86,3 +87,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     done = main_text(pages, learn_field(pages))
     return done.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licence_notices(read_table(spark, data_dir, "documents"))
