@@ -93,11 +93,11 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     """``key, n, first`` of every document, where ``first`` is the first one with
     an equal set, and ``key, component`` of those firsts that have links."""
     light = _light(rows, size, percent)
-    names = light.select("key", "needed", F.explode("light").alias("name"))
+    sized = saved(light.select("key", "n", "digest", "needed"), "set-sizes")
+    names = light.select("key", F.explode("light").alias("name"))
     held = names.groupBy("name").count().where("count > 1").select("name")
-    close = (names.join(held, "name").groupBy("key").agg(F.count(F.lit(1)).alias("hits"), F.first("needed").alias("needed"))
-             .where("hits >= needed").select("key"))
-    sized = saved(light.select("key", "n", "digest"), "set-sizes")
+    hits = names.join(held, "name").groupBy("key").agg(F.count(F.lit(1)).alias("hits"))
+    close = saved(hits.join(sized, "key").where("hits >= needed").select("key"), "candidates")
     classes = sized.where("n > 0").groupBy("n", "digest").agg(F.min("key").alias("first"))
     firsts = close.join(classes.select(F.col("first").alias("key")), "key", "left_semi")
     sets = saved(_sets(rows.join(firsts, "key", "left_semi"), size), "shingle-sets")

@@ -41,11 +41,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back.
 
     Later jobs start from the files, so a lost executor costs only its own
-    tasks and nothing upstream is computed twice.
+    tasks and nothing upstream is computed twice.  The exchange files behind
+    the table are no longer needed then; Spark deletes them once the JVM has
+    collected their plan, which is asked for here, as a driver with memory to
+    spare might not do so for half an hour.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
     df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
