@@ -64,10 +64,10 @@ def symbols(names: np.ndarray, first: np.ndarray, rounds: int = ROUNDS) -> tuple
     return name, left, right
 
 
-def anchors(names: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols, and for each word the one that stands for the window that
-    starts there: of those with their context in it, the first with the
-    smallest rank.  -1 marks windows without one (inside a long run)."""
+def anchors(names: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols' contexts, and for each word the symbol that stands for the
+    window that starts there: of those with their context in it, the first with
+    the smallest rank.  -1 marks windows without one (inside a long run)."""
     n = len(names)
     name, left, right = symbols(names, first)
     # The rank's high bits decide, the symbol's number breaks ties.
@@ -87,7 +87,7 @@ def anchors(names: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarr
             half = 1 << (k - 1)
             best[half:] = np.minimum(best[half:], best[:-half].copy())
     chosen = (best & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return name, np.where(best == none, -1, chosen)
+    return left, right, np.where(best == none, -1, chosen)
 
 
 def find(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
@@ -99,7 +99,7 @@ def find(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
     row = np.repeat(np.arange(len(size)), n_windows)
     if not len(at):
         return row, at, at, at.astype(np.uint64), at.astype(np.uint64)
-    name, chosen = anchors(found.names, found.first[:-1][size > 0], window)
+    left, right, chosen = anchors(found.names, found.first[:-1][size > 0], window)
     rolling = Rolling(mixed(found.names))
     chosen = chosen[at]
     # A window inside a run is a piece and an anchor of its own.
@@ -107,7 +107,10 @@ def find(texts: Texts, window: int) -> tuple[np.ndarray, ...]:
     n = np.diff(np.r_[heads, len(at)])
     begin, row = at[heads], row[heads]
     digest = rolling.name(begin, begin + n + window - 1)
-    return row, begin - found.first[row], n, np.where(chosen[heads] < 0, digest, name[chosen[heads]]), digest
+    # Named by the words of its context, as a symbol alone may be a common phrase.
+    symbol = chosen[heads]
+    anchor = np.where(symbol < 0, digest, rolling.name(np.maximum(left[symbol], 0), np.minimum(right[symbol], len(found.names))))
+    return row, begin - found.first[row], n, anchor, digest
 
 
 def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +133,7 @@ def later_copies(docs: DataFrame, window: int) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")).where("copies > 1")
     parts = (single.join(firsts, ["anchor", "digest"]).where(earlier)
              .select("key", "start", F.lit(1).alias("n")))
-    return whole.unionByName(parts)
+    return saved(whole.unionByName(parts), "later-copies")
 
 
 def remove_repeated_sequences(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
