@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.repeats import (list_column, piece_classes, pieces, shared_pieces, window_names,
                                   with_stretches)
-from dimforge.llm.texts import (BYTE_NAMES, Rolling, Texts, blocks, covered, keyed, restored,
+from dimforge.llm.texts import (BYTE_NAMES, Rolling, Texts, blocks, covered, keyed, restored, saved,
                                 stretches)
 
 #: Bytes of an anchor.
@@ -180,15 +180,15 @@ def repeated_stretches(docs: DataFrame, window: int, group_rows: int = GROUP_ROW
     varied = classes.where("varied").select("first.*", "anchor")
     crowded = (varied.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
                .where(F.col("kinds") > group_rows).select("anchor"))
-    ordered = _ordered(_strings(docs, varied.join(crowded, "anchor", "left_anti"), window), window)
+    ordered = saved(_ordered(_strings(docs, varied.join(crowded, "anchor", "left_anti"), window), window), "ordered")
     # A passage that very many texts surround differently: its windows are
     # compared by name, which spreads them over all tasks.
-    single = window_names(docs, varied.join(crowded, "anchor", "left_semi"), window,
-                          lambda texts: (BYTE_NAMES[texts.data], texts.offsets))
+    single = saved(window_names(docs, varied.join(crowded, "anchor", "left_semi"), window,
+                                lambda texts: (BYTE_NAMES[texts.data], texts.offsets)), "windows")
     common = single.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     named = (single.join(common, ["anchor", "digest"], "left_semi")
              .select("key", "start", F.lit(1).alias("n")))
-    return whole.unionByName(ordered).unionByName(named)
+    return saved(whole.unionByName(ordered).unionByName(named), "repeated")
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 200, id_column: str = "doc_id",
