@@ -110,19 +110,23 @@ def reduced_step(prev: DataFrame, today: DataFrame, keys: Sequence[str], day: st
 
 
 def array_rollup(reduced: DataFrame, group_by: Sequence[str], array_col: str,
-                 out: str = "total_array", length: int | None = 31,
+                 out: str = "total_array", length: int | None = None,
                  count_out: str | None = "users") -> DataFrame:
     """Element-wise sum of arrays across rows; slots missing from shorter
     arrays are ignored, and the result is as long as the longest array.
 
     With a known maximum ``length`` (31 for months) this is one hash
-    aggregate of ``length`` sums, combined map-side, with no explode.
-    Without it, arrays are exploded with their positions and regrouped.
+    aggregate of ``length`` sums, combined map-side, with no explode; an array
+    that is longer fails the job.  Without it, arrays of any length are exploded
+    with their positions and regrouped.
     """
     if length is not None:
         sums = [F.sum(F.try_element_at(F.col(array_col), F.lit(i + 1)).cast("bigint"))
                 for i in range(length)]
-        aggs = [F.array(*sums).alias("__sums"), F.max(F.size(array_col)).alias("__len")]
+        size = F.size(array_col)
+        too_long = F.raise_error(F.format_string("an array has %d slots, more than " + str(length), size))
+        aggs = [F.array(*sums).alias("__sums"),
+                F.max(F.when(size > length, too_long.cast("int")).otherwise(size)).alias("__len")]
         if count_out:
             aggs.append(F.count("*").alias(count_out))
         agg = reduced.groupBy(*group_by).agg(*aggs)
@@ -152,7 +156,7 @@ def reduced_by_dimension(reduced: DataFrame, scd: DataFrame, keys: Sequence[str]
                          dims: Sequence[str], start_col: str, array_col: str,
                          valid_from: str, valid_to: str, at: str = "start",
                          grain: str = "month", out: str = "total_array",
-                         length: int | None = 31) -> DataFrame:
+                         length: int | None = None) -> DataFrame:
     """Break reduced arrays down by dimension values frozen at a boundary of
     each period: the version of the type-2 dimension valid on the period's
     first day (``at="start"``) or last day (``at="end"``).  Keys without a

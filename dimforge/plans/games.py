@@ -167,14 +167,19 @@ def one_row_per_player_game(details: DataFrame) -> DataFrame:
     return dedup(details, ["game_id", "player_id"], order)
 
 
+def plays_in_edges(kept: DataFrame) -> DataFrame:
+    """Player-in-game edges from box scores with one row per (game, player)."""
+    return edges_from_facts(kept, "player_id", "player", "game_id", "game", "plays_in", {
+        "start_position": F.col("start_position"), "pts": F.col("pts"),
+        "team_id": F.col("team_id"), "team_abbreviation": F.col("team_abbreviation")})
+
+
 def graph_edges(details: DataFrame) -> DataFrame:
     """Player-in-game edges and player-pair edges from box scores, after
     keeping one row per (game, player)."""
     kept = one_row_per_player_game(details).select(
         "game_id", "player_id", "team_id", "team_abbreviation", "start_position", "pts")
-    plays_in = edges_from_facts(kept, "player_id", "player", "game_id", "game", "plays_in", {
-        "start_position": F.col("start_position"), "pts": F.col("pts"),
-        "team_id": F.col("team_id"), "team_abbreviation": F.col("team_abbreviation")})
+    plays_in = plays_in_edges(kept)
     pairs = edges_cooccurrence(kept, "game_id", "player_id", "team_id", "pts", "player",
                                "shares_team", "plays_against")
     return enforce_domain(plays_in.unionByName(pairs), "edge_type", EDGE_TYPES) \
@@ -187,10 +192,13 @@ def graph_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_max_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per player name, the most points scored in one game, via the graph."""
-    return edge_property_aggregate(graph_vertices_load(spark, data_dir),
-                                   graph_edges_load(spark, data_dir), "player", "player_name",
-                                   "pts")
+    """Per player name, the most points scored in one game, via the graph:
+    only player vertices and player-in-game edges are built, as no other edge
+    has points."""
+    details = inputs.game_details(spark, data_dir)
+    return edge_property_aggregate(player_vertices(details),
+                                   plays_in_edges(one_row_per_player_game(details)), "player",
+                                   "player_name", "pts")
 
 
 def player_neighbor_report(spark: SparkSession, data_dir: str) -> DataFrame:

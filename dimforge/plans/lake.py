@@ -4,6 +4,8 @@ ingest, the hit stream, and data checks over the raw log."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from dimforge.functions import event_ts_from_text, utc_date
 from dimforge.operators.checks import check_not_null, require_no_nulls
 from dimforge.operators.facts import left_join_nullable_key
 from dimforge.session import fresh_folder
-from dimforge.sources.readers import scan_csv, table_path
+from dimforge.sources.readers import scan_csv, stream_path, table_path
 from dimforge.sources.schemas import DEVICES, WEB_EVENTS, WEB_EVENTS_TYPED, all_text
 from dimforge.sources.writers import file_stats, overwrite_partitions, retain_recent
 from dimforge.streaming.jobs import dedup_stream, run_available
@@ -44,10 +46,11 @@ def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_web_events(spark: SparkSession, source: str, target: str, quarantine: str) -> None:
     """Typed hits to ``target`` partitioned by event date (only the dates
     present are replaced, so rerunning a day rewrites that day alone);
-    rejected rows to ``quarantine``, with their reason."""
+    rejected rows to ``quarantine``, with their reason, in a partition for the
+    source, which a rerun replaces."""
     typed, rejected = split_readable(read_web_events(spark, source))
     overwrite_partitions(typed, target, ["event_date"])
-    rejected.write.mode("append").parquet(quarantine)
+    rejected.write.mode("overwrite").parquet(f"{quarantine}/source={quote(source, safe='')}")
 
 
 def read_typed_events(spark: SparkSession, target: str) -> DataFrame:
@@ -204,13 +207,11 @@ def read_events_csv(spark: SparkSession, hits_path: str, devices_path: str) -> D
 
 # --- stream -------------------------------------------------------------------------
 
-def web_events_stream(spark: SparkSession, folder: str,
-                      pattern: str = "web_events*.parquet", max_files: int = 100) -> DataFrame:
-    """Hits read as a file stream with the declared schema from the files of
-    ``folder`` matching ``pattern``; rows whose event time is missing or
+def web_events_stream(spark: SparkSession, path: str, max_files: int = 100) -> DataFrame:
+    """Hits read as a file stream with the declared schema from the files at
+    ``path``, a folder or a pattern; rows whose event time is missing or
     unreadable are dropped."""
-    stream = (spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files)
-              .option("pathGlobFilter", pattern).parquet(folder))
+    stream = spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", max_files).parquet(path)
     return (stream.withColumn("event_ts", event_ts_from_text("event_time"))
             .where(F.col("event_ts").isNotNull())
             .select("url", "referrer", "user_id", "device_id", "host", "event_ts"))
@@ -226,7 +227,7 @@ def web_events_stream_dedup(spark: SparkSession, data_dir: str, output: str | No
         root = fresh_folder(spark, "hit-stream")
         output = output or f"{root}/output"
         checkpoint = checkpoint or f"{root}/checkpoint"
-    hits = web_events_stream(spark, data_dir)
+    hits = web_events_stream(spark, stream_path(data_dir, "web_events"))
     unique = dedup_stream(hits, hits.columns, "event_ts", delay)
     run_available(unique, output, checkpoint)
     return spark.read.parquet(output).select(

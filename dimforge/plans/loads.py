@@ -42,18 +42,21 @@ def load_players_backfill(spark: SparkSession, data_dir: str, path: str,
 
 def load_players_season(spark: SparkSession, data_dir: str, path: str, season: int) -> None:
     """Read the previous season's partition, fold in ``season`` and write its
-    partition (nothing else changes)."""
+    partition (nothing else changes).  Fails if the previous season is missing."""
     table = players_table(spark, path)
-    prev = table.read_period(spark, season - 1)
+    prev = table.read_previous(spark, season - 1, season <= players.FIRST_SEASON)
     table.write_periods(players.players_cumulate_step(spark, data_dir, season, prev=prev))
+    table.mark_complete(spark, season)
 
 
 def load_actor_year(spark: SparkSession, data_dir: str, path: str, year: int) -> None:
     """Read the previous year's partition, fold in ``year`` and write its
-    partition; rerunning a year replaces only that year."""
+    partition; rerunning a year replaces only that year.  Fails if the previous
+    year is missing."""
     table = actors_table(spark, path)
-    prev = table.read_period(spark, year - 1)
+    prev = table.read_previous(spark, year - 1, year <= actors.FIRST_YEAR)
     table.write_periods(actors.actors_cumulate_step(spark, data_dir, year, prev=prev))
+    table.mark_complete(spark, year)
 
 
 def load_resumable(table: PeriodTable, spark: SparkSession, periods: list,
@@ -127,12 +130,13 @@ def load_hosts_backfill(spark: SparkSession, data_dir: str, path: str,
 
 def load_users_day(spark: SparkSession, data_dir: str, path: str, day: str) -> None:
     """Read the previous day's user date lists, fold in ``day`` and write the
-    ``day`` partition."""
+    ``day`` partition.  Fails if the previous day is missing."""
     schema = _schema(spark, "user_id string, date date, dates_active array<date>")
     table = PeriodTable(path, "date", schema)
     prev_day = (dt.date.fromisoformat(day) - dt.timedelta(days=1))
-    prev = table.read_period(spark, prev_day)
+    prev = table.read_previous(spark, prev_day, day <= web_activity.LOAD_START)
     table.write_periods(web_activity.users_cumulated_load(spark, data_dir, day, prev=prev))
+    table.mark_complete(spark, dt.date.fromisoformat(day))
 
 
 def upsert_array_metrics(spark: SparkSession, data_dir: str, path: str, day: str) -> None:
@@ -202,21 +206,32 @@ EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_t
             "edge_type")
 
 
-def load_graph(spark: SparkSession, data_dir: str, vertices_path: str, edges_path: str) -> None:
-    """Write the vertex and edge tables after checking their keys.
+def load_vertices(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the vertex table after checking its key.
 
-    Each table is checkpointed to the shared checkpoint folder first, so the
+    The table is checkpointed to the shared checkpoint folder first, so the
     key check and the write read the same computed rows instead of running
     the plan twice.  Types outside the domain fail the job while it runs.
     """
     checkpoint_root(spark)
     vertices = games.graph_vertices_load(spark, data_dir).checkpoint()
-    edges = games.graph_edges_load(spark, data_dir).checkpoint()
     fail_if_any(check_primary_key(vertices.select("identifier", "type"), ["identifier", "type"]),
                 "vertex key")
+    vertices.write.mode("overwrite").partitionBy("type").parquet(path)
+
+
+def load_edges(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the edge table after checking its key, in the same way."""
+    checkpoint_root(spark)
+    edges = games.graph_edges_load(spark, data_dir).checkpoint()
     fail_if_any(check_primary_key(edges.select(*EDGE_KEY), EDGE_KEY), "edge key")
-    vertices.write.mode("overwrite").partitionBy("type").parquet(vertices_path)
-    edges.write.mode("overwrite").partitionBy("edge_type").parquet(edges_path)
+    edges.write.mode("overwrite").partitionBy("edge_type").parquet(path)
+
+
+def load_graph(spark: SparkSession, data_dir: str, vertices_path: str, edges_path: str) -> None:
+    """Write the vertex and edge tables after checking their keys."""
+    load_vertices(spark, data_dir, vertices_path)
+    load_edges(spark, data_dir, edges_path)
 
 
 # --- jobs that maintain their table and return what they wrote ----------------------
@@ -248,8 +263,7 @@ def players_season_into_table(spark: SparkSession, data_dir: str, path: str | No
     """
     path = _folder(spark, path, "players")
     table = players_table(spark, path)
-    done = table.last_complete(spark)
-    if season > players.FIRST_SEASON and (done is None or done < season - 1):
+    if season > players.FIRST_SEASON and not table.has_period(spark, season - 1):
         table.write_periods(players.players_cumulate_backfill(
             spark, data_dir, players.FIRST_SEASON, season - 1))
     load_players_season(spark, data_dir, path, season)
@@ -267,12 +281,17 @@ def actors_years_into_table(spark: SparkSession, data_dir: str, path: str | None
 
 def actor_year_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
                           year: int = actors.LAST_YEAR) -> DataFrame:
-    """Advance the actors table by one year from the stored previous year."""
+    """Advance the actors table by one year from the stored previous year,
+    which is built from the films if the table lacks it."""
     path = _folder(spark, path, "actors")
     table = actors_table(spark, path)
-    done = table.last_complete(spark)
-    if year > actors.FIRST_YEAR and (done is None or done < year - 1):
+    if year > actors.FIRST_YEAR and (table.last_complete(spark) or 0) < year - 1:
         load_actors_years(spark, data_dir, path, actors.FIRST_YEAR, year - 1, chunk=100)
+    if year > actors.FIRST_YEAR and not table.has_period(spark, year - 1):
+        periods = actors.actors_periods_frame(spark, data_dir)
+        before = actors.cumulate_backfill(periods, actors.ACTORS, actors.FIRST_YEAR, year - 1,
+                                          resume_after=year - 2 if year - 2 >= actors.FIRST_YEAR else None)
+        table.write_periods(before.select(*actors.SNAPSHOT_COLUMNS))
     load_actor_year(spark, data_dir, path, year)
     return table.read_period(spark, year)
 
@@ -293,8 +312,8 @@ def players_scd_season_into_table(spark: SparkSession, data_dir: str, path: str
     root = _folder(spark, path, "players-scd-step")
     players_path, scd_path = f"{root}/players", f"{root}/players_scd"
     players_season_into_table(spark, data_dir, players_path, season)
-    if PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL)) \
-            .last_complete(spark) != season - 1:
+    if not PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL)) \
+            .has_period(spark, season - 1):
         load_players_scd(spark, data_dir, scd_path, season - 1)
     load_players_scd_season(spark, scd_path, players_path, season)
     return PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL)) \
@@ -316,8 +335,8 @@ def actors_scd_year_into_table(spark: SparkSession, data_dir: str, path: str | N
     root = _folder(spark, path, "actors-scd-step")
     actors_path, scd_path = f"{root}/actors", f"{root}/actors_history_scd"
     actor_year_into_table(spark, data_dir, actors_path, year)
-    if PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL)) \
-            .last_complete(spark) != year - 1:
+    if not PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL)) \
+            .has_period(spark, year - 1):
         load_actors_scd(spark, data_dir, scd_path, year - 1)
     load_actors_scd_year(spark, scd_path, actors_path, year)
     return PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL)) \
@@ -326,17 +345,17 @@ def actors_scd_year_into_table(spark: SparkSession, data_dir: str, path: str | N
 
 def graph_vertices_into_table(spark: SparkSession, data_dir: str, path: str | None = None
                               ) -> DataFrame:
-    """Check and write the vertex and edge tables; return the vertices."""
+    """Check and write the vertex table; return it."""
     root = _folder(spark, path, "graph")
-    load_graph(spark, data_dir, f"{root}/vertices", f"{root}/edges")
+    load_vertices(spark, data_dir, f"{root}/vertices")
     return spark.read.parquet(f"{root}/vertices").select("identifier", "type", "properties")
 
 
 def graph_edges_into_table(spark: SparkSession, data_dir: str, path: str | None = None
                            ) -> DataFrame:
-    """Check and write the vertex and edge tables; return the edges."""
+    """Check and write the edge table; return it."""
     root = _folder(spark, path, "graph")
-    load_graph(spark, data_dir, f"{root}/vertices", f"{root}/edges")
+    load_edges(spark, data_dir, f"{root}/edges")
     return spark.read.parquet(f"{root}/edges").select(*EDGE_KEY[:4], "edge_type", "properties")
 
 
@@ -356,8 +375,7 @@ def _datelist_day_into_table(spark: SparkSession, path: str, day: str, date_col:
     sample = backfill(day)
     table = PeriodTable(path, date_col, sample.schema)
     prev_day = dt.date.fromisoformat(day) - dt.timedelta(days=1)
-    done = table.last_complete(spark)
-    if day > web_activity.LOAD_START and (done is None or done < prev_day):
+    if day > web_activity.LOAD_START and not table.has_period(spark, prev_day):
         table.write_periods(backfill(prev_day.isoformat()))
     prev = table.read_period(spark, prev_day)
     table.write_periods(step(prev))
@@ -430,18 +448,33 @@ def array_metrics_backfill_into_table(spark: SparkSession, data_dir: str,
     return table.read(spark)
 
 
+def _days_to_load(spark: SparkSession, table: PeriodTable, array_col: str, day: str,
+                  where: str = "true") -> list[str]:
+    """The days up to ``day`` that a month's arrays lack, and ``day`` itself.
+
+    Every load brings all arrays of the month to its own day, so their greatest
+    length tells the last day loaded; none for a month without rows.
+    """
+    end = dt.date.fromisoformat(day)
+    month = end.replace(day=1)
+    slots = table.read_period(spark, month).where(where).agg(F.max(F.size(array_col))).first()[0]
+    missing = range(slots, end.day - 1) if slots else ()
+    return [*(month.replace(day=i + 1).isoformat() for i in missing), day]
+
+
 def array_metrics_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
                                  day: str = web_reduced.AS_OF) -> DataFrame:
-    """Upsert one day into array_metrics (the month's state up to the day
-    before is loaded first when missing); return the month's rows."""
+    """Upsert one day into array_metrics (days of the month before it that
+    are missing are loaded first); return the month's rows."""
     path = _folder(spark, path, "array-metrics-daily")
     table = PeriodTable(path, "month_start", _schema(spark, ARRAY_METRICS_DDL))
     month = dt.date.fromisoformat(day).replace(day=1)
-    if day > web_reduced.LOAD_START and not table.exists(spark):
+    if day > web_reduced.LOAD_START and not table.has_period(spark, month):
         before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
         table.write_periods(web_reduced.array_metrics_backfill(spark, data_dir, before)
                             .where(F.col("month_start") == F.lit(month)))
-    upsert_array_metrics(spark, data_dir, path, day)
+    for each in _days_to_load(spark, table, "metric_array", day, "metric_name = 'site_hits'"):
+        upsert_array_metrics(spark, data_dir, path, each)
     return table.read_period(spark, month)
 
 
@@ -451,15 +484,16 @@ HOST_REDUCED_DDL = "host string, month date, hit_array array<int>, unique_visito
 def host_activity_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
                                  day: str = web_reduced.AS_OF) -> DataFrame:
     """Upsert one day into host_activity_reduced on (host, month) and return
-    the month's rows; a rerun of the day gives the same rows."""
+    the month's rows; a rerun of the day gives the same rows.  Days of the
+    month before it that are missing are loaded first."""
     path = _folder(spark, path, "host-activity-reduced")
     table = PeriodTable(path, "month", _schema(spark, HOST_REDUCED_DDL))
     month = dt.date.fromisoformat(day).replace(day=1)
-    prev = table.read_period(spark, month)
-    if day > web_reduced.LOAD_START and not table.exists(spark):
-        prev = None  # rebuilt from the log for the days before
-    loaded = web_reduced.host_activity_reduced_load(spark, data_dir, day, prev=prev)
-    table.write_periods(loaded.where(F.col("month") == F.lit(month)))
+    for each in _days_to_load(spark, table, "hit_array", day):
+        # Without the month's state it is rebuilt from the log for the days before.
+        prev = table.read_period(spark, month) if table.has_period(spark, month) else None
+        loaded = web_reduced.host_activity_reduced_load(spark, data_dir, each, prev=prev)
+        table.write_periods(loaded.where(F.col("month") == F.lit(month)))
     return table.read_period(spark, month)
 
 

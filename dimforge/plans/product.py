@@ -13,7 +13,7 @@ from dimforge.operators.checks import check_enum, fail_if_any
 from dimforge.operators.microbatch import daily_from_hourly, microbatch_dedup, microbatch_merge
 from dimforge.plans import inputs
 from dimforge.session import fresh_folder
-from dimforge.sources.readers import scan_json
+from dimforge.sources.readers import scan_json, stream_path
 from dimforge.sources.schemas import PRODUCT_EVENTS
 from dimforge.streaming.jobs import hourly_counts_stream, run_available
 
@@ -87,14 +87,19 @@ def read_product_events_json(spark: SparkSession, path: str, rejects: str
     return good, bad
 
 
-def product_events_stream(spark: SparkSession, folder: str,
-                          pattern: str = "product_events*.parquet",
-                          max_files: int = 100) -> DataFrame:
+def load_product_events_json(spark: SparkSession, source: str, target: str, rejects: str) -> int:
+    """Write typed product events from JSON lines to ``target`` and the lines
+    that fail to parse to ``rejects``; returns how many those are."""
+    good, bad = read_product_events_json(spark, source, rejects)
+    good.write.mode("overwrite").parquet(target)
+    return bad.count()
+
+
+def product_events_stream(spark: SparkSession, path: str, max_files: int = 100) -> DataFrame:
     """Product reports read as a file stream (declared schema) from the files
-    of ``folder`` matching ``pattern``, with the event time as a UTC
+    at ``path``, a folder or a pattern, with the event time as a UTC
     timestamp.  New files are picked up by later triggers."""
-    stream = (spark.readStream.schema(PRODUCT_EVENTS).option("maxFilesPerTrigger", max_files)
-              .option("pathGlobFilter", pattern).parquet(folder))
+    stream = spark.readStream.schema(PRODUCT_EVENTS).option("maxFilesPerTrigger", max_files).parquet(path)
     return stream.withColumn("event_ts", epoch_millis_to_ts("event_timestamp_epoch"))
 
 
@@ -109,7 +114,7 @@ def product_events_stream_hourly(spark: SparkSession, data_dir: str, output: str
     root = fresh_folder(spark, "product-hourly") if output is None or checkpoint is None else None
     output = output or f"{root}/output"
     checkpoint = checkpoint or f"{root}/checkpoint"
-    counts = hourly_counts_stream(product_events_stream(spark, data_dir), KEYS, "event_ts",
+    counts = hourly_counts_stream(product_events_stream(spark, stream_path(data_dir, "product_events")), KEYS, "event_ts",
                                   "event_timestamp_epoch")
     run_available(counts, output, checkpoint)
     return spark.read.parquet(output).select(*KEYS, "window_start", "num_hits",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dimforge.operators.activity import (
     activity_flags,
     active_days,
+    activity_masks,
     bits_to_datelist,
     datelist_backfill,
     datelist_map,
@@ -70,10 +71,10 @@ def users_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_
 
 
 def _user_bits(spark: SparkSession, data_dir: str, day: str, include_today: bool) -> DataFrame:
-    snap = users_datelist_backfill(spark, data_dir, day, latest_only=True)
-    flagged = activity_flags(datelist_to_bits(snap, "dates_active", "date",
-                                              include_today=include_today))
-    return flagged.select("user_id", "date", "datelist_int", "datelist_bits", "active_days",
+    masks = activity_masks(inputs.known_user_hits(spark, data_dir), ["user_id"], "event_date",
+                           LOAD_START, day, "date", include_today=include_today)
+    flagged = activity_flags(masks)
+    return flagged.select(F.col("user_id").cast("string").alias("user_id"), "date", "datelist_int", "datelist_bits", "active_days",
                           "is_daily_active", "is_weekly_active", "is_monthly_active")
 
 

@@ -100,7 +100,7 @@ def host_activity_reduced_load(spark: SparkSession, data_dir: str, day: str = AS
 def array_metrics_rollup(spark: SparkSession, data_dir: str, end: str = AS_OF) -> DataFrame:
     """Element-wise totals of the monthly arrays per month and metric."""
     reduced = array_metrics_backfill(spark, data_dir, end)
-    return array_rollup(reduced, ["month_start", "metric_name"], "metric_array")
+    return array_rollup(reduced, ["month_start", "metric_name"], "metric_array", length=31)
 
 
 def array_metrics_daily(spark: SparkSession, data_dir: str, end: str = AS_OF) -> DataFrame:
@@ -128,7 +128,7 @@ def _monthly_hits_by_browser(spark: SparkSession, data_dir: str, end: str,
     frozen = left_join_nullable_key(
         arrays.select("month_start", "metric_array", F.col("__hit.device_id").alias("device_id")),
         browser, "device_id", strategy="broadcast")
-    return array_rollup(frozen, ["month_start", "browser_type"], "metric_array", out="hit_array") \
+    return array_rollup(frozen, ["month_start", "browser_type"], "metric_array", out="hit_array", length=31) \
         .select("month_start", "browser_type", "users", "hit_array")
 
 

@@ -83,6 +83,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         return configured
     if not configured:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("on a cluster, spark.checkpoint.dir must name a shared folder")
         configured = tempfile.mkdtemp(prefix="dimforge-ckpt-")
     context.setCheckpointDir(configured)
     return context.getCheckpointDir() or configured

@@ -36,10 +36,20 @@ def scan_table(df_or_spark, source: str | None = None, columns: Sequence[str] |
     return df
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Pattern for reading one table as a stream, be it a file or a folder of
+    part files.  Streams take folders or patterns only, so the last letters are
+    written as a pattern that nothing but the table itself matches."""
+    return f"{data_dir.rstrip('/')}/{name}.[p]arquet"
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Headered CSV.  Every column is text unless a schema is given; empty
-    fields read as NULL.  No type inference either way."""
+    fields read as NULL.  No type inference either way.  Quoted fields can hold
+    separators, line breaks and doubled quotes; files are therefore not split,
+    so large inputs should come as several files."""
     reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)

@@ -34,6 +34,25 @@ class PeriodTable:
         fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(folder)
 
+    def has_period(self, spark: SparkSession, period) -> bool:
+        """Whether one period has been loaded: its partition is there or, for
+        a period without rows, its mark in the progress log."""
+        def there(path: str) -> bool:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+        if there(f"{self.path}/{self.period_col}={period}"):
+            return True
+        return there(self.progress_path) and not spark.read.parquet(self.progress_path).where(
+            F.col(self.period_col) == F.lit(period)).isEmpty()
+
+    def read_previous(self, spark: SparkSession, previous, is_first: bool) -> DataFrame:
+        """The period that a step builds on.  Only the very first period may
+        start from nothing; otherwise a missing one stops the load."""
+        if not is_first and not self.has_period(spark, previous):
+            raise ValueError(f"{self.path} has no period {previous}: load it first")
+        return self.read_period(spark, previous)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)

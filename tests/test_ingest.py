@@ -40,3 +40,22 @@ def test_csv_keeps_text_and_rejects_bad_ids(spark, scratch):
         f.write("/d,,12.5,8,h,2023-01-01 00:00:00\n")
     with pytest.raises(Exception, match="not a whole number"):
         read_events_csv(spark, hits, devices).collect()
+
+
+def test_csv_fields_with_quotes_and_line_breaks(spark, scratch):
+    from dimforge.sources.readers import scan_csv
+
+    path = f"{scratch}/quoted.csv"
+    with open(path, "w") as file:  # made up for this test
+        file.write('url,host\n"/a?q=""x"",y",one\n"/b\nc",two\n')
+    assert [tuple(r) for r in scan_csv(spark, path).collect()] == [('/a?q="x",y', "one"), ("/b\nc", "two")]
+
+
+def test_rerunning_an_ingest_leaves_the_quarantine_unchanged(spark, small_dir, scratch):
+    from dimforge.plans import lake
+
+    counts = []
+    for _ in range(2):
+        lake.web_events_ingest(spark, small_dir, f"{scratch}/typed", f"{scratch}/bad")
+        counts.append(spark.read.parquet(f"{scratch}/bad").count())
+    assert counts[0] == counts[1] > 0

@@ -68,3 +68,13 @@ def test_rollup_is_order_free(spark):
     assert one == two
     assert (one.first_event_epoch, one.last_event_epoch, one.num_hits) == (5, 40, 6)
     assert one.locations == {"x": 10, "y": 5}
+
+
+def test_rollup_keeps_every_slot_of_a_year(spark):
+    import pytest
+    from dimforge.operators.reduced import array_rollup
+
+    rows = spark.createDataFrame([("a", list(range(365))), ("a", [1] * 365)], "k string, v array<int>")
+    assert array_rollup(rows, ["k"], "v").first().total_array == [i + 1 for i in range(365)]
+    with pytest.raises(Exception, match="365 slots"):
+        array_rollup(rows, ["k"], "v", length=31).collect()

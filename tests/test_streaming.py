@@ -22,7 +22,7 @@ def test_dedup_across_batches_and_restart(spark, scratch):
     hit = ("/a", None, Decimal(1), "d", "h", "2023-01-05 10:00:00")
     _write(spark, [hit, hit, ("/b", None, Decimal(2), "d", "h", "2023-01-05 10:10:00")], source)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    stream = dedup_stream(lake.web_events_stream(spark, source, "part-*.parquet"),
+    stream = dedup_stream(lake.web_events_stream(spark, source),
                           ["url", "referrer", "user_id", "device_id", "host", "event_ts"],
                           "event_ts")
     run_available(stream, out, ckpt)
@@ -30,7 +30,7 @@ def test_dedup_across_batches_and_restart(spark, scratch):
     # A second file arrives with a copy of an earlier hit and a new one; the
     # restarted query continues from the checkpoint.
     _write(spark, [hit, ("/c", None, Decimal(3), "d", "h", "2023-01-05 10:20:00")], source)
-    stream = dedup_stream(lake.web_events_stream(spark, source, "part-*.parquet"),
+    stream = dedup_stream(lake.web_events_stream(spark, source),
                           ["url", "referrer", "user_id", "device_id", "host", "event_ts"],
                           "event_ts")
     run_available(stream, out, ckpt)
@@ -47,7 +47,7 @@ def test_hourly_windows_close_with_watermark(spark, scratch):
     df = spark.createDataFrame(rows, "product_id long, event_type string, "
                                      "event_timestamp_epoch long, event_location string")
     df.coalesce(1).write.parquet(source)
-    counts = hourly_counts_stream(product.product_events_stream(spark, source, "part-*.parquet"),
+    counts = hourly_counts_stream(product.product_events_stream(spark, source),
                                   product.KEYS,
                                   "event_ts", "event_timestamp_epoch")
     out = os.path.join(scratch, "out")
@@ -91,7 +91,7 @@ def test_hourly_stream_restart_emits_each_hour_once(spark, scratch):
         .coalesce(1).write.mode("append").parquet(source)
 
     def run():
-        counts = hourly_counts_stream(product.product_events_stream(spark, source, "part-*.parquet"),
+        counts = hourly_counts_stream(product.product_events_stream(spark, source),
                                       product.KEYS, "event_ts", "event_timestamp_epoch")
         run_available(counts, out, ckpt)
 
@@ -103,3 +103,14 @@ def test_hourly_stream_restart_emits_each_hour_once(spark, scratch):
     run()
     rows = [(r.num_hits, r.first_event_epoch) for r in spark.read.parquet(out).collect()]
     assert rows == [(2, base + 10)]
+
+
+def test_streams_read_a_table_of_part_files(spark, small_dir, scratch):
+    from dimforge.sources.readers import read_table
+
+    for name, job in (("web_events", lake.web_events_stream_dedup), ("product_events", product.product_events_stream_hourly)):
+        table = read_table(spark, small_dir, name)
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        table.limit(5).write.parquet(f"{scratch}/{name}_old.parquet")
+        assert job(spark, scratch).exceptAll(job(spark, small_dir)).count() == 0
+        assert job(spark, scratch).count() == job(spark, small_dir).count()

@@ -41,3 +41,25 @@ def test_table_job_matches_and_reruns(spark, small_dir, scratch, job, statement)
     assert_same(first, duckdb_over(small_dir), reference_sql.statement(statement))
     want = rows_of_spark(first)
     assert rows_of_spark(fn(spark, small_dir, path)) == want
+
+
+LATER_THEN_EARLIER = {
+    "users_day_into_table": ("2023-01-31", "2023-01-15"),
+    "hosts_day_into_table": ("2023-01-31", "2023-01-15"),
+    "user_devices_day_into_table": ("2023-01-31", "2023-01-15"),
+    "array_metrics_day_into_table": ("2023-01-10", "2023-01-20"),
+    "host_activity_day_into_table": ("2023-01-10", "2023-01-14"),
+}
+
+
+@pytest.mark.parametrize("job", sorted(LATER_THEN_EARLIER))
+def test_days_between_loads_are_not_lost(spark, small_dir, scratch, job):
+    fn, (first, then) = getattr(loads, job), LATER_THEN_EARLIER[job]
+    fn(spark, small_dir, os.path.join(scratch, "t"), day=first)
+    again = rows_of_spark(fn(spark, small_dir, os.path.join(scratch, "t"), day=then))
+    assert again == rows_of_spark(fn(spark, small_dir, os.path.join(scratch, "new"), day=then))
+
+
+def test_a_step_without_its_previous_period_fails(spark, small_dir, scratch):
+    with pytest.raises(ValueError, match="has no period 2021"):
+        loads.load_players_season(spark, small_dir, os.path.join(scratch, "p"), 2022)
