@@ -43,20 +43,21 @@ def shared_pieces(found: DataFrame) -> DataFrame:
     """Pieces whose anchor occurs more than once, written to the shared folder.
 
     ``varied`` tells whether the anchor's pieces differ.  Anchors are counted
-    with partial sums and joined back, so one that a third of the corpus holds
-    is summed before the exchange and split by adaptive execution after it.
+    with partial sums, written, and joined back: adaptive execution can split
+    an anchor that a third of the corpus holds only if neither side of the join
+    is the aggregate itself.
     """
     seen = found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("pieces"), F.min("digest").alias("low"), F.max("digest").alias("high"))
     seen = seen.where("pieces > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied"))
-    return saved(found.join(seen, "anchor"), "shared-pieces")
+    return saved(found.join(saved(seen, "shared-anchors"), "anchor"), "shared-pieces")
 
 
 def piece_classes(shared: DataFrame) -> DataFrame:
     """One row for each distinct piece: its copies and the first of them."""
-    return shared.groupBy("anchor", "digest").agg(
+    return saved(shared.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.max("varied").alias("varied"),
-        F.min(F.struct("key", "start", "n")).alias("first"))
+        F.min(F.struct("key", "start", "n")).alias("first")), "piece-classes")
 
 
 def with_stretches(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
