@@ -95,7 +95,8 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     light = _light(rows, size, percent)
     sized = saved(light.select("key", "n", "digest", "needed"), "set-sizes")
     names = light.select("key", F.explode("light").alias("name"))
-    held = names.groupBy("name").count().where("count > 1").select("name")
+    # Written, so that the join can split names that very many documents hold.
+    held = saved(names.groupBy("name").count().where("count > 1").select("name"), "shared-names")
     hits = names.join(held, "name").groupBy("key").agg(F.count(F.lit(1)).alias("hits"))
     close = saved(hits.join(sized, "key").where("hits >= needed").select("key"), "candidates")
     classes = sized.where("n > 0").groupBy("n", "digest").agg(F.min("key").alias("first"))
