@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimforge.llm.contamination import without_leaks
 from dimforge.llm.language import label_languages, learn
@@ -20,14 +19,12 @@ from dimforge.llm.substrings import remove_repeated_sequences
 from dimforge.llm.texts import saved
 from dimforge.sources.readers import read_table
 
-#: Part of a text's letters that its main language must have.
-MAIN_LANGUAGE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written mainly in one language; those without letters go."""
+    """Documents in a known language; those without letters go.  Texts that mix
+    languages stay."""
     labelled = label_languages(docs, learn(docs))
-    return labelled.where((F.col("lang_pred") != "und") & (F.col("lang_score") >= MAIN_LANGUAGE)).select(*docs.columns)
+    return labelled.where("lang_pred != 'und'").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
