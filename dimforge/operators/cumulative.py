@@ -193,20 +193,44 @@ def running_total(df: DataFrame, keys: Sequence[str], period_col: str, measure:
     return per.withColumn(cumulative_out, F.sum(out).over(w))
 
 
+def with_first_day(activity: DataFrame, key: str, date_col: str) -> DataFrame:
+    """Distinct days of each key, with the key's first day as ``first_day``."""
+    days = activity.where(F.col(key).isNotNull() & F.col(date_col).isNotNull()) \
+        .select(key, date_col).distinct()
+    return days.withColumn("first_day", F.min(date_col).over(Window.partitionBy(key)))
+
+
+def retention_curve(activity: DataFrame, key: str, date_col: str, as_of: str) -> DataFrame:
+    """Per first active day and number of days since: the keys that began then,
+    how many of them were active on that later day, and their share.
+
+    Days on which nobody of a cohort was active are filled in; a cohort's counts
+    are bounded by the calendar.
+    """
+    end = F.lit(as_of).cast("date")
+    days = with_first_day(activity.where(F.col(date_col) <= end), key, date_col)
+    counts = days.groupBy(F.col("first_day").alias("cohort_date"),
+                          F.datediff(date_col, "first_day").alias("days_since")) \
+        .agg(F.count("*").alias("n"))
+    cohorts = counts.groupBy("cohort_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("days_since", "n"))).alias("active"))
+    rows = cohorts.select("cohort_date", "active", F.explode(
+        F.sequence(F.lit(0), F.datediff(end, "cohort_date"))).alias("days_since"))
+    return rows.select(
+        "cohort_date", "days_since", F.col("active")[F.lit(0)].alias("cohort_users"),
+        F.coalesce(F.col("active")[F.col("days_since")], F.lit(0)).alias("active_users")) \
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+
+
 def growth_accounting(activity: DataFrame, key: str, date_col: str) -> DataFrame:
     """Per day: new, returning and active users and cumulative users ever seen.
 
-    Each user's distinct days (bounded by the calendar) are collected once;
-    the per-day counts are combined map-side; the final running total runs
-    over one row per day.
+    Repeats within a day and the per-day counts are combined map-side; the
+    final running total runs over one row per day.
     """
-    per_user = (activity.where(F.col(key).isNotNull() & F.col(date_col).isNotNull())
-                .groupBy(key).agg(F.collect_set(date_col).alias("__days"),
-                                  F.min(date_col).alias("__first")))
-    per_day = (per_user.select("__first", F.explode("__days").alias(date_col))
-               .groupBy(date_col)
-               .agg(F.count_if(F.col(date_col) == F.col("__first")).alias("new_users"),
-                    F.count_if(F.col(date_col) > F.col("__first")).alias("returning_users")))
+    per_day = (with_first_day(activity, key, date_col).groupBy(date_col)
+               .agg(F.count_if(F.col(date_col) == F.col("first_day")).alias("new_users"),
+                    F.count_if(F.col(date_col) > F.col("first_day")).alias("returning_users")))
     w = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (per_day.withColumn("active_users", F.col("new_users") + F.col("returning_users"))
             .withColumn("cumulative_users", F.sum("new_users").over(w)))

@@ -61,24 +61,19 @@ def stored_bytes(df: DataFrame) -> int | None:
     source, which reads no file contents.  ``None`` when ``df`` does not come
     from files alone.
     """
-    files = tuple(sorted(df.inputFiles()))
+    files = df.inputFiles()
     if not files:
         return None
-    if files not in _STORED_BYTES:
-        spark = df.sparkSession
-        total = spark.read.format("binaryFile").load(list(files)).agg(F.sum("length")) \
-            .collect()[0][0]
-        _STORED_BYTES[files] = int(total or 0)
-    return _STORED_BYTES[files]
+    lengths = df.sparkSession.read.format("binaryFile").load(list(files)).agg(F.sum("length"))
+    return int(lengths.first()[0] or 0)
 
 
-# Sizes already measured, by file set.  Data files are written once under
-# new names, so a file set that is unchanged has an unchanged size.
-_STORED_BYTES: dict[tuple[str, ...], int] = {}
+#: Largest stored size of a dimension that is broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-           strategy: str | None = None, broadcast_limit: int = 64 * 1024 * 1024) -> DataFrame:
+           strategy: str | None = None, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Join facts to a dimension.
 
     ``strategy``: ``None`` lets the optimizer choose from statistics at run
@@ -105,8 +100,15 @@ def left_join_nullable_key(facts: DataFrame, dim: DataFrame, key: str,
 
     Rows with a NULL key cannot match, yet a plain join would hash them all
     to one shuffle partition.  They skip the join and are added back with
-    NULL dimension columns.  ``strategy`` is passed to ``enrich``.
+    NULL dimension columns.  Nothing is hashed when ``strategy`` is
+    ``"broadcast"`` and the dimension is small enough for it (see ``enrich``);
+    the facts are then joined whole, in one scan.
     """
+    if strategy == "broadcast":
+        size = stored_bytes(dim)
+        if size is not None and size <= BROADCAST_BYTES:
+            return facts.join(F.broadcast(dim), key, "left")
+        strategy = None if size is None else "merge"
     extra = [c for c in dim.columns if c != key]
     matched = enrich(facts.where(F.col(key).isNotNull()), dim, [key], "left", strategy)
     unmatched = facts.where(F.col(key).isNull()).select(

@@ -133,15 +133,15 @@ def array_rollup(reduced: DataFrame, group_by: Sequence[str], array_col: str,
         total = F.slice("__sums", 1, F.col("__len"))
         rest = [count_out] if count_out else []
         return agg.select(*group_by, total.alias(out), *rest)
-    exploded = reduced.select(*group_by, F.posexplode(array_col).alias("__pos", "__v"))
-    per_slot = exploded.groupBy(*group_by, "__pos").agg(F.sum("__v").cast("bigint").alias("__s"))
-    totals = per_slot.groupBy(*group_by).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("__pos", "__s"))),
-                    lambda x: x["__s"]).alias(out))
+    exploded = reduced.select(*group_by, F.posexplode_outer(array_col).alias("__pos", "__v"))
+    per_slot = exploded.groupBy(*group_by, "__pos").agg(
+        F.sum("__v").cast("bigint").alias("__s"), F.count("*").alias("__n"))
+    slot = F.when(F.col("__pos").isNotNull(), F.struct("__pos", "__s"))
+    aggs = [F.transform(F.sort_array(F.collect_list(slot)), lambda x: x["__s"]).alias(out)]
     if count_out:
-        counts = reduced.groupBy(*group_by).agg(F.count("*").alias(count_out))
-        totals = totals.join(counts, list(group_by), "inner")
-    return totals
+        # Every array has a first slot, or a row without a position if it is empty.
+        aggs.append(F.sum(F.when(F.coalesce("__pos", F.lit(0)) == 0, F.col("__n"))).alias(count_out))
+    return per_slot.groupBy(*group_by).agg(*aggs)
 
 
 def array_to_daily(reduced: DataFrame, keys: Sequence[str], start_col: str, array_col: str,

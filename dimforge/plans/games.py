@@ -258,17 +258,20 @@ def bucketed_game_totals(details: DataFrame, games: DataFrame) -> DataFrame:
     return agg
 
 
-def bucketed_game_join(spark: SparkSession, data_dir: str, buckets: int = 8,
+def bucketed_game_join(spark: SparkSession, data_dir: str, buckets: int | None = None,
                        location: str | None = None) -> DataFrame:
     """Store deduplicated box scores and games bucketed and sorted on game_id,
     then total points per side with a join that shuffles neither table.
 
     Tables go to ``location`` (a fresh folder under the checkpoint root when
-    not given) and are registered in the session catalog.
+    not given) and are registered in the session catalog.  ``buckets`` is by
+    default the session's number of shuffle partitions, raised to a power of two.
     """
     from dimforge.session import fresh_folder
     from dimforge.sources.writers import write_bucketed
 
+    if buckets is None:
+        buckets = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     root = location or fresh_folder(spark, "bucketed-games")
     suffix = root.rstrip("/").rsplit("-", 1)[-1].replace("/", "_")
     details_table = f"game_details_bucketed_{suffix}"

@@ -132,10 +132,10 @@ def load_enriched_events(spark: SparkSession, enriched: DataFrame, table: str, l
     """Create the database and table if missing and overwrite it with
     ``enriched``, partitioned by event day.
 
-    Sorted layout: rows are range-partitioned on (event_date, host) and
-    sorted within each task by (event_date, host, browser_family), so each
-    file holds a contiguous, sorted run that Parquet encodes compactly, and
-    no single task has to take a whole day.
+    Sorted layout: rows are range-partitioned and sorted by (event_date, host,
+    browser_family), so each file holds a contiguous, sorted run that Parquet
+    encodes compactly.  A hash of the url ends the range key, so a host with
+    half of a day's hits is spread over several tasks.
     """
     from dimforge.sources.writers import create_table
 
@@ -145,7 +145,8 @@ def load_enriched_events(spark: SparkSession, enriched: DataFrame, table: str, l
                  database_location=f"{location.rstrip('/')}_database")
     out = enriched
     if sort:
-        out = enriched.repartitionByRange("event_date", "host").sortWithinPartitions(*LAKE_SORT)
+        out = enriched.repartitionByRange(*LAKE_SORT, F.xxhash64("url")) \
+            .sortWithinPartitions(*LAKE_SORT)
     cols = [c for c in enriched.columns if c != "event_date"] + ["event_date"]
     (out.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .insertInto(table))
@@ -200,7 +201,7 @@ def read_events_csv(spark: SparkSession, hits_path: str, devices_path: str) -> D
             "decimal(38,0)"))
     typed = hits.withColumn("user_id", checked)
     dev = devices.select("device_id", "browser_type", "os_type", "device_type")
-    return typed.join(dev, "device_id", "left").select(
+    return left_join_nullable_key(typed, dev, "device_id", strategy="broadcast").select(
         "url", "referrer", "user_id", "device_id", "host", "event_time",
         "browser_type", "os_type", "device_type")
 

@@ -81,8 +81,9 @@ def load_actors_years(spark: SparkSession, data_dir: str, path: str,
                       start: int = actors.FIRST_YEAR, end: int = actors.LAST_YEAR,
                       chunk: int = 1) -> list:
     """Fill the actors table year by year, resuming after the last complete
-    year.  Each commit's years come from one backfill pass over the source."""
-    periods = actors.actors_periods_frame(spark, data_dir)
+    year.  The films are read once, into a checkpoint that every commit uses."""
+    checkpoint_root(spark)
+    periods = actors.actors_periods_frame(spark, data_dir).checkpoint()
 
     def build(after, upto):
         out = actors.cumulate_backfill(periods, actors.ACTORS, start, upto,
@@ -101,13 +102,16 @@ def _days(start: str, end: str) -> list[dt.date]:
 def load_user_devices_backfill(spark: SparkSession, data_dir: str, path: str,
                                end: str = web_activity.LOAD_END, chunk: int = 1) -> list:
     """Fill the per-user, per-browser date-list table one curr_date partition
-    at a time, resuming after the last complete day."""
-    sample = web_activity.user_devices_datelist_backfill(spark, data_dir, end)
+    at a time, resuming after the last complete day.  The log is read once,
+    into a checkpoint of distinct active days that every commit uses."""
+    checkpoint_root(spark)
+    days = web_activity.user_browser_activity(spark, data_dir).distinct().checkpoint()
+    sample = web_activity.user_devices_datelist_backfill(spark, data_dir, end, activity=days)
     table = PeriodTable(path, "curr_date", sample.schema)
 
     def build(after, upto):
         return web_activity.user_devices_datelist_backfill(
-            spark, data_dir, upto.isoformat(),
+            spark, data_dir, upto.isoformat(), activity=days,
             resume_after=after.isoformat() if after is not None else None)
 
     return load_resumable(table, spark, _days(web_activity.LOAD_START, end), build, chunk)
@@ -116,13 +120,15 @@ def load_user_devices_backfill(spark: SparkSession, data_dir: str, path: str,
 def load_hosts_backfill(spark: SparkSession, data_dir: str, path: str,
                         end: str = web_activity.LOAD_END, chunk: int = 1) -> list:
     """Fill the per-host date-list table one curr_date partition at a time,
-    resuming after the last complete day."""
-    sample = web_activity.hosts_datelist_backfill(spark, data_dir, end)
+    resuming after the last complete day, with one read of the log."""
+    checkpoint_root(spark)
+    days = web_activity.host_activity(spark, data_dir).checkpoint()
+    sample = web_activity.hosts_datelist_backfill(spark, data_dir, end, activity=days)
     table = PeriodTable(path, "curr_date", sample.schema)
 
     def build(after, upto):
         return web_activity.hosts_datelist_backfill(
-            spark, data_dir, upto.isoformat(),
+            spark, data_dir, upto.isoformat(), activity=days,
             resume_after=after.isoformat() if after is not None else None)
 
     return load_resumable(table, spark, _days(web_activity.LOAD_START, end), build, chunk)
@@ -362,7 +368,9 @@ def graph_edges_into_table(spark: SparkSession, data_dir: str, path: str | None
 def fct_into_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Check the fact key and write the fact table by game date; return it."""
     path = _folder(spark, path, "fct-game-details")
-    fact = games.fct_game_details_load(spark, data_dir)
+    checkpoint_root(spark)
+    # Computed once for both the key check and the write.
+    fact = games.fct_game_details_load(spark, data_dir).checkpoint()
     games.write_fact(fact, path)
     return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
@@ -418,6 +426,23 @@ def hosts_day_into_table(spark: SparkSession, data_dir: str, path: str | None =
         lambda prev: web_activity.hosts_cumulated_load(spark, data_dir, day, prev=prev))
 
 
+def user_browser_map_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                day: str = web_activity.LOAD_END) -> DataFrame:
+    """Advance each user's map from browser to active days by one day, from the
+    stored map of the day before (built first if it is missing)."""
+    from dimforge.operators.activity import datelist_map, datelist_map_step
+
+    path = _folder(spark, path, "user-browser-map")
+    act = web_activity.user_browser_activity(spark, data_dir)
+    columns = ["user_id", "curr_date", "browser_dates"]
+    return _datelist_day_into_table(
+        spark, path, day, "curr_date",
+        lambda d: datelist_map(act, "user_id", "browser_type", d, web_activity.LOAD_START,
+                               "browser_dates").select(*columns),
+        lambda prev: datelist_map_step(prev, act, "user_id", "browser_type", day,
+                                       "browser_dates").select(*columns)).select(*columns)
+
+
 def user_devices_backfill_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
                                      end: str = web_activity.LOAD_END, chunk: int = 8
                                      ) -> DataFrame:

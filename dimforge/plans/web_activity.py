@@ -23,6 +23,7 @@ from dimforge.operators.activity import (
     datelist_step,
     datelist_to_bits,
     empty_datelist,
+    rolling_active_counts,
 )
 from dimforge.operators.facts import enrich
 from dimforge.plans import inputs
@@ -101,18 +102,12 @@ def daily_active_user_counts(spark: SparkSession, data_dir: str,
                              end: str = LOAD_END) -> DataFrame:
     """Known, daily, weekly and monthly active users for every day of the load.
 
-    Built from every daily snapshot of the date list: each (user, day) row is
-    encoded as a mask and the flags are counted per day.  The final aggregate
-    has one group per day and is combined map-side.
+    The same as counting the flags of every daily snapshot, with neither
+    snapshots nor date lists: see ``rolling_active_counts``.
     """
-    snaps = datelist_backfill(user_activity(spark, data_dir), ["user_id"], LOAD_START, end,
-                              "dates_active", "date")
-    flagged = activity_flags(datelist_to_bits(snaps, "dates_active", "date"))
-    return (flagged.groupBy(F.col("date").alias("event_date"))
-            .agg(F.count("*").alias("total_users"),
-                 F.count_if("is_daily_active").alias("daily_active"),
-                 F.count_if("is_weekly_active").alias("weekly_active"),
-                 F.count_if("is_monthly_active").alias("monthly_active")))
+    return rolling_active_counts(
+        user_activity(spark, data_dir), "user_id", end,
+        {"daily_active": 1, "weekly_active": 7, "monthly_active": 30}, "event_date", "total_users")
 
 
 # --- per user and browser ------------------------------------------------------
@@ -129,8 +124,7 @@ def user_browser_activity(spark: SparkSession, data_dir: str,
     hits = active_days(inputs.known_user_hits(spark, data_dir), ["user_id", "device_id"],
                        "event_date", start)
     dev = inputs.devices(spark, data_dir).select("device_id", "browser_type").distinct()
-    # Repeats of (user, browser, day) remain; every consumer collects days
-    # into sets or takes distinct keys, so no extra shuffle is spent here.
+    # Repeats of (user, browser, day) remain; every consumer removes them.
     # The device table is broadcast when its size estimate allows, so the
     # hits are never shuffled for the join.
     return enrich(hits, dev, ["device_id"], "inner", strategy="broadcast") \
@@ -153,9 +147,11 @@ def user_devices_cumulated_load(spark: SparkSession, data_dir: str, day: str = L
 
 
 def user_devices_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_END,
-                                   resume_after: str | None = None) -> DataFrame:
-    """Every daily per-user, per-browser snapshot of the load in one pass."""
-    return datelist_backfill(user_browser_activity(spark, data_dir),
+                                   resume_after: str | None = None,
+                                   activity: DataFrame | None = None) -> DataFrame:
+    """Every daily per-user, per-browser snapshot of the load in one pass, from
+    the log or from its stored ``activity``."""
+    return datelist_backfill(activity or user_browser_activity(spark, data_dir),
                              ["user_id", "browser_type"], LOAD_START, end,
                              "device_activity_datelist", "curr_date",
                              resume_after=resume_after)
@@ -211,9 +207,11 @@ def hosts_cumulated_load(spark: SparkSession, data_dir: str, day: str = LOAD_END
 
 
 def hosts_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_END,
-                            resume_after: str | None = None) -> DataFrame:
-    """Every daily per-host snapshot of the load in one pass, oldest day first."""
-    return datelist_backfill(host_activity(spark, data_dir), ["host"], LOAD_START, end,
+                            resume_after: str | None = None,
+                            activity: DataFrame | None = None) -> DataFrame:
+    """Every daily per-host snapshot of the load in one pass, oldest day first,
+    from the log or from its stored ``activity``."""
+    return datelist_backfill(activity or host_activity(spark, data_dir), ["host"], LOAD_START, end,
                              "host_activity_datelist", "curr_date", newest_first=False,
                              resume_after=resume_after)
 

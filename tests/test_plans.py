@@ -29,13 +29,41 @@ def test_no_python_evaluation(spark, small_dir, module, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_bits_add_no_exchange(spark, small_dir):
-    """The mask and flags are a narrow projection over the date lists."""
+def test_masks_are_a_plain_hash_aggregate(spark, small_dir):
+    """Masks are combined in one hash aggregate over the scan, without lists."""
     from dimforge.plans import web_activity
 
-    lists = web_activity.users_datelist_backfill(spark, small_dir, latest_only=True)
-    bits = web_activity.user_activity_bits(spark, small_dir)
-    assert _plan(bits).count("Exchange") == _plan(lists).count("Exchange")
+    plan = _plan(web_activity.user_activity_bits(spark, small_dir))
+    assert plan.count("Exchange") == 1 and plan.count("HashAggregate") == 2
+    assert "ObjectHashAggregate" not in plan and "collect" not in plan
+
+
+def test_repeats_go_before_date_lists_are_collected(spark, small_dir):
+    from dimforge.plans import web_activity
+
+    plan = _plan(web_activity.users_datelist_backfill(spark, small_dir))
+    collected = plan.index("partial_collect_list")
+    assert "HashAggregate(keys=[user_id" in plan[collected:] and "collect_set" not in plan
+
+
+def test_a_hot_host_and_day_is_sorted_by_several_tasks(spark, scratch):
+    """Made-up hits: all but a few are of one host on one day."""
+    import os
+
+    from dimforge.plans import lake
+
+    hits = spark.range(20_000).selectExpr(
+        "concat('/page/', id) AS url", "'' AS referrer", "'a' AS browser_family", "'b' AS os_family",
+        "'c' AS device_family", "if(id < 50, 'small', 'hot') AS host",
+        "timestamp'2023-01-05 00:00:00' AS event_time", "date'2023-01-05' AS event_date")
+    table = f"lake_{os.path.basename(scratch).replace('-', '_')}.hits"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lake.load_enriched_events(spark, hits, table, os.path.join(scratch, "hits"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.table(table).where("host = 'hot'").selectExpr("input_file_name() AS f").distinct()
+    assert files.count() > 4
 
 
 def test_scan_prunes_columns(spark, small_dir):

@@ -78,3 +78,12 @@ def test_rollup_keeps_every_slot_of_a_year(spark):
     assert array_rollup(rows, ["k"], "v").first().total_array == [i + 1 for i in range(365)]
     with pytest.raises(Exception, match="365 slots"):
         array_rollup(rows, ["k"], "v", length=31).collect()
+
+
+def test_rollup_keeps_null_groups_and_empty_arrays(spark):
+    from dimforge.operators.reduced import array_rollup
+
+    rows = spark.createDataFrame([(None, [1, 2]), (None, [3]), ("a", []), ("a", [4])], "k string, v array<int>")
+    for length in (None, 5):
+        out = {r[0]: (r[1], r[2]) for r in array_rollup(rows, ["k"], "v", length=length).collect()}
+        assert out == {None: ([4, 2], 2), "a": ([4], 2)}

@@ -24,6 +24,7 @@ TABLE_JOBS = {
     "users_day_into_table": "users_cumulated_load",
     "user_devices_day_into_table": "user_devices_cumulated_load",
     "hosts_day_into_table": "hosts_cumulated_load",
+    "user_browser_map_into_table": "user_browser_datelist_map",
     "user_devices_backfill_into_table": "user_devices_datelist_backfill",
     "hosts_backfill_into_table": "hosts_datelist_backfill",
     "array_metrics_backfill_into_table": "array_metrics_backfill",
@@ -47,6 +48,7 @@ LATER_THEN_EARLIER = {
     "users_day_into_table": ("2023-01-31", "2023-01-15"),
     "hosts_day_into_table": ("2023-01-31", "2023-01-15"),
     "user_devices_day_into_table": ("2023-01-31", "2023-01-15"),
+    "user_browser_map_into_table": ("2023-01-31", "2023-01-15"),
     "array_metrics_day_into_table": ("2023-01-10", "2023-01-20"),
     "host_activity_day_into_table": ("2023-01-10", "2023-01-14"),
 }
