@@ -6,11 +6,13 @@ of the previous word included, for which the tree has a state.  Then comes the
 word itself among those that begin so: by its frequency, smoothed with the
 tree's probability of the remaining bytes, which also covers new words.
 
-A suffix gets a state if it occurs often enough and if the bytes that follow it
-diverge from those that follow its own longest suffix; distributions are
-smoothed with those of the shorter state.  All counts come from two tables that
-passes over the corpus give, distinct words and distinct word beginnings, and
-each distinct word of a *chunk* of documents is looked up and scored once.
+A suffix gets a state if it occurs more than once and if the bytes that follow
+it diverge from those that follow its own longest suffix; distributions are
+smoothed with those of the shorter state.  So the tree grows with the corpus and
+is never held in one place: contexts that end in the same three bytes are grown
+together, apart from all others.  One pass over each *chunk* of documents gives
+its distinct words and *moves* (a context and the byte after it), and each of
+them is looked up and scored once.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,15 +33,17 @@ from dimforge.llm.texts import LOWER, Texts, blocks, keyed, restored, saved, str
 
 #: Longest context in bytes, the word's beginning included.
 DEPTH = 5
-#: Part of all predicted bytes that a context must precede; so each length has
-#: at most 1 / LEAST states, whatever the size of the corpus.
-LEAST = 1e-5
+#: Bytes that a context must precede to get a state: one alone shows no habit.
+LEAST = 2
 #: Bits that a state must save, for each of the bytes that can follow it.
 DIVERGENCE = 4.0
 #: Text bytes of a chunk.
 CHUNK_BYTES = 1 << 24
+#: Words that a task spells out together.
+PART_WORDS = 50_000
 BREAK = b" "
-
+#: Moves that are grown together, if their contexts allow it.
+GROUP_MOVES = 1 << 12
 
 #: Bytes that are predicted across the word's beginning.
 HEAD = 3
@@ -127,10 +132,12 @@ def log_probability(tree: Tree, before: np.ndarray, depth: np.ndarray, byte: np.
     return out
 
 
-def grow(length: np.ndarray, move: np.ndarray, n: np.ndarray) -> Tree:
-    """The tree for counted moves, built from the shortest contexts up."""
-    tree = Tree([], [], [], [])
-    for size in range(DEPTH + 1):
+def grow(length: np.ndarray, move: np.ndarray, n: np.ndarray, shorter: Tree = Tree([], [], [], []),
+         depth: int = DEPTH) -> Tree:
+    """The tree for counted moves, built from the shortest contexts up to
+    ``depth`` bytes, or on from a tree of ``shorter`` ones."""
+    tree = Tree(*map(list, shorter))
+    for size in range(len(tree.states), depth + 1):
         own = length == size
         order = np.argsort(move[own])
         moves, counts = move[own][order], n[own][order].astype(float)
@@ -138,11 +145,12 @@ def grow(length: np.ndarray, move: np.ndarray, n: np.ndarray) -> Tree:
         heads = np.flatnonzero(np.r_[True, context[1:] != context[:-1]][:len(context)])
         kinds = np.diff(np.r_[heads, len(context)])
         total = np.add.reduceat(counts, heads) if len(heads) else np.zeros(0)
-        shorter = log_probability(tree, context, np.full(len(context), size - 1), moves & 255)
-        saving = counts * (np.log2(counts / np.repeat(total, kinds)) - shorter * np.log2(10))
+        known = log_probability(tree, context, np.full(len(context), size - 1), moves & 255)
+        saving = counts * (np.log2(counts / np.repeat(total, kinds)) - known * np.log2(10))
         keep = np.add.reduceat(saving, heads) > DIVERGENCE * kinds if len(heads) else np.zeros(0, bool)
+        keep &= total >= LEAST
         # Witten-Bell: the more kinds of bytes follow, the more weight the shorter state has.
-        logs = np.log10((counts + np.repeat(kinds, kinds) * 10 ** shorter) / np.repeat(total + kinds, kinds))
+        logs = np.log10((counts + np.repeat(kinds, kinds) * 10 ** known) / np.repeat(total + kinds, kinds))
         held = np.repeat(keep, kinds)
         tree.states.append(context[heads][keep])
         tree.back.append(np.log10(kinds / (total + kinds))[keep])
@@ -151,53 +159,48 @@ def grow(length: np.ndarray, move: np.ndarray, n: np.ndarray) -> Tree:
     return tree
 
 
-class Sums:
-    """Counts of moves by context length, added up within a task."""
-
-    def __init__(self):
-        self.held = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in range(DEPTH + 1)]
-
-    def add(self, before: np.ndarray, depth: np.ndarray, byte: np.ndarray, n: np.ndarray) -> None:
-        for size, (moves, counts) in enumerate(self.held):
-            deep = depth >= size
-            more = (before[deep] & ((1 << 8 * size) - 1)) << 8 | byte[deep]
-            moves, place = np.unique(np.r_[moves, more], return_inverse=True)
-            self.held[size] = moves, np.bincount(place, np.r_[counts, n[deep]], len(moves)).astype(np.int64)
-
-    def told(self) -> Iterator[pa.RecordBatch]:
-        for size, (moves, counts) in enumerate(self.held):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(moves), size, np.int32)), pa.array(moves), pa.array(counts)],
-                ["length", "move", "n"])
-
-
-def learn_tree(vocabulary: DataFrame, begun: DataFrame, least: float = LEAST) -> Tree:
-    """The suffix tree of distinct words (``word``, ``seen``) and distinct word
-    beginnings (``head``, ``n``) with their counts."""
-    def from_words(batches) -> Iterator[pa.RecordBatch]:
-        sums = Sums()
-        for batch in batches:
-            before, depth, byte, word = tails(batch.column("word").to_pylist())
-            sums.add(before, depth, byte, batch.column("seen").to_numpy()[word])
-        yield from sums.told()
-
-    def from_heads(batches) -> Iterator[pa.RecordBatch]:
-        sums = Sums()
-        for batch in batches:
-            n = batch.column("n").to_numpy()
-            for rows, before, depth, byte in head_moves(batch.column("head").to_numpy()):
-                sums.add(before, depth, byte, n[rows])
-        yield from sums.told()
-
-    schema = "length int, move long, n long"
-    moves = (vocabulary.select("word", "seen").mapInArrow(from_words, schema)
-             .unionByName(begun.select("head", "n").mapInArrow(from_heads, schema))
-             .groupBy("length", "move").agg(F.sum("n").alias("n")))
-    same = Window.partitionBy("length", F.shiftright("move", 8))
-    counted = saved(moves.withColumn("total", F.sum("n").over(same)), "moves")
-    all_bytes = counted.where("length = 0").agg(F.sum("n")).first()[0] or 0
-    rows = counted.where(F.col("total") >= least * all_bytes).select("length", "move", "n").toPandas()
-    return grow(*(rows[c].to_numpy() for c in ("length", "move", "n")))
+def named(before: np.ndarray, depth: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """One number for each move: context length, context and byte."""
+    return depth << 8 * (DEPTH + 1) | (before & ((1 << 8 * depth) - 1)) << 8 | byte
+
+
+def summed(names: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names, sorted, with the sum of their counts."""
+    names, place = np.unique(names, return_inverse=True)
+    return names, np.bincount(place, n, len(names)).astype(np.int64)
+
+
+def move_scores(moves: DataFrame, size: int) -> DataFrame:
+    """log10 probability (``log``) of each distinct ``move`` in a suffix tree of
+    them all.
+
+    ``seen`` counts them in the training texts and may be 0; ``size`` is the
+    number of moves.  All have contexts of at least HEAD bytes.  Only states of
+    fewer bytes are gathered, at most one row for each HEAD bytes of text.
+    """
+    ends = (F.col("move").bitwiseAND((1 << 8 * HEAD) - 1)).alias("end")
+    short = moves.where("seen > 0").groupBy(ends).agg(F.sum("seen").alias("n")).toPandas()
+    move, n = short["end"].to_numpy(np.int64), short["n"].to_numpy(np.int64)
+    lengths = [summed(move & ((1 << 8 * (k + 1)) - 1), n) for k in range(HEAD)]
+    shared = moves.sparkSession.sparkContext.broadcast(grow(
+        np.repeat(np.arange(HEAD), [len(m) for m, _ in lengths]), *map(np.concatenate, zip(*lengths)), depth=HEAD - 1))
+
+    def score(rows: pa.Table) -> pa.Table:
+        move, n = rows.column("move").to_numpy(), rows.column("seen").to_numpy()
+        depth = move >> 8 * (DEPTH + 1)
+        lengths = []
+        for k in range(HEAD, DEPTH + 1):
+            own = (depth >= k) & (n > 0)
+            lengths.append(summed(move[own] & ((1 << 8 * (k + 1)) - 1), n[own]))
+        tree = grow(np.repeat(np.arange(HEAD, DEPTH + 1), [len(m) for m, _ in lengths]),
+                    *map(np.concatenate, zip(*lengths)), shorter=shared.value)
+        context = move >> 8 & ((1 << 8 * DEPTH) - 1)
+        return pa.table({"move": move, "log": log_probability(tree, context, depth, move & 255)})
+
+    context = F.shiftright("move", 8).bitwiseAND((1 << 8 * HEAD) - 1)
+    group = F.pmod(F.xxhash64(context), F.lit(1 + size // GROUP_MOVES)).alias("part")
+    return moves.select("move", "seen", group).groupBy("part").applyInArrow(
+        score, "move long, log double")
 
 
 def _chunked(rows: DataFrame, train: str) -> DataFrame:
@@ -212,49 +215,56 @@ def _chunked(rows: DataFrame, train: str) -> DataFrame:
     return saved(flagged.mapInArrow(task, "key long, text string, train boolean, chunk long"), "chunks")
 
 
-def _chunk_words(chunks: DataFrame) -> DataFrame:
-    """Distinct words of each chunk, and how often training texts there have them."""
-    def task(batches) -> Iterator[pa.RecordBatch]:
-        def told(chunk: int, seen: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * len(seen), pa.int64()), pa.array(list(seen), pa.binary()),
-                 pa.array(list(seen.values()), pa.int64())], ["chunk", "word", "n"])
+def _chunk_parts(chunks: DataFrame) -> DataFrame:
+    """Distinct words and moves of each chunk, in rows of their own, and how
+    often training texts there have them."""
+    def told(chunk: int, seen: Counter, begun: list, trained: list) -> Iterator[pa.RecordBatch]:
+        names, n = list(seen), np.fromiter(seen.values(), np.int64, len(seen))
+        moves, counts = [], []
+        for start in range(0, len(names), PART_WORDS):
+            before, depth, byte, word = tails(names[start:start + PART_WORDS])
+            own, often = summed(named(before, depth, byte), n[start + word])
+            moves.append(own)
+            counts.append(often)
+        keys, often = summed(np.concatenate(begun), np.concatenate(trained))
+        for rows, before, depth, byte in head_moves(keys):
+            moves.append(named(before, depth, byte))
+            counts.append(often[rows])
+        moves, counts = summed(np.concatenate(moves), np.concatenate(counts))
+        columns = ["chunk", "word", "move", "n"]
+        yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(names), pa.int64()), pa.array(names, pa.binary()),
+                                          pa.nulls(len(names), pa.int64()), pa.array(n)], columns)
+        yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(moves), pa.int64()), pa.nulls(len(moves), pa.binary()),
+                                          pa.array(moves), pa.array(counts)], columns)
 
-        now, seen = None, Counter()
+    def task(batches) -> Iterator[pa.RecordBatch]:
+        now, held = None, (Counter(), [], [])
         for texts in blocks(batches):
-            data = texts.data.tobytes().lower()
+            data, head, done = texts.data.tobytes().lower(), heads(texts), 0
             for i, (chunk, train) in enumerate(zip(texts.rows.column("chunk").to_pylist(),
                                                    texts.rows.column("train").to_pylist())):
                 if chunk != now:
-                    if seen:
-                        yield told(now, seen)
-                    now, seen = chunk, Counter()
+                    if held[0]:
+                        yield from told(now, *held)
+                    now, held = chunk, (Counter(), [], [])
+                seen, begun, trained = held
                 own = data[texts.offsets[i]:texts.offsets[i + 1]].split()
                 if train:
                     seen.update(own)
                 else:
                     seen.update(dict.fromkeys(own, 0))
-        if seen:
-            yield told(now, seen)
-
-    return chunks.select("text", "train", "chunk").mapInArrow(task, "chunk long, word binary, n long")
-
-
-def _begun(chunks: DataFrame) -> DataFrame:
-    """Distinct word beginnings of the training texts, with counts."""
-    def task(batches) -> Iterator[pa.RecordBatch]:
-        held, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for texts in blocks(batches):
-            held, place = np.unique(np.r_[held, heads(texts)], return_inverse=True)
-            counts = np.bincount(place, np.r_[counts, np.ones(len(place) - len(counts))], len(held)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], ["head", "n"])
+                begun.append(head[done:done + len(own)])
+                trained.append(np.full(len(own), train, np.int8))
+                done += len(own)
+        if held[0]:
+            yield from told(now, *held)
 
-    return (chunks.where("train").select("text").mapInArrow(task, "head long, n long")
-            .groupBy("head").agg(F.sum("n").alias("n")))
+    return chunks.select("text", "train", "chunk").mapInArrow(task, "chunk long, word binary, move long, n long")
 
 
 class Scorer(NamedTuple):
-    tree: Tree
+    moves: np.ndarray    #: sorted
+    logs: np.ndarray     #: their log10 probabilities
     begins: np.ndarray   #: word beginnings, sorted
     seen: np.ndarray     #: how many training words begin so
     kinds: np.ndarray    #: how many distinct ones
@@ -262,7 +272,7 @@ class Scorer(NamedTuple):
     def of_words(self, words: list[bytes], seen: np.ndarray) -> np.ndarray:
         """log10 probability of each word among those with its beginning."""
         before, depth, byte, word = tails(words)
-        spelled = np.bincount(word, log_probability(self.tree, before, depth, byte), len(words))
+        spelled = np.bincount(word, self.logs[_find(self.moves, named(before, depth, byte))], len(words))
         place = _find(self.begins, beginning(words))
         known = place >= 0
         kinds = np.where(known, self.kinds[place] if len(self.kinds) else 0, 1)
@@ -275,7 +285,7 @@ class Scorer(NamedTuple):
         distinct, place = np.unique(key, return_inverse=True)
         out = np.zeros(len(distinct))
         for rows, before, depth, byte in head_moves(distinct):
-            out[rows] += log_probability(self.tree, before, depth, byte)
+            out[rows] += self.logs[_find(self.moves, named(before, depth, byte))]
         return out[place]
 
 
@@ -292,36 +302,40 @@ def score_texts(docs: DataFrame, train_column: str, id_column: str = "doc_id", t
     """
     rows = keyed(docs, id_column, text_column)
     chunks = _chunked(rows, train_column)
-    by_word = Window.partitionBy("word")
-    lexicon = saved(_chunk_words(chunks).select(
-        "chunk", "word", F.sum("n").over(by_word).alias("seen"),
-        (F.row_number().over(by_word.orderBy("chunk")) == 1).alias("once")), "lexicon")
-    vocabulary = lexicon.where("once AND seen > 0")
+    alike = Window.partitionBy("word", "move")
+    lexicon = saved(_chunk_parts(chunks).select(
+        "chunk", "word", "move", F.sum("n").over(alike).alias("seen"),
+        (F.row_number().over(alike.orderBy("chunk")) == 1).alias("once")), "lexicon")
+    vocabulary = lexicon.where("once AND word IS NOT NULL AND seen > 0")
     kinds, tokens = vocabulary.agg(F.count(F.lit(1)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    moves = lexicon.where("once AND move IS NOT NULL").select("move", "seen")
+    logs = move_scores(moves, moves.count())
     ends = chunks.where("train").count()
     total, kinds = tokens + ends, kinds + (ends > 0)
-    begun = saved(_begun(chunks), "beginnings")
     # At most one row for each three-byte beginning.
     first = (vocabulary.select(F.rpad(F.substring(F.concat("word", F.lit(BREAK)), 1, HEAD), HEAD, b"\0").alias("begins"), "seen")
              .groupBy("begins").agg(F.sum("seen").alias("seen"), F.count(F.lit(1)).alias("kinds")).toPandas())
     begins = np.array([int.from_bytes(bytes(b), "big") for b in first["begins"]], np.int64)
     order = np.argsort(begins)
-    shared = docs.sparkSession.sparkContext.broadcast(Scorer(
-        learn_tree(vocabulary, begun), begins[order], first["seen"].to_numpy()[order], first["kinds"].to_numpy()[order]))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (begins[order], first["seen"].to_numpy()[order], first["kinds"].to_numpy()[order]))
     going, ending = np.log10((tokens + 0.5) / (total + 1)), np.log10((ends + 0.5) / (total + 1))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        moves = known.select(["move", "log"]).filter(pc.is_valid(known.column("move"))).sort_by("move")
+        scorer = Scorer(moves.column("move").to_numpy(), moves.column("log").to_numpy(), *shared.value)
+        known = known.select(["word", "seen"]).filter(pc.is_valid(known.column("word")))
         names = known.column("word").to_pylist()
         seen = known.column("seen").to_numpy()
         place = dict(zip(names, count()))
         base = np.log10((np.r_[seen, ends] + 0.1) / (total + 0.1 * (kinds + 1)))
         own = np.zeros(len(names))
-        for start in range(0, len(names), 50_000):
-            part = slice(start, start + 50_000)
-            own[part] = shared.value.of_words(names[part], seen[part]) + going
+        for start in range(0, len(names), PART_WORDS):
+            part = slice(start, start + PART_WORDS)
+            own[part] = scorer.of_words(names[part], seen[part]) + going
         out = []
         for block in blocks(texts.to_batches()):
-            head = shared.value.of_heads(heads(block))
+            head = scorer.of_heads(heads(block))
             data, done = block.data.tobytes().lower(), 0
             for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
                 found = data[a:b].split()
@@ -334,8 +348,9 @@ def score_texts(docs: DataFrame, train_column: str, id_column: str = "doc_id", t
                          "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()),
                          "score": pa.array(full, pa.float64())})
 
-    scored = (chunks.select("key", "text", "chunk").groupBy("chunk")
-              .cogroup(lexicon.select("chunk", "word", "seen").groupBy("chunk"))
+    known = lexicon.where("word IS NOT NULL").select("chunk", "word", "seen").unionByName(
+        lexicon.where("move IS NOT NULL").select("chunk", "move").join(logs, "move"), allowMissingColumns=True)
+    scored = (chunks.select("key", "text", "chunk").groupBy("chunk").cogroup(known.groupBy("chunk"))
               .applyInArrow(score, "key long, n_tokens long, n_known long, base_score double, score double"))
     made = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     named = [c for c in docs.columns if c not in made]

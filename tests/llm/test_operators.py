@@ -194,6 +194,14 @@ def test_scores(spark, docs, rows):
     assert (got.score < 0).all()
 
 
+def test_rare_contexts_count_in_large_tables(spark):
+    """Invented words: ten sightings teach a spelling, however much other text there is."""
+    rows = [("borzilkum " * 10, True), ("gorzilkum", False), ("gorzulkim", False)] + [("hex " * 40_000, True)] * 10
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, train boolean")
+    score = {r.doc_id: r.score for r in suffix_model.score_texts(docs, "train").collect()}
+    assert score[1] > score[2] + 2
+
+
 def test_tree_is_a_distribution():
     before, depth, byte, _ = suffix_model.tails([w.encode() * 3 for w in WORDS])
     moves = [((before[depth >= n] & ((1 << 8 * n) - 1)) << 8 | byte[depth >= n]) for n in range(6)]
