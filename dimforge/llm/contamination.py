@@ -5,7 +5,8 @@ against it, and all items above a threshold are retrieved.  As in block-max
 WAND, upper bounds spare most of the work: a passage is scored against a block
 of items only if the largest weights of its words, first over all items and
 then over the block, add up to the threshold.  Retrieved items count as leaked
-if both their question and their answer are found in the passage.
+if both their question and their answer are found in the passage, by their word
+sequences or, so that an edit does not hide a short part, word by word in order.
 
 Words are compared in lower case and without punctuation.
 """
@@ -34,7 +35,7 @@ class Index(NamedTuple):
     filter: np.ndarray          #: which 20-bit word name endings occur
     bound: np.ndarray           #: largest weight of each term
     blocks: list[tuple[np.ndarray, np.ndarray]]  #: terms of a block, and their weights by item
-    parts: list[tuple[np.ndarray, np.ndarray]]   #: shingles of each item's question and answer
+    parts: list[tuple[tuple[np.ndarray, np.ndarray], ...]]  #: shingles and words of each item's question and answer
     idents: list
     longest: int                #: words of the longest item
 
@@ -52,8 +53,8 @@ def build_index(idents: list, texts: list[str | None], size: int, answer_share:
             answer = b - max(min(size, b - a), int((b - a) * answer_share))
             cut = [(a, max(answer, min(a + size, b))), (answer, b)]
             parts.append(tuple(
-                np.unique(rolling.name(np.arange(x, max(y - size, x) + 1), np.minimum(np.arange(x, max(y - size, x) + 1) + size, y)))
-                for x, y in cut))
+                (np.unique(rolling.name(np.arange(x, max(y - size, x) + 1), np.minimum(np.arange(x, max(y - size, x) + 1) + size, y))),
+                 mixed_names[x:y]) for x, y in cut))
     sizes = np.array([len(n) for n in names])
     item = np.repeat(np.arange(len(names)), sizes)
     terms, term = np.unique(np.concatenate(names), return_inverse=True)
@@ -107,12 +108,33 @@ def retrieved(index: Index, passage: np.ndarray, term: np.ndarray, threshold: fl
             yield int(own[heads[row]]), number * BLOCK_ITEMS + int(item), float(scores[row, item])
 
 
+def in_order(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the part's words that stand in the best matching place of the
+    passage; each changed, missing or added word counts against it."""
+    steps = np.arange(len(passage) + 1)
+    edits = np.zeros(len(passage) + 1, np.int64)  # a match may begin anywhere
+    for word in part:
+        now = edits + 1
+        now[1:] = np.minimum(now[1:], edits[:-1] + (passage != word))
+        edits = np.minimum.accumulate(now - steps) + steps
+    return float(len(part) - edits.min()) / max(len(part), 1)
+
+
+def found_share(part: tuple[np.ndarray, np.ndarray], shingles: np.ndarray, passage: np.ndarray, overlap: float) -> float:
+    """Share of the part's shingles in the passage or, if that is less than
+    ``overlap``, of its words in order."""
+    share = float(np.isin(part[0], shingles).mean())
+    if share >= overlap or np.isin(part[1], passage).mean() < overlap:
+        return share
+    return max(share, in_order(part[1], passage))
+
+
 def _leaks(rows: DataFrame, index: Index, size: int, threshold: float, overlap: float) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
 
     def task(batches) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        step = max(index.longest, 32)
+        step = max(index.longest + index.longest // 4, 32)  # leaves room for added words
         for texts in blocks(batches):
             found = words(texts, lower=True, between=PUNCTUATION)
             names, first = mixed(found.names), found.first
@@ -136,7 +158,7 @@ def _leaks(rows: DataFrame, index: Index, size: int, threshold: float, overlap:
                 stop = int(min(start + 2 * step, first[doc + 1]))
                 at = np.arange(start, max(stop - size, start) + 1)
                 shingles = rolling.name(at, np.minimum(at + size, stop))
-                question, answer = (float(np.isin(part, shingles).mean()) for part in index.parts[item])
+                question, answer = (found_share(part, shingles, names[start:stop], overlap) for part in index.parts[item])
                 if min(question, answer) >= overlap:
                     leak = (min(question, answer), question, answer, score, start - int(first[doc]))
                     best[doc, item] = max(best.get((doc, item), leak), leak)
@@ -177,8 +199,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold
 
     The last ``answer_share`` of an item's words is its answer, the rest its
     question.  An item is retrieved by passages that reach ``threshold`` times
-    the BM25 score of its own text, and leaked if at least ``overlap`` of the
-    ``size``-word sequences of both parts occur in the passage.
+    the BM25 score of its own text, and leaked if of both parts at least
+    ``overlap`` of the ``size``-word sequences, or of the words in order at one
+    place, occur in the passage.
 
     Returns the document's id, ``item_id``, ``score``, ``question_overlap``,
     ``answer_overlap`` and ``first_word`` (of the passage, in words of letters

@@ -141,6 +141,22 @@ def test_leaks(spark, docs):
     assert contamination.leaked_items(every, benchmark.limit(0)).count() == 0
 
 
+def test_edited_leaks(spark):
+    """Invented items with one word changed in each part, and a very short one."""
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (16, 24, 35)} | {3: ["tiny", "little", "item"]}
+    rows = []
+    for n, words in items.items():
+        own = list(words)
+        if n > 3:
+            own[n // 3] = own[n - 3] = "other"
+        rows.append((n, f"{prose(50)} {' '.join(own)} {prose(50)}"))
+    rows.append((99, f"{prose(50)} {' '.join(items[24][:18])} {prose(50)}"))  # the question alone
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    got = contamination.leaked_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n in sorted(items)]
+
+
 def test_licences(spark, docs):
     texts = [(1, prose(20) + " released under the MIT license. " + prose(9)), (2, licenses.NOTICES[1][1]), (3, "MIT License")]
     every = docs.select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
