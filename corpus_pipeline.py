@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimforge.llm.contamination import without_leaks
 from dimforge.llm.language import label_languages, learn
@@ -22,8 +23,11 @@ from dimforge.sources.readers import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; those without letters go.  Texts that mix
-    languages stay."""
-    labelled = label_languages(docs, learn(docs))
+    languages stay.  In a table without labels all texts count as one language."""
+    model = learn(docs)
+    if not model.languages:
+        model = learn(docs.withColumn("lang", F.lit("any")))
+    labelled = label_languages(docs, model)
     return labelled.where("lang_pred != 'und'").select(*docs.columns)
 
 

@@ -157,6 +157,15 @@ def test_edited_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n in sorted(items)]
 
 
+def test_unlabelled_documents_stay(spark):
+    from corpus_pipeline import keep_known_languages
+    docs = spark.createDataFrame([(1, "kan mora", None), (2, "12 !", None), (3, None, None), (4, "κόσμε", None)],
+                                 "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+    assert all(r.lang is None for r in kept.collect())
+
+
 def test_licences(spark, docs):
     texts = [(1, prose(20) + " released under the MIT license. " + prose(9)), (2, licenses.NOTICES[1][1]), (3, "MIT License")]
     every = docs.select("doc_id", "text").unionByName(spark.createDataFrame(texts, "doc_id long, text string"))
