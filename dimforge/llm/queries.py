@@ -17,11 +17,15 @@ from dimforge.llm.contamination import leaked_items
 from dimforge.llm.extraction import learn_field, main_text
 from dimforge.llm.language import label_languages, learn
 from dimforge.llm.licenses import licence_notices
+from dimforge.llm.mixing import cycled_weights, mix_sources
 from dimforge.llm.near_copies import near_copy_groups
 from dimforge.llm.neighbours import nearest
 from dimforge.llm.packing import pack_documents
+from dimforge.llm.ranked_search import ranked_documents
 from dimforge.llm.suffix_model import score_texts
 from dimforge.llm.substrings import remove_repeated_sequences
+from dimforge.llm.texts import saved
+from dimforge.llm.vector_codes import compress_vectors
 from dimforge.sources.readers import read_table
 
 
@@ -92,3 +96,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licence_notices(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, with their errors by vector and label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    coded = coded.select("row.vec_id", "row.label", "codes", "error")
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return coded.join(saved(labels, "label-errors"), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from every document."""
+    docs = read_table(spark, data_dir, "documents")
+    mixed = mix_sources(docs, cycled_weights(docs, cycle=(5, 2, 1)), most_repeats=3)
+    return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "repeats", "extra")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
