@@ -19,6 +19,10 @@ from dimforge.operators.numbering import number_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Places in the selection order are 64-bit numbers.  These shifts cut the order into
+#: 1,024 spans, the span that matters into 1,024 again, and the rest into single places.
+SPANS = (54, 44, 0)
+
 
 def n_words(text: Column) -> Column:
     """Number of words in a text (NULL: 0), without an array of them."""
@@ -71,8 +75,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id",
     source, text = F.col(f"`{source_column}`"), F.col(f"`{text_column}`")
     turn = F.xxhash64(F.lit(seed), F.col(f"`{id_column}`"))
     sizes = saved(docs.select(source.alias("source"), turn.alias("turn"), n_words(text).alias("size")), "sizes")
-    span = F.shiftright("turn", 48)
-    spans = saved(sizes.groupBy("source", span.alias("span")).agg(F.sum("size").alias("size")), "spans")
+    span = F.shiftright("turn", SPANS[0]).alias("span")
+    spans = saved(sizes.groupBy("source", span).agg(F.sum("size").alias("size")), "spans")
 
     weights = weights.select(F.col("source").alias("name"), "weight")
     sources = spans.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -89,13 +93,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id",
                              F.coalesce(F.expr("words div whole"), F.lit(0)).alias("repeats"),
                              F.coalesce(F.expr("words % whole"), F.lit(0)).alias("rest"))
 
-    def crossing(parts: DataFrame, order: str) -> DataFrame:
-        """The part of each source in which its running size passes ``rest``;
-        ``rest`` becomes what is left for that part."""
-        before = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
-        parts = parts.withColumn("before", before)
-        parts = parts.where("before <= rest and before + size > rest")
-        return parts.select("source", order, "size", (F.col("rest") - F.col("before")).alias("rest"))
+    def crossing(parts: DataFrame) -> DataFrame:
+        """The span of each source in which its running size passes ``rest``;
+        ``rest`` becomes what is left for that span."""
+        before = F.sum("size").over(Window.partitionBy("source").orderBy("span")) - F.col("size")
+        parts = parts.withColumn("before", before).where("before <= rest and before + size > rest")
+        return saved(parts.select("source", "span", "size", (F.col("rest") - F.col("before")).alias("rest")), "cut")
 
     def beside(left: DataFrame, right: DataFrame, how: str = "inner", *also: str) -> DataFrame:
         right = right.select(*[F.col(c).alias(f"_{c}" if c in ("source", *also) else c) for c in right.columns])
@@ -104,10 +107,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_column: str = "doc_id",
             same = same & (F.col(c) == F.col(f"_{c}"))
         return left.join(right, same, how).drop("_source", *[f"_{c}" for c in also])
 
-    cut = crossing(beside(spans, sources.select("source", "rest")), "span")
-    inside = beside(sizes.withColumn("span", span), cut.select("source", "span", "rest"), "inner", "span")
-    inside = inside.groupBy("source", "turn").agg(F.sum("size").alias("size"), F.first("rest").alias("rest"))
-    cut = crossing(inside, "turn").select("source", F.struct("turn", "size", "rest").alias("cut"))
+    cut = crossing(beside(spans, sources.select("source", "rest")))
+    for coarse, fine in zip(SPANS, SPANS[1:]):
+        inside = beside(sizes.withColumn("span", F.shiftright("turn", coarse)), cut.drop("size"), "inner", "span")
+        inside = inside.groupBy("source", F.shiftright("turn", fine).alias("span")).agg(
+            F.sum("size").alias("size"), F.first("rest").alias("rest"))
+        cut = crossing(inside)
+    cut = cut.select("source", F.struct(F.col("span").alias("turn"), "size", "rest").alias("cut"))
     plan = beside(sources.drop("rest"), cut, "left")
     plan = saved(plan.select(F.struct(*plan.columns).alias("__plan")), "mix")  # a row for each source
 
