@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.texts import BYTE_NAMES, LOWER, Texts, blocks, stretches, words
+from dimforge.llm.texts import BYTE_NAMES, LOWER, Texts, blocks, restored, stretches, words
 
 #: First code point of each range, and the script of its letters; Latin to begin with.
 SCRIPT_RANGES = (
@@ -31,6 +31,8 @@ SCRIPTS = tuple(dict.fromkeys(name for _, name in SCRIPT_RANGES))
 #: Byte strings are counted under this many names.
 BUCKETS = 1 << 16
 LENGTHS = (2, 3, 4)
+#: Text bytes labelled together; each takes up to 150 bytes of memory.
+LABELLED_BYTES = 1 << 20
 #: Log odds that a change of language costs.
 SWITCH = 12.0
 
@@ -89,25 +91,28 @@ class Model(NamedTuple):
 
 
 def learn(labelled: DataFrame, label_column: str = "lang", text_column: str = "text",
-          docs_per_language: int = 4000) -> Model:
+          id_column: str = "doc_id", docs_per_language: int = 4000) -> Model:
     """Counts byte strings by language over a bounded sample of labelled texts.
 
     About ``docs_per_language`` texts of each language are used, picked by a
-    hash of the text; so the fit costs the same for any corpus.  The counts,
+    hash of text and id (if there is one), so that copies don't all come or all stay out; the fit costs the same for any corpus.  The counts,
     at most three times 65,536 for each language, are gathered on the driver.
     """
-    rows = labelled.select(F.col(f"`{label_column}`").alias("lang"), F.col(f"`{text_column}`").alias("text"))
+    drawn_by = [F.col(f"`{c}`") for c in (text_column, id_column) if c in labelled.columns]
+    rows = labelled.select(F.col(f"`{label_column}`").alias("lang"), F.col(f"`{text_column}`").alias("text"),
+                           F.xxhash64(*drawn_by).alias("draw"))
     rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros((len(LENGTHS), 0, BUCKETS), np.float32), np.zeros((len(SCRIPTS), 0), bool))
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, docs_per_language / sizes[lang])])
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000)
+    picked = rows.where(F.pmod("draw", F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000)
+    picked = picked.select("lang", "text")
 
     def task(batches) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for texts in blocks(batches):
+        for texts in blocks(batches, most=LABELLED_BYTES):
             scored = measured(texts)
             for i, lang in enumerate(texts.rows.column("lang").to_pylist()):
                 own = slice(scored.first[i], scored.first[i + 1])
@@ -181,20 +186,21 @@ def label_languages(docs: DataFrame, model: Model, switch: float = SWITCH, id_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
     made = ["lang_pred", "lang_score", "lang_spans"]
     kept = [c for c in docs.columns if c not in made]
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+    rest = [F.col(f"`{c}`") for c in kept if c != text_column]
+    packed = docs.select(F.struct(*rest, F.lit(0).alias("__text")).alias("row"),
                          F.col(f"`{text_column}`").cast("string").alias("text"))
     span = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("lang", pa.string())])
 
     def task(batches) -> Iterator[pa.RecordBatch]:
         languages, odds, written = shared.value
-        for texts in blocks(batches, most=1 << 22):
-            size = len(texts.offsets) - 1
+        for texts in blocks(batches, most=LABELLED_BYTES):
+            size, passed = len(texts.offsets) - 1, [texts.rows.column("row"), texts.rows.column("text")]
             scored = measured(texts)
             n = len(scored.start) if languages else 0
             if not n:
                 yield pa.RecordBatch.from_arrays(
-                    [texts.rows.column("row"), pa.array(["und"] * size), pa.array(np.zeros(size)),
-                     pa.array([[]] * size, pa.list_(span))], ["row", *made])
+                    [*passed, pa.array(["und"] * size), pa.array(np.zeros(size)),
+                     pa.array([[]] * size, pa.list_(span))], ["row", "text", *made])
                 continue
             scores = np.zeros((n, len(languages)), np.float32)
             edges = np.c_[scored.start, scored.stop].ravel()
@@ -217,11 +223,11 @@ def label_languages(docs: DataFrame, model: Model, switch: float = SWITCH, id_co
                  pa.array(np.array(languages, object)[label[heads]], pa.string())], fields=list(span))
             names = np.where(total > 0, np.array(languages, object)[best], "und")
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column("row"), pa.array(names, pa.string()),
+                [*passed, pa.array(names, pa.string()),
                  pa.array(weight.max(axis=1) / np.maximum(total, 1)),
                  pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[heads], np.arange(size + 1)).astype(np.int32)),
-                                          spans)], ["row", *made])
+                                          spans)], ["row", "text", *made])
 
-    schema = packed.selectExpr("row", "'' AS lang_pred", "0D AS lang_score",
+    schema = packed.selectExpr("row", "text", "'' AS lang_pred", "0D AS lang_score",
                                "array(struct(0 AS start, 0 AS length, '' AS lang)) AS lang_spans").schema
-    return packed.mapInArrow(task, schema).select("row.*", *made)
+    return packed.mapInArrow(task, schema).select(*restored(docs, kept, text_column), *made)

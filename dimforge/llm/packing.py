@@ -17,6 +17,7 @@ import os
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,15 @@ TIERS = (256, 512, 1024, 2048)
 SHELF = 4096
 #: Tokens of a training step.
 STEP_TOKENS = 64 * 2048
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 1 << 18
+#: New words after which those unused since the last time are forgotten.
+KNOWN_WORDS = 1 << 19
 
 
 class WordEncoder:
-    """Ids of a text as little-endian 32-bit numbers, looked up word by word.
+    """Ids of texts as little-endian 32-bit numbers, looked up word by word.
 
-    For tokenizers whose tokens never span white space.
+    For tokenizers whose tokens never span white space.  Words in use stay
+    known; at most twice ``KNOWN_WORDS`` are, and those of the last texts.
     """
 
     def __init__(self, definition: str):
@@ -46,17 +48,25 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def learn(self, text: bytes) -> None:
-        """Makes sure that all words of ``text`` are known."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        split = [text.split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(text.split()).difference(self.known))
+            self.known, self.older = {}, self.known
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new - again)
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.known.__getitem__, text.split()))
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The encoder that this Python worker keeps from task to task."""
+    return WordEncoder(definition)
 
 
 class Shelf:
@@ -144,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, tiers:
     ident = docs.schema[id_column]
 
     def task(batches) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = encoder_of(definition.value)
         base = TaskContext.get().partitionId() << 36
         shelf = Shelf(tiers, base, base, step_tokens)
         held: dict[int, tuple[object, bytes]] = {}  # document number: id, ids
@@ -168,9 +178,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, tiers:
         for texts in blocks(batches, text_column):
             kind = texts.rows.column(id_column).type
             data = texts.data.tobytes()
-            encoder.learn(b" ".join(data[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:])))
-            for i, ident_value in enumerate(texts.rows.column(id_column).to_pylist()):
-                ids = encoder.encode(data[texts.offsets[i]:texts.offsets[i + 1]]) + end
+            encoded = encoder.encode([data[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:])])
+            for ident_value, ids in zip(texts.rows.column(id_column).to_pylist(), encoded):
+                ids += end
                 held[count] = ident_value, ids
                 shelf.add(count, len(ids) // 4)
                 count += 1
