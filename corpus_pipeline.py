@@ -21,24 +21,34 @@ from dimforge.llm.texts import saved
 from dimforge.sources.readers import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, so that an operator's columns can't replace them."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("own"))
+
+
+def _unpacked(done: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns that ``docs`` has, from rows made of ``_packed`` ones."""
+    return done.select(*[c if c in ("doc_id", "text") else F.col(f"own.`{c}`") for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; those without letters go.  Texts that mix
     languages stay.  In a table without labels all texts count as one language."""
     model = learn(docs)
     if not model.languages:
         model = learn(docs.withColumn("lang", F.lit("any")))
-    labelled = label_languages(docs, model)
-    return labelled.where("lang_pred != 'und'").select(*docs.columns)
+    return _unpacked(label_languages(_packed(docs), model).where("lang_pred != 'und'"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    return near_copy_groups(docs).where("is_first").select(*docs.columns)
+    return _unpacked(near_copy_groups(_packed(docs)).where("is_first"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; empty ones go."""
-    return remove_repeated_sequences(docs).where("text != ''").select(*docs.columns)
+    return _unpacked(remove_repeated_sequences(_packed(docs)).where("text != ''"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
