@@ -14,7 +14,9 @@ order of shingles on one of the first ``n - ceil(t n) + 1``, their *prefixes*.
    whole sets.  Each shingle's best-connected group is compared with all its
    others first; after that only documents still in different components are
    compared, so thousands of copies need about as many comparisons, not their
-   square, and no link between components is lost.
+   square, and no link between components is lost.  Documents that share a
+   passage but too little else are told by its place in their order: what
+   comes before it in either set is missing from the other.
 """
 
 from __future__ import annotations
@@ -126,12 +128,16 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     part = saved(part.withColumn("component", F.coalesce("component", "key")), "near-parts")
     groups = part.groupBy("n", "prefix", "component").agg(F.max("shared").alias("shared"), F.min("key").alias("lead"))
     groups = saved(groups, "near-groups")
-    buckets = groups.select("lead", "n", "shared", "component", F.explode("prefix").alias("name"))
-    main = buckets.groupBy("name").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-    apart = buckets.join(main.where("main != other"), "name")
+    buckets = groups.select("lead", "n", "shared", "component", F.posexplode("prefix").alias("place", "name"))
+    # At the first shingle that two sets share, both have at least their overlap left.  One of
+    # the two must then have enough left for a partner of its own size; names without any go.
+    buckets = buckets.withColumn("rest", F.col("shared") - F.col("place")).drop("shared", "place")
+    enough = F.max((100 + percent) * F.col("rest") >= 2 * percent * F.col("n"))
+    main = buckets.groupBy("name").agg(F.min("component").alias("main"), F.max("component").alias("other"),
+                                       enough.alias("enough"))
+    apart = buckets.join(main.where("main != other and enough"), "name")
     left, right = apart.where("component != main").alias("l"), apart.alias("r")
-    overlap = F.least("l.shared", "r.shared")
-    possible = (100 + percent) * overlap >= percent * (F.col("l.n") + F.col("r.n"))
+    possible = (100 + percent) * F.least("l.rest", "r.rest") >= percent * (F.col("l.n") + F.col("r.n"))
     crossing = (left.join(right, (F.col("l.name") == F.col("r.name")) & (F.col("l.component") != F.col("r.component"))
                           & possible)
                 .select(F.col("l.lead").alias("left"), F.col("r.lead").alias("right")).distinct())
