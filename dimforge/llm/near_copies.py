@@ -114,7 +114,8 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     prefix = F.expr(f"slice(ordered.name, 1, shared - CAST(ceil({percent} * n / 100) AS INT) + 1)")
     members = saved(ordered.select("key", "n", "shared", prefix.alias("prefix")), "prefixes")
 
-    groups = members.groupBy("n", "prefix").agg(F.max("shared").alias("shared"), F.max_by("key", "shared").alias("lead"))
+    groups = members.groupBy("n", "prefix").agg(F.max("shared").alias("shared"),
+                                                F.max_by("key", F.struct("shared", "key")).alias("lead"))
     buckets = groups.select("lead", (F.col("shared") / F.col("n")).alias("part"), F.explode("prefix").alias("name"))
     centres = buckets.groupBy("name").agg(F.max_by("lead", F.struct("part", "lead")).alias("centre"))
     stars = buckets.join(centres, "name").select("centre", "lead").distinct()
@@ -141,11 +142,26 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     crossing = (left.join(right, (F.col("l.name") == F.col("r.name")) & (F.col("l.component") != F.col("r.component"))
                           & possible)
                 .select(F.col("l.lead").alias("left"), F.col("r.lead").alias("right")).distinct())
+    crossing = saved(crossing, "crossing-groups")
     member = part.join(groups.select("n", "prefix", "component", "lead"), ["n", "prefix", "component"])
-    crossing = (crossing.join(member.select(F.col("lead").alias("left"), F.col("key").alias("a")), "left")
-                .join(member.select(F.col("lead").alias("right"), F.col("key").alias("b")), "right"))
-    pairs = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.unionByName(_verified(pairs, sets, percent))
+    left = member.select(F.col("lead").alias("left"), F.col("key").alias("a"))
+    right = member.select(F.col("lead").alias("right"), F.col("key").alias("b"))
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return saved(_verified(pairs.distinct(), sets, percent), "near-links")
+
+    # One link joins two groups.  The first of each meets all of the other; only groups that
+    # are apart after that meet member by member.
+    near = checked(crossing.join(left, "left").select("a", F.col("right").alias("b")).unionByName(
+        crossing.join(right, "right").select(F.col("left").alias("a"), "b")))
+    links = links.unionByName(near)
+    joined = saved(connected(links, "a", "b"), "near-parts")
+    for side in ("left", "right"):
+        named = joined.select(F.col("key").alias(side), F.col("component").alias(f"{side}_part"))
+        crossing = crossing.join(named, side, "left")
+    crossing = crossing.where(~F.col("left_part").eqNullSafe(F.col("right_part")) | F.col("left_part").isNull())
+    links = links.unionByName(checked(crossing.join(left, "left").join(right, "right")))
     return sized.join(classes, ["n", "digest"], "left"), connected(links, "a", "b")
 
 
