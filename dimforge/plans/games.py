@@ -3,6 +3,8 @@ of games, players and teams, and the bucketed game join."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,15 +70,16 @@ def game_details_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated.unionByName(unknown).select(*details.columns, "reason")
 
 
-def build_fact(details: DataFrame, games: DataFrame) -> DataFrame:
+def build_fact(details: DataFrame, games: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Player-game facts: deduplicated details inner-joined to games, with
-    the at-home flag, not-playing flags, parsed minutes and dim_/m_ names."""
+    the at-home flag, not-playing flags, parsed minutes and dim_/m_ names.
+    ``keep`` names columns of the details to put in front as they are."""
     d = dedup_details(details)
     g = games.select("game_id", "game_date_est", "season", "home_team_id")
     joined = enrich(d, g, ["game_id"], "inner", strategy="broadcast")
     j = extract_flags(joined, "comment", NOT_PLAYING_CODES)
     return j.select(
-        F.col("game_date_est").alias("dim_game_date"), F.col("season").alias("dim_season"),
+        *keep, F.col("game_date_est").alias("dim_game_date"), F.col("season").alias("dim_season"),
         F.col("team_id").alias("dim_team_id"), F.col("player_id").alias("dim_player_id"),
         F.col("player_name").alias("dim_player_name"),
         F.col("start_position").alias("dim_start_position"),
@@ -88,7 +91,8 @@ def build_fact(details: DataFrame, games: DataFrame) -> DataFrame:
         F.col("plus_minus").alias("m_plus_minus"))
 
 
-FACT_KEY = ("dim_game_date", "dim_team_id", "dim_player_id")
+FACT_KEY = ("game_id", "dim_team_id", "dim_player_id")
+FACT_REQUIRED = ("dim_game_date", "dim_team_id", "dim_player_id")
 
 
 def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +102,13 @@ def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, target: str) -> None:
-    """Check the fact key, then write partitioned by game date."""
+    """Check facts that still have their ``game_id``, then write them without
+    it, partitioned by game date.  No game, team and player may repeat, and
+    date, team and player must be there; a player may have two games a day."""
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in FACT_REQUIRED])
+    fail_if_any(fact.where(missing).select("game_id", *FACT_REQUIRED), "facts without date, team or player")
     fail_if_any(check_primary_key(fact.select(*FACT_KEY), FACT_KEY), "fact key")
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fact.drop("game_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dim_game_date").parquet(target))
 
 

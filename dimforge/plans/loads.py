@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from dimforge.operators.checks import check_primary_key, fail_if_any
 from dimforge.operators.scd import scd2_incremental
-from dimforge.plans import actors, games, players, web_activity, web_reduced
+from dimforge.plans import actors, games, inputs, players, web_activity, web_reduced
 from dimforge.session import checkpoint_root
 from dimforge.sources.tables import PeriodTable
 
@@ -180,7 +180,7 @@ def load_players_scd_season(spark: SparkSession, scd_path: str, players_path: st
     partition of the history and this season's partition of the players
     table; write this season's partition."""
     table = PeriodTable(scd_path, "current_season", _schema(spark, PLAYERS_SCD_DDL))
-    prev = table.read_period(spark, season - 1)
+    prev = table.read_previous(spark, season - 1, season <= players.FIRST_SEASON)
     snap = players_table(spark, players_path).read_period(spark, season) \
         .select("player_name", "scoring_class", "is_active")
     out = scd2_incremental(prev, snap, ["player_name"], players.TRACKED, season,
@@ -198,7 +198,7 @@ def load_actors_scd_year(spark: SparkSession, scd_path: str, actors_path: str, y
     """Advance the actors history one year from the previous year's partition
     and this year's snapshot partition alone."""
     table = PeriodTable(scd_path, "current_year", _schema(spark, ACTORS_SCD_DDL))
-    prev = table.read_period(spark, year - 1)
+    prev = table.read_previous(spark, year - 1, year <= actors.FIRST_YEAR)
     snap = actors_table(spark, actors_path).read_period(spark, year) \
         .select("actorid", "actor", "quality_class", "is_active")
     out = scd2_incremental(prev, snap, ["actorid"], actors.TRACKED, year, carry=["actor"],
@@ -370,9 +370,11 @@ def fct_into_table(spark: SparkSession, data_dir: str, path: str | None = None)
     path = _folder(spark, path, "fct-game-details")
     checkpoint_root(spark)
     # Computed once for both the key check and the write.
-    fact = games.fct_game_details_load(spark, data_dir).checkpoint()
+    fact = games.build_fact(inputs.game_details(spark, data_dir), inputs.games(spark, data_dir),
+                            keep=("game_id",)).checkpoint()
     games.write_fact(fact, path)
-    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
+    columns = fact.drop("game_id")
+    return spark.read.schema(columns.schema).parquet(path).select(*columns.columns)
 
 
 def _datelist_day_into_table(spark: SparkSession, path: str, day: str, date_col: str,
@@ -399,6 +401,22 @@ def users_day_into_table(spark: SparkSession, data_dir: str, path: str | None =
         lambda prev: web_activity.users_cumulated_load(spark, data_dir, day, prev=prev))
 
 
+def users_erasure_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                             end: str = web_activity.LOAD_END) -> DataFrame:
+    """Erase the users who asked for it from every daily snapshot of the users
+    table, which is first filled up to ``end`` if it doesn't exist; return it.
+
+    Later daily loads build on the previous snapshot, so without this an erased
+    user would be carried forward for ever.
+    """
+    path = _folder(spark, path, "users-cumulated")
+    table = PeriodTable(path, "date", _schema(spark, "user_id string, date date, dates_active array<date>"))
+    if not table.exists(spark):
+        table.replace_all(web_activity.users_datelist_backfill(spark, data_dir, end))
+    table.erase(spark, web_activity.deletion_requests(spark, data_dir))
+    return table.read(spark)
+
+
 def user_devices_day_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
                                 day: str = web_activity.LOAD_END) -> DataFrame:
     from dimforge.operators.activity import datelist_backfill
@@ -543,7 +561,7 @@ def load_datelist_day_bucketed(spark: SparkSession, table, activity: DataFrame,
 
     table.create(spark)
     prev_day = dt.date.fromisoformat(day) - dt.timedelta(days=1)
-    prev = table.read_period(spark, prev_day)
+    prev = table.read_previous(spark, prev_day, day <= web_activity.LOAD_START)
     table.write_periods(datelist_step(prev, activity, keys, day, dates_col, table.period_col,
                                       newest_first=newest_first))
 
@@ -597,12 +615,12 @@ def load_players_season_bucketed(spark: SparkSession, data_dir: str, table, seas
     """Season load into a players table bucketed on player_name: the previous
     season is read in place and only the season's rows are shuffled."""
     table.create(spark)
-    prev = table.read_period(spark, season - 1)
+    prev = table.read_previous(spark, season - 1, season <= players.FIRST_SEASON)
     table.write_periods(players.players_cumulate_step(spark, data_dir, season, prev=prev))
 
 
 def load_actor_year_bucketed(spark: SparkSession, data_dir: str, table, year: int) -> None:
     """Year load into an actors table bucketed on actorid."""
     table.create(spark)
-    prev = table.read_period(spark, year - 1)
+    prev = table.read_previous(spark, year - 1, year <= actors.FIRST_YEAR)
     table.write_periods(actors.actors_cumulate_step(spark, data_dir, year, prev=prev))

@@ -71,6 +71,15 @@ def users_datelist_backfill(spark: SparkSession, data_dir: str, end: str = LOAD_
     return snap.select(F.col("user_id").cast("string").alias("user_id"), "date", "dates_active")
 
 
+def deletion_requests(spark: SparkSession, data_dir: str, pages: str = "/profile/") -> DataFrame:
+    """``user_id`` (text) of the users who left from the profile pages, where an
+    account is deleted: one of their latest hits is on a url that starts with ``pages``."""
+    hits = inputs.known_user_hits(spark, data_dir)
+    latest = hits.groupBy("user_id").agg(
+        F.max(F.struct("event_ts", F.col("url").startswith(pages).alias("left"))).alias("latest"))
+    return latest.where("latest.left").select(F.col("user_id").cast("string").alias("user_id"))
+
+
 def _user_bits(spark: SparkSession, data_dir: str, day: str, include_today: bool) -> DataFrame:
     masks = activity_masks(inputs.known_user_hits(spark, data_dir), ["user_id"], "event_date",
                            LOAD_START, day, "date", include_today=include_today)

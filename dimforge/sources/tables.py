@@ -80,6 +80,29 @@ class PeriodTable:
          .option("partitionOverwriteMode", "static").partitionBy(self.period_col)
          .parquet(self.path))
 
+    def erase(self, spark: SparkSession, keys: DataFrame) -> list:
+        """Remove the rows that agree with a row of ``keys`` on all its columns
+        from every period, and return the periods that held any.
+
+        Only those periods are written again; the files of all others stay.  A
+        run that was stopped is simply repeated: periods already rewritten hold
+        nothing to erase any more.  Keys that the table lacks do no harm.
+        """
+        on, period = keys.columns, F.col(self.period_col)
+        asked = keys.distinct().withColumn("__erased", F.lit(True))
+        counts = (self.read(spark).select(*dict.fromkeys([*on, self.period_col])).join(asked, on, "left")
+                  .groupBy(self.period_col).agg(F.count("*").alias("rows"), F.count("__erased").alias("erased"))
+                  .where("erased > 0").collect())
+        some = [r[0] for r in counts if r.erased < r.rows]
+        if some:
+            self.write_periods(self.read(spark).where(period.isin(some)).join(asked, on, "left_anti"))
+        # A period that loses all its rows has none to replace it with: its folder is emptied.
+        nothing = spark.createDataFrame([], self.schema).drop(self.period_col)
+        for row in counts:
+            if row.erased == row.rows:
+                nothing.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{self.period_col}={row[0]}")
+        return sorted(r[0] for r in counts)
+
     @property
     def progress_path(self) -> str:
         return f"{self.path.rstrip('/')}/_progress"
@@ -146,6 +169,14 @@ class BucketedPeriodTable:
     def read_period(self, spark: SparkSession, period) -> DataFrame:
         return spark.table(self.name).where(F.col(self.period_col) == F.lit(period))
 
+    def read_previous(self, spark: SparkSession, previous, is_first: bool) -> DataFrame:
+        """The period that a step builds on.  Only the very first period may
+        start from nothing; otherwise a missing one stops the load."""
+        rows = self.read_period(spark, previous)
+        if not is_first and rows.isEmpty():
+            raise ValueError(f"{self.name} has no period {previous}: load it first")
+        return rows
+
     def write_periods(self, df: DataFrame) -> None:
         """Replace exactly the periods present in ``df``.
 

@@ -44,13 +44,21 @@ def test_runs_on_odd_rows(spark, data_root, module, name):
         assert df.select(*KEYS[name]).distinct().count() == n
 
 
-def test_fact_write_is_gated_on_its_key(spark, data_root, scratch):
-    """The odd copy has one player on one team in two games on one date, so
-    the fact table's key check stops the write."""
+def test_fact_key(spark, data_root, scratch):
+    """A player's two games for one team on one date are two facts; the same
+    game twice, or a fact without a team, stops the write."""
+    from pyspark.sql import functions as F
+
     from dimforge.operators.checks import CheckFailed
-    from dimforge.plans import games
+    from dimforge.plans import games, inputs, loads
 
-    fact = games.fct_game_details_load(spark, os.path.join(data_root, "odd"))
-    with pytest.raises(CheckFailed):
-        games.write_fact(fact, os.path.join(scratch, "fct"))
-    assert not os.path.exists(os.path.join(scratch, "fct"))
+    odd = os.path.join(data_root, "odd")
+    stored = loads.fct_into_table(spark, odd, os.path.join(scratch, "fct"))
+    by_day = stored.groupBy("dim_game_date", "dim_team_id", "dim_player_id").count()
+    assert by_day.agg(F.max("count")).first()[0] == 2
+    fact = games.build_fact(inputs.game_details(spark, odd), inputs.games(spark, odd), keep=("game_id",))
+    some = fact.limit(5)
+    for wrong in (some.unionByName(some), some.withColumn("dim_team_id", F.lit(None).cast("long"))):
+        with pytest.raises(CheckFailed):
+            games.write_fact(wrong, os.path.join(scratch, "wrong"))
+    assert not os.path.exists(os.path.join(scratch, "wrong"))
