@@ -102,6 +102,25 @@ def edges_cooccurrence(df: DataFrame, group: str, member: str, side: str, measur
                    object_points=F.col("object_points")).alias("properties"))
 
 
+PAIR_TOTALS = "num_games bigint, subject_points bigint, object_points bigint"
+
+
+def pair_totals(edges: DataFrame) -> DataFrame:
+    """The totals in the properties of pair edges as columns."""
+    return edges.select(*[c for c in edges.columns if c != "properties"],
+                        F.from_json("properties", PAIR_TOTALS).alias("__p")).select("*", "__p.*").drop("__p")
+
+
+def merge_pair_edges(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Pair edges of two disjoint sets of groups as those of all groups: totals
+    of the same edge are added, missing ones counting as nothing."""
+    both = pair_totals(stored.unionByName(new))
+    keys = [c for c in stored.columns if c != "properties"]
+    merged = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("num_games", "subject_points", "object_points")])
+    return merged.select(*keys, props_json(**{c: F.col(c) for c in (
+        "num_games", "subject_points", "object_points")}).alias("properties"))
+
+
 def edges_membership(df: DataFrame, subject: str, subject_type: str, obj: str,
                      object_type: str, edge_type: str, aggs: dict[str, Column]) -> DataFrame:
     """One edge per (subject, object) with aggregated columns."""

@@ -103,6 +103,50 @@ def scd2_incremental(prev: DataFrame, snapshot: DataFrame, keys: Sequence[str],
             .withColumn(names.current, p))
 
 
+def scd2_late_period(history: DataFrame, late: DataFrame, keys: Sequence[str], carried: Sequence[str],
+                     active: str, period: int, as_of: int, names: Scd2Names = Scd2Names()) -> DataFrame:
+    """A type-2 history as of ``as_of`` after the rows of one past ``period`` arrive.
+
+    ``late`` holds the keys seen in that period with their ``carried`` values,
+    which last until the key is next ``active`` (a flag).  The stored intervals of
+    those keys are cut around the period and what it carries, and equal neighbours
+    joined again: an interval can split, two can become one, and a history can
+    start earlier or be new.  Other keys keep their rows; neither their
+    intervals nor any source rows are needed.  Delivering a period again changes
+    nothing.
+    """
+    if period > as_of:
+        raise ValueError(f"period {period} is later than the history, which ends at {as_of}")
+    start, end, values = F.col(names.start), F.col(names.end), [*carried, active]
+    late = late.select(*keys, *carried).dropDuplicates(list(keys))
+    own = history.join(late.select(*keys), list(keys), "left_semi")
+    next_active = F.min(F.when(F.col(active) & (end > period), F.greatest(start, F.lit(period + 1))))
+    until = own.groupBy(*keys).agg(next_active.alias("__next"))
+    late = late.join(until, list(keys), "left").withColumn("__next", F.coalesce("__next", F.lit(as_of + 1)))
+
+    def piece(first: Column, last: Column, is_active: Column) -> Column:
+        return F.struct(*[F.col(c) for c in carried], is_active.alias(active),
+                        first.cast("int").alias(names.start), last.cast("int").alias(names.end))
+
+    arrived = late.select(*keys, F.inline(F.array(
+        piece(F.lit(period), F.lit(period), F.lit(True)),
+        piece(F.lit(period + 1), F.col("__next") - 1, F.lit(False)))))
+    around = own.join(late.select(*keys, "__next"), list(keys)).select(*keys, F.inline(F.array(
+        piece(start, F.least(end, F.lit(period - 1)), F.col(active)),
+        piece(F.greatest(start, F.col("__next")), end, F.col(active)))))
+    pieces = arrived.unionByName(around).where(start <= end)
+
+    w = Window.partitionBy(*keys).orderBy(names.start)
+    previous = F.lag(F.struct(*values)).over(w)
+    pieces = pieces.withColumn("__new", (previous.isNull() | ~previous.eqNullSafe(F.struct(*values))).cast("int"))
+    pieces = pieces.withColumn("__streak", F.sum("__new").over(w))
+    joined = pieces.groupBy(*keys, "__streak").agg(
+        *[F.first(c).alias(c) for c in values], F.min(names.start).alias(names.start),
+        F.max(names.end).alias(names.end)).withColumn(names.current, F.lit(as_of))
+    rest = history.join(late.select(*keys), list(keys), "left_anti")
+    return rest.unionByName(joined.select(*history.columns))
+
+
 def scd2_open_ended(scd: DataFrame, as_of: int, names: Scd2Names = Scd2Names(),
                     sentinel: int | None = None, current_flag: str = "is_current") -> DataFrame:
     """Mark rows still open at ``as_of`` as current and show their end as

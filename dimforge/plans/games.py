@@ -24,6 +24,7 @@ from dimforge.operators.graph import (
     edges_from_facts,
     edges_membership,
     enforce_domain,
+    merge_pair_edges,
     vertices_from_aggregate,
     vertices_from_dimension,
     vertices_from_rows,
@@ -199,6 +200,19 @@ def graph_edges_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_edges(inputs.game_details(spark, data_dir))
 
 
+def updated_edges(stored: DataFrame, details: DataFrame) -> DataFrame:
+    """The edge table after the games in ``details`` that it doesn't have yet.
+
+    The stored player-in-game edges tell which games are in it.  Only players of
+    new games are paired; their pairs' totals are added to the stored ones.
+    """
+    is_pair = F.col("edge_type") != "plays_in"
+    known = stored.where(~is_pair).select(F.col("object_identifier").cast("long").alias("game_id")).distinct()
+    new = graph_edges(details.join(known, "game_id", "left_anti"))
+    pairs = merge_pair_edges(stored.where(is_pair), new.where(is_pair))
+    return stored.where(~is_pair).unionByName(new.where(~is_pair)).unionByName(pairs)
+
+
 def player_max_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player name, the most points scored in one game, via the graph:
     only player vertices and player-in-game edges are built, as no other edge

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimforge.operators.checks import check_primary_key, fail_if_any
+from dimforge.operators.graph import pair_totals
 from dimforge.operators.scd import scd2_incremental
 from dimforge.plans import actors, games, inputs, players, web_activity, web_reduced
 from dimforge.session import checkpoint_root
@@ -208,6 +209,8 @@ def load_actors_scd_year(spark: SparkSession, scd_path: str, actors_path: str, y
 
 # --- graph --------------------------------------------------------------------------
 
+EDGES_DDL = ("subject_identifier string, subject_type string, object_identifier string, object_type string, "
+             "edge_type string, properties string")
 EDGE_KEY = ("subject_identifier", "subject_type", "object_identifier", "object_type",
             "edge_type")
 
@@ -326,6 +329,21 @@ def players_scd_season_into_table(spark: SparkSession, data_dir: str, path: str
         .read_period(spark, season)
 
 
+def players_late_season_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                   late: int = 2010, season: int = players.LAST_SEASON) -> DataFrame:
+    """Correct the stored players history, as of ``season``, with the rows of the
+    ``late`` season, and return it.  A table without that history first gets the
+    one that the other seasons give."""
+    path = _folder(spark, path, "players-scd-late")
+    table = PeriodTable(path, "current_season", _schema(spark, PLAYERS_SCD_DDL))
+    rows = inputs.player_seasons(spark, data_dir)
+    if not table.has_period(spark, season):
+        table.write_periods(players.seasons_history(rows.where(F.col("season") != late), season))
+    history = table.read_period(spark, season)
+    table.write_periods(players.players_scd_late_season(history, rows, late, season))
+    return table.read_period(spark, season)
+
+
 def actors_scd_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
                           as_of: int = 2020) -> DataFrame:
     path = _folder(spark, path, "actors-scd")
@@ -365,6 +383,24 @@ def graph_edges_into_table(spark: SparkSession, data_dir: str, path: str | None
     return spark.read.parquet(f"{root}/edges").select(*EDGE_KEY[:4], "edge_type", "properties")
 
 
+def pair_edges_update_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                                 season: int = 2022) -> DataFrame:
+    """Store the edges of the games before ``season``, unless ``path`` has them,
+    then write the table with all later games added; return its pair edges
+    with their totals as columns."""
+    root = _folder(spark, path, "graph-update")
+    details, known = inputs.game_details(spark, data_dir), inputs.games(spark, data_dir)
+    before = PeriodTable(f"{root}/edges", "edge_type", _schema(spark, EDGES_DDL))
+    if not before.exists(spark):
+        earlier = known.where(F.col("season") < season).select("game_id")
+        before.replace_all(games.graph_edges(details.join(earlier, "game_id", "left_semi")))
+    after = PeriodTable(f"{root}/edges-{season}", "edge_type", _schema(spark, EDGES_DDL))
+    after.replace_all(games.updated_edges(before.read(spark), details))
+    pairs = pair_totals(after.read(spark).where("edge_type != 'plays_in'"))
+    return pairs.select("subject_identifier", "object_identifier", "edge_type", "num_games", "subject_points",
+                        "object_points")
+
+
 def fct_into_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Check the fact key and write the fact table by game date; return it."""
     path = _folder(spark, path, "fct-game-details")

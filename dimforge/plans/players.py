@@ -22,6 +22,7 @@ from dimforge.operators.scd import (
     scd1_latest,
     scd2_backfill,
     scd2_incremental,
+    scd2_late_period,
     scd2_open_ended,
     scd3_current_prior,
 )
@@ -117,6 +118,20 @@ def players_scd_incremental(spark: SparkSession, data_dir: str, season: int = LA
                 "current_season")
 
 
+def seasons_history(seasons: DataFrame, as_of: int = LAST_SEASON) -> DataFrame:
+    """The type-2 history that the given season rows make, as of ``as_of``."""
+    snaps = cumulate_backfill(player_periods(seasons), PLAYERS, FIRST_SEASON, as_of, with_history=False)
+    return scd2_backfill(snaps, ["player_name"], TRACKED, "current_season", as_of, names=SCD_NAMES)
+
+
+def players_scd_late_season(history: DataFrame, late: DataFrame, season: int, as_of: int = LAST_SEASON) -> DataFrame:
+    """The type-2 history after the rows of a past ``season`` arrive late; only
+    the players in them are corrected."""
+    rows = player_periods(inputs.one_per_key(late.where(F.col("season") == season), ["player_name", "season"]))
+    return scd2_late_period(history, rows.withColumnRenamed("__class", "scoring_class"), ["player_name"],
+                            ["scoring_class"], "is_active", season, as_of, SCD_NAMES)
+
+
 def players_scd_current_view(spark: SparkSession, data_dir: str,
                              as_of: int = LAST_SEASON) -> DataFrame:
     """The type-2 history with open rows flagged current and an open end."""

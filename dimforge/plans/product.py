@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions import epoch_millis_to_ts
+from dimforge.functions import epoch_millis_to_date, epoch_millis_to_ts
 from dimforge.operators.checks import check_enum, fail_if_any
 from dimforge.operators.microbatch import daily_from_hourly, microbatch_dedup, microbatch_merge
 from dimforge.plans import inputs
@@ -16,6 +16,7 @@ from dimforge.session import fresh_folder
 from dimforge.sources.readers import scan_json, stream_path
 from dimforge.sources.schemas import PRODUCT_EVENTS
 from dimforge.streaming.jobs import hourly_counts_stream, run_available
+from dimforge.streaming.merging import MergedTable, merge_available
 
 KEYS = ("product_id", "event_type")
 
@@ -119,3 +120,28 @@ def product_events_stream_hourly(spark: SparkSession, data_dir: str, output: str
     run_available(counts, output, checkpoint)
     return spark.read.parquet(output).select(*KEYS, "window_start", "num_hits",
                                              "first_event_epoch", "last_event_epoch")
+
+
+DAILY_DDL = ("product_id bigint, event_type string, event_date date, first_event_epoch bigint, "
+             "last_event_epoch bigint, num_hits bigint, locations map<string,bigint>")
+
+
+def merge_product_events(spark: SparkSession, source: str, path: str | None = None, max_files: int = 100
+                         ) -> DataFrame:
+    """Keep one row for each product, type and UTC day up to date with the
+    reports that arrive as files at ``source``, a folder or a pattern.
+
+    Late reports count in full.  A batch that comes twice, also after a stop
+    halfway, counts once (see ``dimforge.streaming.merging``).
+    """
+    path = path or fresh_folder(spark, "product-days")
+    table = MergedTable(f"{path}/table", "event_date", spark.createDataFrame([], DAILY_DDL).schema)
+    keys = [*KEYS, "event_date"]
+
+    def by_day(batch: DataFrame) -> DataFrame:
+        dated = batch.withColumn("event_date", epoch_millis_to_date(F.col("event_timestamp_epoch")))
+        return microbatch_dedup(dated, keys, "event_timestamp_epoch", "event_location", hourly=False)
+
+    merge_available(product_events_stream(spark, source, max_files), table, by_day,
+                    lambda stored, arrived: microbatch_merge(stored, arrived, keys), f"{path}/checkpoint")
+    return table.read(spark)

@@ -150,6 +150,29 @@ def monthly_hits_by_end_browser(spark: SparkSession, data_dir: str,
     return _monthly_hits_by_browser(spark, data_dir, end, "end")
 
 
+def monthly_hits_by_type2_browser(spark: SparkSession, data_dir: str, end: str = AS_OF) -> DataFrame:
+    """Monthly hit arrays per browser that each user had at the start of the
+    month, by the type-2 history of browsers; NULL where none is known.
+
+    Each period is first turned into the month starts that it holds, mostly none
+    or one, so that users with a long history don't meet all of it every month.
+    """
+    arrays = array_metrics_backfill(spark, data_dir, end).select("user_id", "month_start", "metric_array")
+    periods = inputs.raw(spark, data_dir, "user_browsers").select(
+        F.col("user_id").cast("decimal(38,0)").alias("user_id"), "browser_type", "start_date",
+        F.coalesce("end_date", F.lit(end).cast("date")).alias("last"))
+    first = F.when(F.trunc("start_date", "month") == F.col("start_date"), F.col("start_date")) \
+        .otherwise(F.add_months(F.trunc("start_date", "month"), 1))
+    held = periods.withColumn("first", first).where("first <= last").select(
+        "user_id", F.struct("start_date", "browser_type").alias("period"),
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month_start"))
+    at_start = held.groupBy("user_id", "month_start").agg(F.max("period").alias("period"))
+    frozen = arrays.join(at_start, ["user_id", "month_start"], "left").select(
+        "month_start", "metric_array", F.col("period.browser_type").alias("browser_type"))
+    return array_rollup(frozen, ["month_start", "browser_type"], "metric_array", out="hit_array", length=31) \
+        .select("month_start", "browser_type", "users", "hit_array")
+
+
 def yearly_site_hits_reduced(spark: SparkSession, data_dir: str, end: str = AS_OF) -> DataFrame:
     """Per user and calendar year, one slot per day up to ``end``."""
     arrays = reduced_backfill(daily_user_hits(spark, data_dir), ["user_id"], "day",
