@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions import mmss_to_minutes
@@ -303,3 +303,31 @@ def bucketed_game_join(spark: SparkSession, data_dir: str, buckets: int | None =
     write_bucketed(inputs.games(spark, data_dir), games_table, buckets, ["game_id"],
                    f"{root}/games")
     return bucketed_game_totals(spark.table(details_table), spark.table(games_table))
+
+
+def team_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's table of teams: games, wins, losses, points, longest winning
+    streak and place by share of wins.  Postponed games don't count."""
+    played = inputs.games(spark, data_dir).where("home_team_wins is not null and home_team_id != visitor_team_id")
+
+    def side(team: str, own: str, other: str, home: bool) -> Column:
+        won = (F.col("home_team_wins") == 1) if home else (F.col("home_team_wins") != 1)
+        return F.struct(F.col(team).alias("team_id"), won.cast("int").alias("won"), F.lit(home).alias("home"),
+                        F.coalesce(own, F.lit(0)).alias("points"), F.coalesce(other, F.lit(0)).alias("against"))
+
+    rows = played.select("season", "game_date_est", "game_id", F.inline(F.array(
+        side("home_team_id", "pts_home", "pts_away", True), side("visitor_team_id", "pts_away", "pts_home", False))))
+    so_far = Window.partitionBy("season", "team_id").orderBy("game_date_est", "game_id")
+    rows = rows.withColumn("__lost", F.sum(1 - F.col("won")).over(so_far))
+    streaks = rows.groupBy("season", "team_id", "__lost").agg(
+        F.count("*").alias("games"), F.sum("won").alias("wins"), F.sum(F.when(F.col("home"), F.col("won"))).alias("home"),
+        F.sum("points").alias("points"), F.sum("against").alias("against"))
+    table = streaks.groupBy("season", "team_id").agg(
+        F.sum("games").alias("games_played"), F.sum("wins").alias("wins"), F.coalesce(F.sum("home"), F.lit(0)).alias("home_wins"),
+        F.sum("points").alias("points_for"), F.sum("against").alias("points_against"),
+        F.max("wins").alias("longest_win_streak"))
+    share = F.col("wins") / F.col("games_played")
+    place = F.rank().over(Window.partitionBy("season").orderBy(share.desc()))
+    return table.select("season", "team_id", "games_played", "wins", (F.col("games_played") - F.col("wins")).alias("losses"),
+                        "home_wins", "points_for", "points_against", share.alias("win_share"), "longest_win_streak",
+                        place.alias("place"))
