@@ -22,8 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-SILENT = "script|style|template|noscript|iframe|object|svg|canvas|textarea|select|button"
+#: Elements whose content is never text of the page: raw text up to their end tag or the end of the page,
+RAW = "script|style"
+#: any content up to their end tag, if there is one,
+HIDDEN = "template|noscript|iframe|object"
+#: and content without blocks, so that the next block ends them as well.
+CONTROL = "svg|canvas|textarea|select|button"
+BLOCKS = ("address|article|aside|blockquote|body|div|dl|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|"
+          "pre|section|table|ul")
 #: Elements that stand within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -35,8 +41,9 @@ ASIDE = frozenset(
     "disqus notice popup promo related share sidebar social sponsor subscribe newsletter widget".split())
 ARTICLE = frozenset(["article", "main", "role=main"])
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+[^>]*+)>""", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<(?:{HIDDEN}|{CONTROL})\b[^<>]*/>|<({HIDDEN})\b.*?</\2\s*>"
+    rf"|<({CONTROL})\b.*?(?:</\3\s*>|(?=</?(?:{BLOCKS})\b)|\Z)|<[!?][^>]*>"
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+[^>]*+)>""", re.I | re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -67,26 +74,26 @@ def page_blocks(html: str) -> list[Block]:
             held.append(html[at:token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token["tag"] or "").lower()
         if tag in INLINE:
             if tag == "a":
-                in_link = not token[2]
+                in_link = not token["end"]
             elif tag == "br":
                 held.append(" ")
             continue
         if not tag:
             continue
         close()
-        if token[2]:
+        if token["end"]:
             for i in range(len(opened) - 1, -1, -1):
                 if opened[i][0] == tag:
                     del opened[i:]
                     break
-        elif tag not in VOID and not token[4].endswith("/"):
+        elif tag not in VOID and not token["rest"].endswith("/"):
             if opened and opened[-1][0] in ("p", "li", "dt", "dd", "option") and (tag == opened[-1][0] or opened[-1][0] == "p"):
                 opened.pop()  # closed by what follows
             names = [tag]
-            for name in NAMES.finditer(token[4]) if "=" in token[4] else ():
+            for name in NAMES.finditer(token["rest"]) if "=" in token["rest"] else ():
                 value = (name[2] or name[3] or name[4] or "").lower()
                 names += ["role=" + value] if name[1].lower() == "role" else re.split(r"[\s_-]+", value)
             opened.append((tag, tuple(names)))
@@ -185,17 +192,25 @@ def decode(field: Field, pages: list[list[list[str]]]) -> list[np.ndarray]:
     return [row[:n] for row, n in zip(labels, sizes)]
 
 
-def learn_field(pages: DataFrame, html_column: str = "html", sample_pages: int = 1000) -> Field:
+def learn_field(pages: DataFrame, html_column: str = "html", sample_pages: int = 1000,
+                sample_bytes: int = 100_000_000) -> Field:
     """A field trained on about ``sample_pages`` of the pages that mark their
-    article, picked by a hash of the page."""
+    article, fewer if they hold more than ``sample_bytes``, picked by a hash of the page.
+
+    On every second one the marks are shown as plain ``div`` elements, so the field
+    also learns to tell an article by its other signs.
+    """
     html = F.col(f"`{html_column}`")
     marked = pages.select(html.alias("html")).where(html.rlike(r"(?i)<(article|main)\b|role\s*=\s*.?main"))
-    share = sample_pages / max(marked.count(), 1)
+    count, size = marked.agg(F.count("*"), F.sum(F.octet_length("html"))).first()
+    share = min(sample_pages / max(count, 1), sample_bytes / max(size or 0, 1))
     held = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * sample_pages)
     examples = []
-    for row in sorted(r[0] for r in held.collect()):
+    for i, row in enumerate(sorted(r[0] for r in held.collect())):
         blocks = page_blocks(row)
         inside = [bool(ARTICLE & set(b.path)) and not ASIDE & set(b.path) for b in blocks]
+        if i % 2:
+            blocks = [b._replace(path=tuple("div" if name in ARTICLE else name for name in b.path)) for b in blocks]
         examples.append((features(blocks), inside))
     return train(examples)
 

@@ -348,8 +348,10 @@ def score_texts(docs: DataFrame, train_column: str, id_column: str = "doc_id", t
                          "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()),
                          "score": pa.array(full, pa.float64())})
 
-    known = lexicon.where("word IS NOT NULL").select("chunk", "word", "seen").unionByName(
-        lexicon.where("move IS NOT NULL").select("chunk", "move").join(logs, "move"), allowMissingColumns=True)
+    # Written, so that what the join exchanged is gone before texts are.
+    told = saved(lexicon.where("move IS NOT NULL").select("chunk", "move").join(
+        logs.select("move", F.col("log").cast("float").alias("log")), "move"), "move-scores")
+    known = lexicon.where("word IS NOT NULL").select("chunk", "word", "seen").unionByName(told, allowMissingColumns=True)
     scored = (chunks.select("key", "text", "chunk").groupBy("chunk").cogroup(known.groupBy("chunk"))
               .applyInArrow(score, "key long, n_tokens long, n_known long, base_score double, score double"))
     made = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
