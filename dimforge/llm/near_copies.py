@@ -127,9 +127,10 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     # What the stars left apart: groups now also agree on the component.
     part = members.join(connected(links, "a", "b"), "key", "left")
     part = saved(part.withColumn("component", F.coalesce("component", "key")), "near-parts")
-    groups = part.groupBy("n", "prefix", "component").agg(F.max("shared").alias("shared"), F.min("key").alias("lead"))
+    groups = part.groupBy("n", "prefix", "component").agg(
+        F.max("shared").alias("shared"), F.min("key").alias("lead"), (F.count("*") > 1).alias("many"))
     groups = saved(groups, "near-groups")
-    buckets = groups.select("lead", "n", "shared", "component", F.posexplode("prefix").alias("place", "name"))
+    buckets = groups.select("lead", "n", "shared", "component", "many", F.posexplode("prefix").alias("place", "name"))
     # At the first shingle that two sets share, both have at least their overlap left.  One of
     # the two must then have enough left for a partner of its own size; names without any go.
     buckets = buckets.withColumn("rest", F.col("shared") - F.col("place")).drop("shared", "place")
@@ -141,7 +142,8 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     possible = (100 + percent) * F.least("l.rest", "r.rest") >= percent * (F.col("l.n") + F.col("r.n"))
     crossing = (left.join(right, (F.col("l.name") == F.col("r.name")) & (F.col("l.component") != F.col("r.component"))
                           & possible)
-                .select(F.col("l.lead").alias("left"), F.col("r.lead").alias("right")).distinct())
+                .select(F.col("l.lead").alias("left"), F.col("r.lead").alias("right"),
+                        (F.col("l.many") & F.col("r.many")).alias("many")).distinct())
     crossing = saved(crossing, "crossing-groups")
     member = part.join(groups.select("n", "prefix", "component", "lead"), ["n", "prefix", "component"])
     left = member.select(F.col("lead").alias("left"), F.col("key").alias("a"))
@@ -155,7 +157,9 @@ def near_copy_links(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame
     # are apart after that meet member by member.
     near = checked(crossing.join(left, "left").select("a", F.col("right").alias("b")).unionByName(
         crossing.join(right, "right").select(F.col("left").alias("a"), "b")))
-    links = links.unionByName(near)
+    links, crossing = links.unionByName(near), crossing.where("many")
+    if crossing.isEmpty():
+        return sized.join(classes, ["n", "digest"], "left"), connected(links, "a", "b")
     joined = saved(connected(links, "a", "b"), "near-parts")
     for side in ("left", "right"):
         named = joined.select(F.col("key").alias(side), F.col("component").alias(f"{side}_part"))

@@ -40,7 +40,7 @@ DIVERGENCE = 4.0
 #: Text bytes of a chunk.
 CHUNK_BYTES = 1 << 24
 #: Words that a task spells out together.
-PART_WORDS = 50_000
+PART_WORDS = 20_000
 BREAK = b" "
 #: Moves that are grown together, if their contexts allow it.
 GROUP_MOVES = 1 << 12
