@@ -173,6 +173,7 @@ def load_players_scd(spark: SparkSession, data_dir: str, path: str, as_of: int =
     """Write the players type-2 history as of ``as_of`` as that partition."""
     table = PeriodTable(path, "current_season", _schema(spark, PLAYERS_SCD_DDL))
     table.write_periods(players.players_scd_backfill(spark, data_dir, as_of))
+    table.mark_complete(spark, as_of)
 
 
 def load_players_scd_season(spark: SparkSession, scd_path: str, players_path: str,
@@ -187,12 +188,14 @@ def load_players_scd_season(spark: SparkSession, scd_path: str, players_path: st
     out = scd2_incremental(prev, snap, ["player_name"], players.TRACKED, season,
                            names=players.SCD_NAMES)
     table.write_periods(out)
+    table.mark_complete(spark, season)
 
 
 def load_actors_scd(spark: SparkSession, data_dir: str, path: str, as_of: int = 2020) -> None:
     """Write the actors type-2 history as of ``as_of`` as that partition."""
     table = PeriodTable(path, "current_year", _schema(spark, ACTORS_SCD_DDL))
     table.write_periods(actors.actors_history_scd_backfill(spark, data_dir, as_of))
+    table.mark_complete(spark, as_of)
 
 
 def load_actors_scd_year(spark: SparkSession, scd_path: str, actors_path: str, year: int) -> None:
@@ -205,6 +208,7 @@ def load_actors_scd_year(spark: SparkSession, scd_path: str, actors_path: str, y
     out = scd2_incremental(prev, snap, ["actorid"], actors.TRACKED, year, carry=["actor"],
                            names=actors.SCD_NAMES)
     table.write_periods(out)
+    table.mark_complete(spark, year)
 
 
 # --- graph --------------------------------------------------------------------------
@@ -600,6 +604,7 @@ def load_datelist_day_bucketed(spark: SparkSession, table, activity: DataFrame,
     prev = table.read_previous(spark, prev_day, day <= web_activity.LOAD_START)
     table.write_periods(datelist_step(prev, activity, keys, day, dates_col, table.period_col,
                                       newest_first=newest_first))
+    table.mark_complete(spark, day)
 
 
 def hosts_bucketed_table(spark: SparkSession, name: str, path: str,
@@ -653,6 +658,7 @@ def load_players_season_bucketed(spark: SparkSession, data_dir: str, table, seas
     table.create(spark)
     prev = table.read_previous(spark, season - 1, season <= players.FIRST_SEASON)
     table.write_periods(players.players_cumulate_step(spark, data_dir, season, prev=prev))
+    table.mark_complete(spark, season)
 
 
 def load_actor_year_bucketed(spark: SparkSession, data_dir: str, table, year: int) -> None:
@@ -660,3 +666,4 @@ def load_actor_year_bucketed(spark: SparkSession, data_dir: str, table, year: in
     table.create(spark)
     prev = table.read_previous(spark, year - 1, year <= actors.FIRST_YEAR)
     table.write_periods(actors.actors_cumulate_step(spark, data_dir, year, prev=prev))
+    table.mark_complete(spark, year)

@@ -173,10 +173,16 @@ class BucketedPeriodTable:
         """The period that a step builds on.  Only the very first period may
         start from nothing; otherwise a missing one stops the load."""
         rows = self.read_period(spark, previous)
-        if not is_first and rows.isEmpty():
-            raise ValueError(f"{self.name} has no period {previous}: load it first")
+        if not is_first and rows.isEmpty():  # loaded without rows, or never loaded
+            marks = {r.key for r in spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+            if f"loaded.{previous}" not in marks:
+                raise ValueError(f"{self.name} has no period {previous}: load it first")
         return rows
 
+    def mark_complete(self, spark: SparkSession, period) -> None:
+        """Record in the catalog that a period is loaded, even if it has no rows."""
+        spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('loaded.{period}' = 'true')")
+
     def write_periods(self, df: DataFrame) -> None:
         """Replace exactly the periods present in ``df``.
 

@@ -65,3 +65,10 @@ def test_days_between_loads_are_not_lost(spark, small_dir, scratch, job):
 def test_a_step_without_its_previous_period_fails(spark, small_dir, scratch):
     with pytest.raises(ValueError, match="has no period 2021"):
         loads.load_players_season(spark, small_dir, os.path.join(scratch, "p"), 2022)
+
+
+def test_a_bucketed_step_without_its_previous_period_fails(spark, small_dir, scratch):
+    table = loads.players_bucketed_table(spark, "players_gap", os.path.join(scratch, "p"), buckets=4)
+    with pytest.raises(ValueError, match="has no period 2021"):
+        loads.load_players_season_bucketed(spark, small_dir, table, 2022)
+    spark.sql("DROP TABLE players_gap")
