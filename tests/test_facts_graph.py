@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import event_ts_from_text, mmss_to_minutes
 from dimforge.operators.checks import CheckFailed, check_primary_key
-from dimforge.plans import games, lake
+from dimforge.plans import games, inputs, lake
 
 
 def test_minutes_parsing(spark):
@@ -42,7 +42,7 @@ def test_dedup_is_idempotent_and_keyed(spark, mid_dir):
 
 
 def test_fact_key_is_unique(spark, mid_dir):
-    fact = games.fct_game_details_load(spark, mid_dir)
+    fact = games.build_fact(inputs.game_details(spark, mid_dir), inputs.games(spark, mid_dir), keep=("game_id",))
     assert check_primary_key(fact.select(*games.FACT_KEY), games.FACT_KEY).count() == 0
 
 
