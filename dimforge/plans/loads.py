@@ -387,7 +387,7 @@ def graph_edges_into_table(spark: SparkSession, data_dir: str, path: str | None
     return spark.read.parquet(f"{root}/edges").select(*EDGE_KEY[:4], "edge_type", "properties")
 
 
-def pair_edges_update_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+def player_pair_edges_update(spark: SparkSession, data_dir: str, path: str | None = None,
                                  season: int = 2022) -> DataFrame:
     """Store the edges of the games before ``season``, unless ``path`` has them,
     then write the table with all later games added; return its pair edges
@@ -441,7 +441,7 @@ def users_day_into_table(spark: SparkSession, data_dir: str, path: str | None =
         lambda prev: web_activity.users_cumulated_load(spark, data_dir, day, prev=prev))
 
 
-def users_erasure_into_table(spark: SparkSession, data_dir: str, path: str | None = None,
+def users_cumulated_erasure(spark: SparkSession, data_dir: str, path: str | None = None,
                              end: str = web_activity.LOAD_END) -> DataFrame:
     """Erase the users who asked for it from every daily snapshot of the users
     table, which is first filled up to ``end`` if it doesn't exist; return it.

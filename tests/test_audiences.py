@@ -121,10 +121,10 @@ def test_erasure_rewrites_only_what_it_must(spark, scratch):
 
 def test_users_erasure(spark, small_dir, scratch):
     path = os.path.join(scratch, "users")
-    done = loads.users_erasure_into_table(spark, small_dir, path)
+    done = loads.users_cumulated_erasure(spark, small_dir, path)
     assert_same(done, duckdb_over(small_dir), reference_sql.statement("users_cumulated_erasure"))
     before = files(path)
-    loads.users_erasure_into_table(spark, small_dir, path)
+    loads.users_cumulated_erasure(spark, small_dir, path)
     assert files(path) == before
 
 

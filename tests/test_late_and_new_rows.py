@@ -54,7 +54,7 @@ def test_late_period_splits_joins_and_starts_intervals(spark):
 def test_pair_edges_update(spark, small_dir, scratch, season):
     root = os.path.join(scratch, "edges")
     statement = reference_sql.statement("player_pair_edges_update")
-    assert_same(loads.pair_edges_update_into_table(spark, small_dir, root, season), duckdb_over(small_dir), statement)
+    assert_same(loads.player_pair_edges_update(spark, small_dir, root, season), duckdb_over(small_dir), statement)
     stored = spark.read.parquet(f"{root}/edges-{season}").select(*games.EDGE_COLUMNS)
     assert_same(stored, duckdb_over(small_dir), reference_sql.statement("graph_edges_load"))
     again = games.updated_edges(stored, inputs.game_details(spark, small_dir))
