@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.texts import PUNCTUATION, Rolling, blocks, keyed, mixed, restored, words
+from dimforge.llm.texts import PUNCTUATION, Rolling, blocks, keyed, mixed, restored, saved, words
 
 #: Items of one index; a larger benchmark is searched in several passes.
 INDEX_ITEMS = 20_000
@@ -40,7 +40,15 @@ class Index(NamedTuple):
     longest: int                #: words of the longest item
 
 
-def build_index(idents: list, texts: list[str | None], size: int, answer_share: float) -> Index:
+class Frequencies(NamedTuple):
+    """How often words occur in a benchmark, all its items taken together."""
+    items: int
+    mean_words: float
+    terms: np.ndarray  #: sorted word names
+    df: np.ndarray     #: how many items hold each of them
+
+
+def build_index(idents: list, texts: list[str | None], known: Frequencies, size: int, answer_share: float) -> Index:
     """BM25 weights, divided by what an item scores against itself."""
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
     names, parts = [], []
@@ -60,9 +68,9 @@ def build_index(idents: list, texts: list[str | None], size: int, answer_share:
     terms, term = np.unique(np.concatenate(names), return_inverse=True)
     pair, count = np.unique(item * max(len(terms), 1) + term, return_counts=True)
     item, term = np.divmod(pair, max(len(terms), 1))
-    df = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (len(names) - df + 0.5) / (df + 0.5))
-    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / max(sizes.mean(), 1)))
+    df = known.df[np.searchsorted(known.terms, terms)]
+    idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
+    weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / max(known.mean_words, 1)))
     weight /= np.bincount(item, weight, len(names))[item]
     held = []
     for start in range(0, len(names), BLOCK_ITEMS):
@@ -176,17 +184,45 @@ def _leaks(rows: DataFrame, index: Index, size: int, threshold: float, overlap:
         task, f"key long, item {kind}, score double, question_overlap double, answer_overlap double, first_word int")
 
 
+def item_words(items: DataFrame) -> DataFrame:
+    """The distinct words (``term``) of each item, with its ``part`` and how
+    often it has them (``n``)."""
+    def task(batches) -> Iterator[pa.RecordBatch]:
+        for texts in blocks(batches):
+            found = words(texts, lower=True, between=PUNCTUATION)
+            names, item = mixed(found.names), np.repeat(np.arange(texts.rows.num_rows), np.diff(found.first))
+            order = np.lexsort((names, item))
+            names, item = names[order], item[order]
+            new = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]) | (item[1:] != item[:-1])][:len(names)])
+            yield pa.RecordBatch.from_arrays(
+                [texts.rows.column("part").take(pa.array(item[new])), pa.array(names[new].view(np.int64)),
+                 pa.array(np.diff(np.r_[new, len(names)]))], ["part", "term", "n"])
+
+    return items.select("part", "text").mapInArrow(task, "part long, term long, n long")
+
+
 def _all_leaks(rows: DataFrame, benchmark: DataFrame, item_id: str, item_text: str, size: int, threshold: float,
                overlap: float, answer_share: float) -> DataFrame:
     items = benchmark.select(F.col(f"`{item_id}`").alias("item"), F.col(f"`{item_text}`").cast("string").alias("text"))
     if items.schema["item"].dataType.typeName() not in ("byte", "short", "integer", "long"):
         items = items.withColumn("item", F.col("item").cast("string"))
     items = items.where("item IS NOT NULL AND length(trim(text)) > 0")
-    passes = max(1, -(-items.count() // INDEX_ITEMS))
+    total = items.count()
+    passes = max(1, -(-total // INDEX_ITEMS))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(passes)).cast("long"))
+    # Weights come from the whole benchmark, so scores don't depend on the number of parts.
+    terms = saved(item_words(items), "item-words")
+    mean_words = (terms.agg(F.sum("n")).first()[0] or 0) / max(total, 1)
+    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     found = None
     for part in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).toPandas()
-        index = build_index(own["item"].tolist(), own["text"].tolist() or [""], size, answer_share)
+        own = items.where(F.col("part") == part).toPandas()
+        known = df.join(terms.where(F.col("part") == part).select("term").distinct(), "term").toPandas()
+        names = known["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(names)
+        index = build_index(own["item"].tolist(), own["text"].tolist() or [""],
+                            Frequencies(total, mean_words, names[order], known["df"].to_numpy(np.int64)[order]),
+                            size, answer_share)
         more = _leaks(rows, index, size, threshold, overlap)
         found = more if found is None else found.unionByName(more)
     return found

@@ -157,6 +157,19 @@ def test_edited_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(n, n) for n in sorted(items)]
 
 
+def test_leak_scores_do_not_depend_on_the_index_size(spark, monkeypatch):
+    """Invented items that share half of their words, searched at once and in parts."""
+    items = [" ".join([f"shared{i} own{n}x{i}" for i in range(10)]) for n in range(9)]
+    docs = spark.createDataFrame([(n, f"{prose(40)} {text} {prose(40)}") for n, text in enumerate(items)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = []
+    for most in (100, 2):
+        monkeypatch.setattr(contamination, "INDEX_ITEMS", most)
+        found.append({(r.doc_id, r.item_id): round(r.score, 5) for r in contamination.leaked_items(docs, benchmark).collect()})
+    assert found[0] == found[1] and set(found[0]) == {(n, n) for n in range(9)}
+
+
 def test_unlabelled_documents_stay(spark):
     from corpus_pipeline import keep_known_languages
     docs = spark.createDataFrame([(1, "kan mora", None), (2, "12 !", None), (3, None, None), (4, "κόσμε", None)],
