@@ -32,7 +32,7 @@ SCRIPTS = tuple(dict.fromkeys(name for _, name in SCRIPT_RANGES))
 BUCKETS = 1 << 16
 LENGTHS = (2, 3, 4)
 #: Text bytes labelled together; each takes up to 150 bytes of memory.
-LABELLED_BYTES = 1 << 20
+LABELLED_BYTES = 1 << 19
 #: Log odds that a change of language costs.
 SWITCH = 12.0
 
