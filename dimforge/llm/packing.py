@@ -18,13 +18,14 @@ from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from dimforge.llm.texts import blocks
+from dimforge.llm.texts import Texts, blocks, stretches, words
 
 TIERS = (256, 512, 1024, 2048)
 #: Pieces that are fitted together.
@@ -32,14 +33,18 @@ SHELF = 4096
 #: Tokens of a training step.
 STEP_TOKENS = 64 * 2048
 #: New words after which those unused since the last time are forgotten.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
+#: New words that the tokenizer gets at once.
+ENCODED_WORDS = 4096
+#: Text bytes that are encoded together.
+ENCODED_BYTES = 1 << 19
 
 
 class WordEncoder:
     """Ids of texts as little-endian 32-bit numbers, looked up word by word.
 
-    For tokenizers whose tokens never span white space.  Words in use stay
-    known; at most twice ``KNOWN_WORDS`` are, and those of the last texts.
+    For tokenizers whose tokens never span white space.  The ids of known words
+    stand in one array, found by the word's name, at about 30 bytes a word.
     """
 
     def __init__(self, definition: str):
@@ -47,20 +52,49 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = list(new - again)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.names = np.zeros(0, np.uint64)  # sorted; the next three go with it
+        self.start = np.zeros(0, np.int64)
+        self.size = np.zeros(0, np.int32)
+        self.used = np.zeros(0, bool)
+        self.ids = np.zeros(0, "<u4")
+
+    def _forget(self) -> None:
+        """Keep the words used since the last time."""
+        kept = self.used
+        self.ids = self.ids[stretches(self.start[kept], self.size[kept])]
+        self.names, self.size = self.names[kept], self.size[kept]
+        self.start = np.cumsum(self.size, dtype=np.int64) - self.size
+        self.used = np.zeros(len(self.names), bool)
+
+    def _learn(self, names: np.ndarray, spelt: list[str]) -> None:
+        encoded = []
+        for i in range(0, len(spelt), ENCODED_WORDS):
+            part = self.tokenizer.encode_batch_fast(spelt[i:i + ENCODED_WORDS], add_special_tokens=False)
+            encoded += [e.ids for e in part]
+        size = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        start = len(self.ids) + np.cumsum(size, dtype=np.int64) - size
+        place = np.searchsorted(self.names, names)
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(size.sum()))]
+        self.names, self.start = np.insert(self.names, place, names), np.insert(self.start, place, start)
+        self.size, self.used = np.insert(self.size, place, size), np.insert(self.used, place, False)
+
+    def encode(self, texts: Texts) -> list[bytes]:
+        found = words(texts)
+        if len(self.names) > KNOWN_WORDS:
+            self._forget()
+        distinct, place = np.unique(found.names, return_inverse=True)
+        new = np.searchsorted(self.names, distinct) == np.searchsorted(self.names, distinct, side="right")
+        if new.any():
+            one = np.zeros(len(distinct), np.int64)  # a place where each word stands
+            one[place] = np.arange(len(place))
+            data, one = texts.data.tobytes(), one[new]
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(found.start[one].tolist(), found.stop[one].tolist())])
+        at = np.searchsorted(self.names, distinct)
+        self.used[at] = True
+        size = self.size[at][place]
+        ids = self.ids[stretches(self.start[at][place], size)].tobytes()
+        ends = 4 * np.r_[0, np.cumsum(size, dtype=np.int64)][found.first]
+        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -175,11 +209,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, tiers:
                  pa.array(sequence), pa.array(offset), pa.array(tier.astype(np.int32)), pa.array(step)], names)
 
         kind = None
-        for texts in blocks(batches, text_column):
+        for texts in blocks(batches, text_column, ENCODED_BYTES):
             kind = texts.rows.column(id_column).type
-            data = texts.data.tobytes()
-            encoded = encoder.encode([data[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:])])
-            for ident_value, ids in zip(texts.rows.column(id_column).to_pylist(), encoded):
+            for ident_value, ids in zip(texts.rows.column(id_column).to_pylist(), encoder.encode(texts)):
                 ids += end
                 held[count] = ident_value, ids
                 shelf.add(count, len(ids) // 4)

@@ -111,6 +111,21 @@ def test_packing(docs, rows):
     assert zlib.crc32(b"".join(map(bytes, own.ids))) == zlib.crc32(ids)
 
 
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    from dimforge.llm.texts import blocks
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 8)
+    whole, encoder = Tokenizer.from_str(definition), packing.WordEncoder(definition)
+    texts = [prose(30), None, "", " \t", "καλημέρα κόσμε " * 9, prose(60)[90:], prose(30)] * 3
+    for block in blocks([pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])], most=200):
+        for text, ids in zip(block.rows.column("text").to_pylist(), encoder.encode(block)):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    assert len(encoder.names) < 100
+
+
 def test_languages(spark, docs):
     greek, latin = "καλημέρα κόσμε όλα είναι εδώ", "buongiorno mondo tutto quanto sta qui"
     labelled = spark.createDataFrame([("el", greek), ("it", latin), ("it", None), (None, latin)], "lang string, text string")
