@@ -65,15 +65,14 @@ def edges_from_facts(df: DataFrame, subject: str, subject_type: str, obj: str,
                      props_json(**props).alias("properties"))
 
 
-def edges_cooccurrence(df: DataFrame, group: str, member: str, side: str, measure: str,
-                       member_type: str, same_type: str, other_type: str,
-                       orient_by: str | None = None) -> DataFrame:
+def cooccurrence_totals(df: DataFrame, group: str, member: str, side: str, measure: str,
+                        same_type: str, other_type: str, orient_by: str | None = None) -> DataFrame:
     """Pair the members of each group once and aggregate per pair and type.
 
     ``df`` must hold one row per (group, member).  The greater ``orient_by``
     (the member id by default) is the subject.  Members on the same ``side``
     give ``same_type`` edges, others ``other_type``.  Per pair and type:
-    groups together and each side's summed measure.
+    groups together and each side's summed measure, as columns.
 
     The pairs come from a self equi-join on ``group`` with an inequality
     residual; the output is the pairs themselves, so their number is the
@@ -93,11 +92,20 @@ def edges_cooccurrence(df: DataFrame, group: str, member: str, side: str, measur
     agg = typed.groupBy("__s", "__o", "edge_type").agg(
         F.count("*").alias("num_games"), F.sum("__s_m").alias("subject_points"),
         F.sum("__o_m").alias("object_points"))
-    return agg.select(
-        F.col("__s").cast("string").alias("subject_identifier"),
-        F.lit(member_type).alias("subject_type"),
-        F.col("__o").cast("string").alias("object_identifier"),
-        F.lit(member_type).alias("object_type"), "edge_type",
+    return agg.select(F.col("__s").cast("string").alias("subject_identifier"),
+                      F.col("__o").cast("string").alias("object_identifier"), "edge_type",
+                      "num_games", "subject_points", "object_points")
+
+
+def edges_cooccurrence(df: DataFrame, group: str, member: str, side: str, measure: str,
+                       member_type: str, same_type: str, other_type: str,
+                       orient_by: str | None = None) -> DataFrame:
+    """Edges between members of the same group, with the totals of
+    ``cooccurrence_totals`` as their properties."""
+    totals = cooccurrence_totals(df, group, member, side, measure, same_type, other_type, orient_by)
+    return totals.select(
+        "subject_identifier", F.lit(member_type).alias("subject_type"),
+        "object_identifier", F.lit(member_type).alias("object_type"), "edge_type",
         props_json(num_games=F.col("num_games"), subject_points=F.col("subject_points"),
                    object_points=F.col("object_points")).alias("properties"))
 

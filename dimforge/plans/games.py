@@ -19,6 +19,7 @@ from dimforge.operators.facts import (
 )
 from dimforge.operators.graph import (
     EDGE_COLUMNS,
+    cooccurrence_totals,
     edge_property_aggregate,
     edges_cooccurrence,
     edges_from_facts,
@@ -226,17 +227,13 @@ def player_max_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_neighbor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player-pair edge beside the subject's career totals and rates."""
     details = inputs.game_details(spark, data_dir)
-    edges = graph_edges(details).where(F.col("edge_type").isin("shares_team", "plays_against"))
+    e = cooccurrence_totals(one_row_per_player_game(details), "game_id", "player_id", "team_id", "pts",
+                            "shares_team", "plays_against")
     verts = player_vertices(details).select(
         F.col("identifier").alias("subject_identifier"),
         F.get_json_object("properties", "$.player_name").alias("subject_name"),
         F.get_json_object("properties", "$.number_of_games").cast("bigint").alias("career_games"),
         F.get_json_object("properties", "$.total_points").cast("bigint").alias("career_points"))
-    e = edges.select(
-        "subject_identifier", "object_identifier", "edge_type",
-        F.get_json_object("properties", "$.num_games").cast("bigint").alias("num_games"),
-        F.get_json_object("properties", "$.subject_points").cast("bigint").alias("subject_points"),
-        F.get_json_object("properties", "$.object_points").cast("bigint").alias("object_points"))
     j = e.join(verts, "subject_identifier", "inner")
 
     def ratio(num, den):

@@ -177,24 +177,26 @@ def sorted_layout_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for label, sort in (("sorted", True), ("unsorted", False)):
         name = f"lake_{tag}.events_{label}"
         load_enriched_events(spark, enriched, name, f"{root}/{label}", sort=sort)
-        tables[label] = spark.read.parquet(f"{root}/{label}")
+        tables[label] = f"{root}/{label}"
     return file_stats(spark, tables)
 
 
 # --- CSV ingest -----------------------------------------------------------------
 
-def read_events_csv(spark: SparkSession, hits_path: str, devices_path: str) -> DataFrame:
+def read_events_csv(spark: SparkSession, hits_path: str, devices_path: str,
+                    line_breaks: bool = True) -> DataFrame:
     """Hits and devices from headered CSV (all text, no inference), typed and
     left-joined on device_id.
 
     Empty fields read as NULL.  A user_id that is not a whole number fails
-    the job when it is read.
+    the job when it is read.  Without ``line_breaks`` inside fields, large files
+    are read by several tasks.
     """
     def empty_to_null(df):
         return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
-    hits = empty_to_null(scan_csv(spark, hits_path, all_text(WEB_EVENTS)))
-    devices = empty_to_null(scan_csv(spark, devices_path, all_text(DEVICES)))
+    hits = empty_to_null(scan_csv(spark, hits_path, all_text(WEB_EVENTS), line_breaks))
+    devices = empty_to_null(scan_csv(spark, devices_path, all_text(DEVICES), line_breaks))
     uid = F.col("user_id")
     checked = F.when(uid.isNull() | uid.rlike(r"^-?\d+$"), uid.cast("decimal(38,0)")).otherwise(
         F.raise_error(F.concat(F.lit("user_id is not a whole number: "), uid)).cast(

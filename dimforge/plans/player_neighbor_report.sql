@@ -1,58 +1,22 @@
 -- Player-pair edges beside the subject's career totals.
-WITH game_v AS (
-  SELECT DISTINCT CAST(game_id AS VARCHAR) AS identifier, 'game' AS type,
-         CAST(json_object('pts_home', pts_home, 'pts_away', pts_away,
-                'winning_team', CASE WHEN home_team_wins = 1 THEN home_team_id ELSE visitor_team_id END) AS VARCHAR) AS properties
-  FROM games),
-player_agg AS (
-  SELECT player_id, MAX(player_name) AS player_name, COUNT(*) AS number_of_games,
-         SUM(pts) AS total_points, list(DISTINCT team_id ORDER BY team_id) AS teams
+WITH career AS (
+  SELECT player_id, MAX(player_name) AS player_name, COUNT(*) AS games, SUM(pts) AS points
   FROM game_details GROUP BY player_id),
-player_v AS (
-  SELECT CAST(player_id AS VARCHAR) AS identifier, 'player' AS type,
-         CAST(json_object('player_name', player_name, 'number_of_games', number_of_games,
-                'total_points', total_points, 'teams', teams) AS VARCHAR) AS properties
-  FROM player_agg),
-team_first AS (
-  SELECT team_id, arg_min({'abbreviation': abbreviation, 'nickname': nickname, 'city': city,
-                           'arena': arena, 'yearfounded': yearfounded}, arena) AS t
-  FROM teams GROUP BY team_id),
-team_v AS (
-  SELECT CAST(team_id AS VARCHAR) AS identifier, 'team' AS type,
-         CAST(json_object('abbreviation', t.abbreviation, 'nickname', t.nickname, 'city', t.city,
-                'arena', t.arena, 'year_founded', t.yearfounded) AS VARCHAR) AS properties
-  FROM team_first),
-vertices AS (SELECT * FROM game_v UNION ALL SELECT * FROM player_v UNION ALL SELECT * FROM team_v),
 kept AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY pts DESC NULLS LAST,
              team_id, start_position NULLS LAST, team_abbreviation, team_city) AS rn
     FROM game_details) WHERE rn = 1),
-plays_in AS (
-  SELECT CAST(player_id AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
-         CAST(game_id AS VARCHAR) AS object_identifier, 'game' AS object_type, 'plays_in' AS edge_type,
-         CAST(json_object('start_position', start_position, 'pts', pts, 'team_id', team_id,
-                'team_abbreviation', team_abbreviation) AS VARCHAR) AS properties
-  FROM kept),
-pair_agg AS (
-  SELECT a.player_id AS s, b.player_id AS o,
+pairs AS (
+  SELECT a.player_id AS subject, b.player_id AS object,
          CASE WHEN a.team_id = b.team_id THEN 'shares_team' ELSE 'plays_against' END AS edge_type,
          COUNT(*) AS num_games, SUM(a.pts) AS subject_points, SUM(b.pts) AS object_points
   FROM kept a JOIN kept b ON a.game_id = b.game_id AND a.player_id > b.player_id
-  GROUP BY 1, 2, 3),
-pairs AS (
-  SELECT CAST(s AS VARCHAR) AS subject_identifier, 'player' AS subject_type,
-         CAST(o AS VARCHAR) AS object_identifier, 'player' AS object_type, edge_type,
-         CAST(json_object('num_games', num_games, 'subject_points', subject_points,
-                'object_points', object_points) AS VARCHAR) AS properties
-  FROM pair_agg),
-edges AS (SELECT * FROM plays_in UNION ALL SELECT * FROM pairs)
-SELECT e.subject_identifier, e.object_identifier, e.edge_type,
-       p.player_name AS subject_name,
-       CAST(json_extract(e.properties, '$.num_games') AS BIGINT) AS num_games,
-       CAST(json_extract(e.properties, '$.subject_points') AS BIGINT) AS subject_points,
-       CAST(json_extract(e.properties, '$.object_points') AS BIGINT) AS object_points,
-       p.number_of_games AS career_games, p.total_points AS career_points,
-       CASE WHEN p.total_points <> 0 THEN CAST(p.number_of_games AS DOUBLE) / p.total_points END AS games_per_point,
-       CASE WHEN p.number_of_games <> 0 THEN CAST(p.total_points AS DOUBLE) / p.number_of_games END AS points_per_game
-FROM pairs e JOIN player_agg p ON CAST(p.player_id AS VARCHAR) = e.subject_identifier
+  GROUP BY 1, 2, 3)
+SELECT CAST(subject AS VARCHAR) AS subject_identifier, CAST(object AS VARCHAR) AS object_identifier, edge_type,
+       player_name AS subject_name, num_games,
+       CAST(subject_points AS BIGINT) AS subject_points, CAST(object_points AS BIGINT) AS object_points,
+       games AS career_games, CAST(points AS BIGINT) AS career_points,
+       CASE WHEN points <> 0 THEN CAST(games AS DOUBLE) / points END AS games_per_point,
+       CASE WHEN games <> 0 THEN CAST(points AS DOUBLE) / games END AS points_per_game
+FROM pairs JOIN career ON player_id = subject

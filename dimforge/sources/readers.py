@@ -43,13 +43,15 @@ def stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.[p]arquet"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """Headered CSV.  Every column is text unless a schema is given; empty
     fields read as NULL.  No type inference either way.  Quoted fields can hold
-    separators, line breaks and doubled quotes; files are therefore not split,
-    so large inputs should come as several files."""
+    separators, line breaks and doubled quotes.  A file whose fields can hold
+    line breaks is one task; where they can't, ``line_breaks=False`` lets Spark
+    split large files."""
     reader = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", True)
+              .option("escape", '"').option("multiLine", line_breaks)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)

@@ -32,9 +32,10 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]
     """Idempotent load: replace exactly the partitions present in ``df``.
 
     Other partitions are left alone, so rerunning a day rewrites that day only.
-    An empty ``df`` replaces nothing.
+    An empty ``df`` replaces nothing.  Rows are gathered by partition first, so
+    a partition gets few files of the advisory size, not one from every task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(target))
 
 
@@ -138,17 +139,17 @@ def write_bucketed(df: DataFrame, table: str, n: int, keys: Sequence[str],
     writer.saveAsTable(table)
 
 
-def file_stats(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Stored bytes and file count per labelled table.
+def file_stats(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Stored bytes and number of Parquet files per labelled table folder.
 
-    Reads only file metadata through the hidden ``_metadata`` column.  Empty
-    files hold no rows and so are not seen.
+    Files are listed and not opened: there is one record for each file, however
+    many rows the table has.
     """
     parts = []
-    for label, df in tables.items():
-        files = (df.select(F.col("_metadata.file_path").alias("file_path"),
-                           F.col("_metadata.file_size").alias("file_size")).distinct())
-        parts.append(files.agg(F.sum("file_size").cast("long").alias("total_bytes"),
+    for label, path in tables.items():
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .option("pathGlobFilter", "*.parquet").load(path).select("length"))
+        parts.append(files.agg(F.sum("length").cast("long").alias("total_bytes"),
                                F.count("*").alias("files"))
                      .select(F.lit(label).alias("layout"), "total_bytes", "files"))
     out = parts[0]

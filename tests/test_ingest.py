@@ -51,6 +51,22 @@ def test_csv_fields_with_quotes_and_line_breaks(spark, scratch):
     assert [tuple(r) for r in scan_csv(spark, path).collect()] == [('/a?q="x",y', "one"), ("/b\nc", "two")]
 
 
+def test_csv_without_line_breaks_in_fields_is_split(spark, scratch):
+    from dimforge.sources.readers import scan_csv
+
+    path = f"{scratch}/long.csv"
+    with open(path, "w") as file:  # made up for this test
+        file.write("n\n" + "".join(f"{i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = scan_csv(spark, path), scan_csv(spark, path, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert whole.count() == split.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_rerunning_an_ingest_leaves_the_quarantine_unchanged(spark, small_dir, scratch):
     from dimforge.plans import lake
 

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dimforge.operators.graph import cooccurrence_totals
 from dimforge.sources.writers import (
     file_stats,
     overwrite_partitions,
@@ -58,7 +59,7 @@ def test_retention_reads_only_the_window(spark, scratch):
 def test_file_stats_counts_files(spark, scratch):
     path = os.path.join(scratch, "f")
     spark.range(100).repartition(3).write.parquet(path)
-    stats = file_stats(spark, {"x": spark.read.parquet(path)}).collect()[0]
+    stats = file_stats(spark, {"x": path}).collect()[0]
     assert stats.files == 3 and stats.total_bytes > 0
 
 
@@ -83,3 +84,19 @@ def test_writers_and_scans_round_trip(spark, scratch):
         assert spark.read.parquet(target).count() == 60
     got = scan_table(spark, log, columns=["v"], where=F.col("v") < 5)
     assert sorted(r.v for r in got.collect()) == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_a_partition_gets_few_files_whatever_the_number_of_tasks(spark, scratch):
+    df = spark.range(0, 1000, 1, 10).select("id", (F.col("id") % 3).alias("d"))
+    path = os.path.join(scratch, "few")
+    overwrite_partitions(df, path, ["d"])
+    assert spark.read.parquet(path).count() == 1000
+    assert file_stats(spark, {"x": path}).first().files == 3
+
+
+def test_totals_of_pairs_by_hand(spark):
+    """Invented scores: 1 and 2 play together in game 10 and against each other in 11."""
+    rows = [(10, 1, "a", 5), (10, 2, "a", None), (11, 1, "a", 7), (11, 2, "b", 4), (12, 3, "a", 9)]
+    df = spark.createDataFrame(rows, "game long, player long, team string, pts int")
+    got = cooccurrence_totals(df, "game", "player", "team", "pts", "with", "against").collect()
+    assert sorted(map(tuple, got)) == [("2", "1", "against", 1, 4, 7), ("2", "1", "with", 1, None, 5)]
