@@ -116,3 +116,29 @@ def test_stored_bytes_sums_the_input_files(spark, small_dir):
     df = spark.read.parquet(path).select("device_id").distinct()
     assert stored_bytes(df) == os.path.getsize(path)
     assert stored_bytes(spark.range(3)) is None
+
+
+def test_cube_counts_entities_without_repeating_them(spark):
+    """Made-up rows with unknown values, repeats and anonymous ones, against counts by hand in Python."""
+    import itertools
+
+    from dimforge.operators.facts import distinct_cube
+
+    rows = [(i % 3 or None, f"h{i % 4}", i * i % 5, i % 7 or None, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "d int, h string, t int, who int, n int")
+    cube = distinct_cube(df, ["d", "h", "t"], "who", ["n"], out="people")
+    want = {}
+    for by in itertools.product([True, False], repeat=3):
+        for *dims, who, n in rows:
+            key = (*by, *[v if kept else None for v, kept in zip(dims, by)])
+            total, people = want.setdefault(key, (0, set()))
+            want[key] = total + n, people | {who} - {None}
+    assert {tuple(r[:6]): (r.n, r.people) for r in cube.collect()} == {k: (n, len(p)) for k, (n, p) in want.items()}
+
+
+def test_traffic_cube_repeats_no_users_for_its_levels(spark, small_dir):
+    from dimforge.plans.web_facts import web_traffic_cube
+
+    plan = web_traffic_cube(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated and not any("user_id" in line for line in repeated)
