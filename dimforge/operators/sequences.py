@@ -1,8 +1,8 @@
 """Events in time order: sessions, and what was last known before an event.
 
 A window over all events of a key would put a very busy key into one task.  Here
-events are put in order by key and hour; what passes from hour to hour is one
-small row, so that no task orders more than a key's hours.
+events are put in order by key and hour or a shorter time; what passes from one to
+the next is one small row, so that no task orders more than a key's hours.
 """
 
 from __future__ import annotations
@@ -17,29 +17,38 @@ def _hour(ts_col: str) -> Column:
     return F.floor(F.unix_seconds(ts_col) / 3600)
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], ts_col: str, gap_seconds: int) -> DataFrame:
+def sessionize(events: DataFrame, keys: Sequence[str], ts_col: str, gap_seconds: int,
+               parts: bool = False) -> DataFrame:
     """``events`` with ``session_start``: the time of the first event in the
     longest run of its key in which each follows the one before within
-    ``gap_seconds``, which is at most an hour.  Keys and times must not be NULL."""
+    ``gap_seconds``, which is at most an hour.  Keys and times must not be NULL.
+
+    Events of a key in one slot as long as the gap are always in one session, so
+    only the first and last time of each slot are put in order.  With ``parts``,
+    ``part`` names the slot and ``is_whole`` tells whether the session has no
+    other; rows come grouped by key and part, so that summing them up by these
+    moves none of them again.
+    """
     if not 0 <= gap_seconds <= 3600:
         raise ValueError("the gap is 0 to 3600 seconds")
     gap = gap_seconds * 1_000_000
-    hour = [*keys, "__hour"]
+    micros = F.unix_micros(ts_col)
+    slotted = events.withColumn("part", micros - F.pmod(micros, F.lit(max(gap, 1))))
+    slots = slotted.groupBy(*keys, "part").agg(F.min(ts_col).alias("__first"), F.max(ts_col).alias("__last"))
+    by_key = Window.partitionBy(*keys).orderBy("part")
 
-    def starts(time: str, before: Column) -> Column:
-        return (before.isNull() | (F.unix_micros(time) - F.unix_micros(before) > gap)).cast("int")
+    def apart(before: Column, after: Column) -> Column:
+        return F.coalesce(F.unix_micros(after) - F.unix_micros(before) > gap, F.lit(True))
 
-    in_hour = Window.partitionBy(*hour).orderBy(ts_col)
-    runs = events.withColumn("__hour", _hour(ts_col))
-    runs = runs.withColumn("__new", starts(ts_col, F.lag(ts_col).over(in_hour)))
-    runs = runs.withColumn("__run", F.sum("__new").over(in_hour))
-    ends = runs.groupBy(*hour, "__run").agg(F.min(ts_col).alias("__first"), F.max(ts_col).alias("__last"))
-    by_key = Window.partitionBy(*keys).orderBy("__first")
-    ends = ends.withColumn("__new", starts("__first", F.lag("__last").over(by_key)))
-    ends = ends.withColumn("session_start", F.last(F.when(F.col("__new") == 1, F.col("__first")), True).over(
-        by_key.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.join(ends.select(*hour, "__run", "session_start"), [*hour, "__run"]).select(
-        *events.columns, "session_start")
+    first, last = F.col("__first"), F.col("__last")
+    slots = slots.withColumn("__new", apart(F.lag("__last").over(by_key), first)).select(
+        *keys, "part", F.last(F.when(F.col("__new"), first), True).over(
+            by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"),
+        (F.col("__new") & apart(last, F.lead("__first").over(by_key))).alias("is_whole"))
+    # Each task sorts whole events, so they go to all shuffle partitions, not to a few large ones.
+    slotted = slotted.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "part")
+    return slotted.join(slots.hint("merge"), [*keys, "part"]).select(
+        *events.columns, "session_start", *(["part", "is_whole"] if parts else []))
 
 
 def last_known(events: DataFrame, known: DataFrame, keys: Sequence[str], ts_col: str, value_col: str,

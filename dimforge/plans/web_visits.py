@@ -17,12 +17,17 @@ HIT = ("url", "referrer", "user_id", "device_id", "host", "event_ts")
 def web_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """One row per session of a user: its times, hits, pages and referrer.
     Repeated hits count once."""
-    hits = inputs.known_user_hits(spark, data_dir).select(*HIT).distinct()
-    in_sessions = sessionize(hits, ["user_id"], "event_ts", 60 * gap_minutes)
+    hits = inputs.known_user_hits(spark, data_dir).select(*HIT)
+    hits = sessionize(hits, ["user_id"], "event_ts", 60 * gap_minutes, parts=True).distinct()
     landing = F.min(F.struct("event_ts", "url", F.col("referrer").isNull(), "referrer"))
-    sessions = in_sessions.groupBy("user_id", "session_start").agg(
-        F.max(F.struct("event_ts", "url")).alias("exit"), landing.alias("landing"), F.count("*").alias("hits"),
-        F.count_distinct("url").alias("distinct_urls"))
+
+    def summed(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy("user_id", "session_start", *by).agg(
+            F.max(F.struct("event_ts", "url")).alias("exit"), landing.alias("landing"), F.count("*").alias("hits"),
+            F.count_distinct("url").alias("distinct_urls"))
+
+    # Most sessions are short and summed up where their hits are; only the hits of others meet by session.
+    sessions = summed(hits.where("is_whole"), "part").drop("part").unionByName(summed(hits.where("not is_whole")))
     return sessions.select("user_id", "session_start", F.col("exit.event_ts").alias("session_end"), "hits",
                            "distinct_urls", F.col("landing.url").alias("landing_url"), "landing.referrer",
                            F.col("exit.url").alias("exit_url"))

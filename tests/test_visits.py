@@ -31,6 +31,20 @@ def test_sessions_across_hours(spark):
     assert got == sorted((k, m, f) for k in minutes for m, f in zip(minutes[k], first[k]))
 
 
+def test_events_are_moved_once_to_be_summed_up_by_session(spark):
+    """Made-up events at whole minutes, some of them repeated; a session can have several parts."""
+    minutes = [("a", 0), ("a", 0), ("a", 29), ("a", 45), ("a", 76), ("b", 31), ("b", 59)]
+    events = spark.createDataFrame(minutes, "who string, minute int").withColumn(
+        "ts", F.timestamp_seconds(F.col("minute") * 60))
+    done = sessionize(events, ["who"], "ts", 1800, parts=True).distinct()
+    sums = done.groupBy("who", "part", "session_start", "is_whole").agg(
+        F.count("*").alias("n"), F.count_distinct("minute").alias("minutes"))
+    # One exchange for the events, three for the first and last times of their parts.
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    got = sorted((r.who, int(r.session_start.timestamp()) // 60, r.is_whole, r.n, r.minutes) for r in sums.collect())
+    assert got == [("a", 0, False, 1, 1), ("a", 0, False, 2, 2), ("a", 76, True, 1, 1), ("b", 31, True, 2, 2)]
+
+
 def test_last_known_value_is_carried_over_hours(spark):
     """A made-up key with 10,000 values; events between them, before all and long after."""
     known = spark.range(10_000).select(F.lit("k").alias("key"), F.timestamp_seconds(F.col("id") * 97 + 1000).alias("ts"),
