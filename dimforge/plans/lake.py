@@ -184,13 +184,14 @@ def sorted_layout_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- CSV ingest -----------------------------------------------------------------
 
 def read_events_csv(spark: SparkSession, hits_path: str, devices_path: str,
-                    line_breaks: bool = True) -> DataFrame:
+                    line_breaks: bool | None = None) -> DataFrame:
     """Hits and devices from headered CSV (all text, no inference), typed and
     left-joined on device_id.
 
     Empty fields read as NULL.  A user_id that is not a whole number fails
-    the job when it is read.  Without ``line_breaks`` inside fields, large files
-    are read by several tasks.
+    the job when it is read.  Files without line breaks inside fields are read
+    by several tasks if they are large; ``line_breaks`` tells what is known of all
+    files, which saves looking for them.
     """
     def empty_to_null(df):
         return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])

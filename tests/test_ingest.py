@@ -67,6 +67,30 @@ def test_csv_without_line_breaks_in_fields_is_split(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_only_csv_files_with_line_breaks_in_fields_stay_whole(spark, scratch):
+    header = "url,referrer,user_id,device_id,host,event_time\n"
+    devices = f"{scratch}/devices.csv"
+    os.mkdir(f"{scratch}/hits")
+    # Made-up hits; one file has line breaks in fields, also in a line with two quotes.
+    with open(f"{scratch}/hits/long 1.csv", "w") as file:
+        file.write(header + "".join(f'"/a,{i}","say ""{i}""",{i},7,h,\n' for i in range(5_000)))
+    with open(f"{scratch}/hits/broken.csv", "w") as file:
+        file.write(header + '"/b\n1",,1,7,h,\n/c"2,"x\ny",2,7,h,\n' + "/d,,3,7,h,\n" * 5_000)
+    with open(devices, "w") as file:
+        file.write("device_id,browser_type,browser_version_major,browser_version_minor,os_type,"
+                   "os_version_major,device_type\n7,Corvid,1,2,Lumen,3,Phone\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = read_events_csv(spark, f"{scratch}/hits", devices)
+        assert found.rdd.getNumPartitions() > 5
+        rows = sorted(map(tuple, found.collect()), key=repr)
+        assert rows == sorted(map(tuple, read_events_csv(spark, f"{scratch}/hits", devices, True).collect()), key=repr)
+        assert len(rows) == 10_002 and {("/b\n1", None), ('/c"2', "x\ny"), ("/a,9", 'say "9"')} < {r[:2] for r in rows}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_rerunning_an_ingest_leaves_the_quarantine_unchanged(spark, small_dir, scratch):
     from dimforge.plans import lake
 
