@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from dimforge.session import fresh_folder
 
-#: Text bytes that a task looks at together; a longer document is a block of its own.
-BLOCK_BYTES = 1 << 21
+#: Text bytes that a task looks at together, each of which takes up to 100 bytes of memory; a
+#: longer document is a block of its own.
+BLOCK_BYTES = 1 << 19
 
 _random = np.random.default_rng(20240229)
 #: A random odd 64-bit number for each byte value, and the base of the rolling sums.
