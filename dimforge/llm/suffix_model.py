@@ -17,8 +17,7 @@ them is looked up and scored once.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -29,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.texts import LOWER, Texts, blocks, keyed, restored, saved, stretches, words
+from dimforge.llm.texts import LOWER, WHITE, Texts, blocks, bounds, keyed, restored, saved, stretches
 
 #: Longest context in bytes, the word's beginning included.
 DEPTH = 5
@@ -40,7 +39,7 @@ DIVERGENCE = 4.0
 #: Text bytes of a chunk.
 CHUNK_BYTES = 1 << 24
 #: Words that a task spells out together.
-PART_WORDS = 20_000
+PART_WORDS = 40_000
 BREAK = b" "
 #: Moves that are grown together, if their contexts allow it.
 GROUP_MOVES = 1 << 12
@@ -51,14 +50,20 @@ HEAD = 3
 START = 0x0A
 
 
-def tails(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def spelled(words: Sequence[bytes] | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words, each between two breaks, and where each begins and ends."""
+    joined = pc.binary_join_element_wise(BREAK, words, BREAK, b"").cast(pa.large_binary())
+    _, ends, data = joined.buffers()
+    return np.frombuffer(data, np.uint8), np.frombuffer(ends, np.int64)[joined.offset:joined.offset + len(joined) + 1]
+
+
+def tails(words: Sequence[bytes] | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of the words after the first HEAD, and the break after each:
     the bytes before it (the last one lowest), how many of them count as its
     context, the byte and the word's number."""
-    data = np.frombuffer(BREAK + (BREAK * 2).join(words) + BREAK, np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    start = np.cumsum(sizes) - sizes
-    n = np.maximum(sizes - 1 - HEAD, 0)
+    data, ends = spelled(words)
+    start = ends[:-1]
+    n = np.maximum(np.diff(ends) - 1 - HEAD, 0)
     at = stretches(start + 1 + HEAD, n)
     word = np.repeat(np.arange(len(words)), n)
     depth = np.minimum(at - start[word], DEPTH)
@@ -69,18 +74,27 @@ def tails(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return before, depth, data[at].astype(np.int64), word
 
 
-def heads(texts: Texts) -> np.ndarray:
-    """For each word of a block, the last two bytes of the word before it and
-    its own first HEAD, the break included, as one number."""
-    found = words(texts, lower=True)
-    data = np.r_[LOWER[texts.data], np.zeros(HEAD, np.uint8)].astype(np.int64)
-    one, two = (np.where(found.stop - found.start >= i, data[found.stop - i], 0x20) for i in (1, 2))
+def read(texts: Texts) -> tuple[pa.DictionaryArray, pa.DictionaryArray, np.ndarray]:
+    """The words of a block in lower case; for each of them, the last two bytes
+    of the word before it and its own first HEAD, the break included, as one
+    number; and each document's number of words."""
+    start, stop, first = bounds(texts)
+    lower = LOWER[texts.data]
+    ends = np.r_[0, np.cumsum(stop - start)].astype(np.int32)
+    names = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(lower[~WHITE[lower]])])
+    data = np.r_[lower, np.zeros(HEAD, np.uint8)].astype(np.int64)
+    one, two = (np.where(stop - start >= i, data[stop - i], 0x20) for i in (1, 2))
     out = np.r_[START, two[:-1]][:len(two)] << 8 | np.r_[START, one[:-1]][:len(one)]
-    out[found.first[:-1][np.diff(found.first) > 0]] = START << 8 | START
+    out[first[:-1][np.diff(first) > 0]] = START << 8 | START
     for i in range(HEAD):
-        at = found.start + i
-        out = out << 8 | np.where(at < found.stop, data[np.minimum(at, len(data) - 1)], 0x20 * (at == found.stop))
-    return out
+        at = start + i
+        out = out << 8 | np.where(at < stop, data[at], 0x20 * (at == stop))
+    return names.dictionary_encode(), pa.array(out).dictionary_encode(), np.diff(first)
+
+
+def together(parts: Sequence[pa.DictionaryArray]) -> pa.DictionaryArray:
+    """What ``read`` told of several blocks, with each distinct value once."""
+    return pa.chunked_array(parts).unify_dictionaries().combine_chunks()
 
 
 def head_moves(key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -93,9 +107,14 @@ def head_moves(key: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         before = before << 8 | byte
 
 
-def beginning(words: list[bytes]) -> np.ndarray:
-    """The first HEAD bytes of each word and its break, as ``heads`` has them."""
-    return np.fromiter((int.from_bytes((w + BREAK)[:HEAD].ljust(HEAD, b"\0"), "big") for w in words), np.int64, len(words))
+def beginning(words: Sequence[bytes] | pa.BinaryArray) -> np.ndarray:
+    """The first HEAD bytes of each word and its break, as ``read`` has them."""
+    data, ends = spelled(words)
+    out = np.zeros(len(words), np.int64)
+    for i in range(1, HEAD + 1):
+        at = ends[:-1] + i
+        out = out << 8 | np.where(at < ends[1:], data[np.minimum(at, len(data) - 1)], 0)
+    return out
 
 
 class Tree(NamedTuple):
@@ -166,8 +185,10 @@ def named(before: np.ndarray, depth: np.ndarray, byte: np.ndarray) -> np.ndarray
 
 def summed(names: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct names, sorted, with the sum of their counts."""
-    names, place = np.unique(names, return_inverse=True)
-    return names, np.bincount(place, n, len(names)).astype(np.int64)
+    coded = pa.array(names).dictionary_encode()
+    names = coded.dictionary.to_numpy()
+    order = np.argsort(names)
+    return names[order], np.bincount(coded.indices.to_numpy(), n, len(names)).astype(np.int64)[order]
 
 
 def move_scores(moves: DataFrame, size: int) -> DataFrame:
@@ -218,44 +239,45 @@ def _chunked(rows: DataFrame, train: str) -> DataFrame:
 def _chunk_parts(chunks: DataFrame) -> DataFrame:
     """Distinct words and moves of each chunk, in rows of their own, and how
     often training texts there have them."""
-    def told(chunk: int, seen: Counter, begun: list, trained: list) -> Iterator[pa.RecordBatch]:
-        names, n = list(seen), np.fromiter(seen.values(), np.int64, len(seen))
+    def told(chunk: int, found: list, seen: list, begun: list, trained: list) -> Iterator[pa.RecordBatch]:
+        keys, often = summed(np.concatenate(begun), np.concatenate(trained))
+        coded = pa.chunked_array(found).dictionary_encode().combine_chunks()
+        names = coded.dictionary
+        n = np.bincount(coded.indices.to_numpy(), np.concatenate(seen), len(names)).astype(np.int64)
         moves, counts = [], []
+        for rows, before, depth, byte in head_moves(keys):
+            moves.append(named(before, depth, byte))
+            counts.append(often[rows])
         for start in range(0, len(names), PART_WORDS):
             before, depth, byte, word = tails(names[start:start + PART_WORDS])
             own, often = summed(named(before, depth, byte), n[start + word])
             moves.append(own)
             counts.append(often)
-        keys, often = summed(np.concatenate(begun), np.concatenate(trained))
-        for rows, before, depth, byte in head_moves(keys):
-            moves.append(named(before, depth, byte))
-            counts.append(often[rows])
         moves, counts = summed(np.concatenate(moves), np.concatenate(counts))
+        pa.default_memory_pool().release_unused()  # else the worker keeps it beside the next chunk
         columns = ["chunk", "word", "move", "n"]
-        yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(names), pa.int64()), pa.array(names, pa.binary()),
+        yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(names), pa.int64()), names,
                                           pa.nulls(len(names), pa.int64()), pa.array(n)], columns)
         yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(moves), pa.int64()), pa.nulls(len(moves), pa.binary()),
                                           pa.array(moves), pa.array(counts)], columns)
 
     def task(batches) -> Iterator[pa.RecordBatch]:
-        now, held = None, (Counter(), [], [])
-        for texts in blocks(batches):
-            data, head, done = texts.data.tobytes().lower(), heads(texts), 0
-            for i, (chunk, train) in enumerate(zip(texts.rows.column("chunk").to_pylist(),
-                                                   texts.rows.column("train").to_pylist())):
-                if chunk != now:
+        now, held = None, ([], [], [], [])
+        for batch in batches:
+            chunk = batch.column("chunk").to_numpy()
+            first = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]][:len(chunk)]).tolist()
+            for a, b in zip(first, [*first[1:], len(chunk)]):
+                if chunk[a] != now:
                     if held[0]:
                         yield from told(now, *held)
-                    now, held = chunk, (Counter(), [], [])
-                seen, begun, trained = held
-                own = data[texts.offsets[i]:texts.offsets[i + 1]].split()
-                if train:
-                    seen.update(own)
-                else:
-                    seen.update(dict.fromkeys(own, 0))
-                begun.append(head[done:done + len(own)])
-                trained.append(np.full(len(own), train, np.int8))
-                done += len(own)
+                    now, held = int(chunk[a]), ([], [], [], [])
+                for texts in blocks([batch.slice(a, b - a)]):
+                    names, head, sizes = read(texts)
+                    train = np.repeat(texts.rows.column("train").to_numpy(zero_copy_only=False), sizes)
+                    if len(names):
+                        own = [np.bincount(c.indices.to_numpy(), train, len(c.dictionary)) for c in (names, head)]
+                        for parts, part in zip(held, (names.dictionary, own[0], head.dictionary.to_numpy(), own[1])):
+                            parts.append(part)
         if held[0]:
             yield from told(now, *held)
 
@@ -263,30 +285,32 @@ def _chunk_parts(chunks: DataFrame) -> DataFrame:
 
 
 class Scorer(NamedTuple):
-    moves: np.ndarray    #: sorted
+    moves: pa.Array      #: distinct
     logs: np.ndarray     #: their log10 probabilities
     begins: np.ndarray   #: word beginnings, sorted
     seen: np.ndarray     #: how many training words begin so
     kinds: np.ndarray    #: how many distinct ones
 
-    def of_words(self, words: list[bytes], seen: np.ndarray) -> np.ndarray:
+    def of_moves(self, names: np.ndarray) -> np.ndarray:
+        return self.logs[pc.index_in(pa.array(names), value_set=self.moves).to_numpy()]
+
+    def of_words(self, words: pa.BinaryArray, seen: np.ndarray) -> np.ndarray:
         """log10 probability of each word among those with its beginning."""
         before, depth, byte, word = tails(words)
-        spelled = np.bincount(word, self.logs[_find(self.moves, named(before, depth, byte))], len(words))
+        spelled = np.bincount(word, self.of_moves(named(before, depth, byte)), len(words))
         place = _find(self.begins, beginning(words))
         known = place >= 0
         kinds = np.where(known, self.kinds[place] if len(self.kinds) else 0, 1)
         total = np.where(known, self.seen[place] if len(self.seen) else 0, 0)
-        short = np.fromiter(map(len, words), np.int64, len(words)) < HEAD  # the beginning tells all
+        short = pc.binary_length(words).to_numpy() < HEAD  # the beginning tells all
         return np.where(short, 0, np.log10((seen + kinds * 10 ** spelled) / (total + kinds)))
 
     def of_heads(self, key: np.ndarray) -> np.ndarray:
         """log10 probability of each word beginning after the word before it."""
-        distinct, place = np.unique(key, return_inverse=True)
-        out = np.zeros(len(distinct))
-        for rows, before, depth, byte in head_moves(distinct):
-            out[rows] += self.logs[_find(self.moves, named(before, depth, byte))]
-        return out[place]
+        out = np.zeros(len(key))
+        for rows, before, depth, byte in head_moves(key):
+            out[rows] += self.of_moves(named(before, depth, byte))
+        return out
 
 
 def score_texts(docs: DataFrame, train_column: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -302,10 +326,13 @@ def score_texts(docs: DataFrame, train_column: str, id_column: str = "doc_id", t
     """
     rows = keyed(docs, id_column, text_column)
     chunks = _chunked(rows, train_column)
-    alike = Window.partitionBy("word", "move")
+    # One sort serves both columns; most rows differ in its first number.
+    name = F.coalesce("move", F.xxhash64("word"))
+    alike = Window.partitionBy(name, "word", "move").orderBy("chunk")
+    every = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lexicon = saved(_chunk_parts(chunks).select(
-        "chunk", "word", "move", F.sum("n").over(alike).alias("seen"),
-        (F.row_number().over(alike.orderBy("chunk")) == 1).alias("once")), "lexicon")
+        "chunk", "word", "move", F.sum("n").over(every).alias("seen"),
+        (F.row_number().over(alike) == 1).alias("once")), "lexicon")
     vocabulary = lexicon.where("once AND word IS NOT NULL AND seen > 0")
     kinds, tokens = vocabulary.agg(F.count(F.lit(1)), F.coalesce(F.sum("seen"), F.lit(0))).first()
     moves = lexicon.where("once AND move IS NOT NULL").select("move", "seen")
@@ -322,28 +349,28 @@ def score_texts(docs: DataFrame, train_column: str, id_column: str = "doc_id", t
     going, ending = np.log10((tokens + 0.5) / (total + 1)), np.log10((ends + 0.5) / (total + 1))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        moves = known.select(["move", "log"]).filter(pc.is_valid(known.column("move"))).sort_by("move")
-        scorer = Scorer(moves.column("move").to_numpy(), moves.column("log").to_numpy(), *shared.value)
+        moves = known.select(["move", "log"]).filter(pc.is_valid(known.column("move"))).combine_chunks()
+        scorer = Scorer(pa.array(moves.column("move").to_numpy()), moves.column("log").to_numpy(), *shared.value)
         known = known.select(["word", "seen"]).filter(pc.is_valid(known.column("word")))
-        names = known.column("word").to_pylist()
+        names = pa.concat_arrays(known.column("word").chunks or [pa.array([], pa.binary())])
         seen = known.column("seen").to_numpy()
-        place = dict(zip(names, count()))
         base = np.log10((np.r_[seen, ends] + 0.1) / (total + 0.1 * (kinds + 1)))
         own = np.zeros(len(names))
         for start in range(0, len(names), PART_WORDS):
             part = slice(start, start + PART_WORDS)
             own[part] = scorer.of_words(names[part], seen[part]) + going
+        found, head, sizes = zip(*map(read, blocks(texts.to_batches())))
+        found, head = together(found), together(head)
+        at = pc.index_in(found.dictionary, value_set=names).to_numpy()[found.indices.to_numpy()]
+        head = scorer.of_heads(head.dictionary.to_numpy())[head.indices.to_numpy()]
+        stops = np.cumsum(np.concatenate(sizes)).tolist()
         out = []
-        for block in blocks(texts.to_batches()):
-            head = scorer.of_heads(heads(block))
-            data, done = block.data.tobytes().lower(), 0
-            for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
-                found = data[a:b].split()
-                at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
-                out.append((len(at) + 1, int((seen[at] > 0).sum()) + (ends > 0), float(base[at].sum() + base[-1]),
-                            float(own[at].sum() + head[done:done + len(at)].sum() + ending)))
-                done += len(at)
-        n, n_known, base_score, full = zip(*out) if out else ((), (), (), ())
+        for a, b in zip([0, *stops], stops):
+            word = at[a:b]
+            out.append((b - a + 1, int((seen[word] > 0).sum()) + (ends > 0), float(base[word].sum() + base[-1]),
+                        float(own[word].sum() + head[a:b].sum() + ending)))
+        pa.default_memory_pool().release_unused()
+        n, n_known, base_score, full = zip(*out)
         return pa.table({"key": texts.column("key"), "n_tokens": pa.array(n, pa.int64()),
                          "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base_score, pa.float64()),
                          "score": pa.array(full, pa.float64())})

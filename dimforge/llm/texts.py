@@ -147,8 +147,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words(texts: Texts, lower: bool = False, between: np.ndarray = WHITE) -> Words:
-    """Words are what stands between the bytes that ``between`` marks."""
+def bounds(texts: Texts, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a block start and stop, and each document's first word."""
     data, offsets = texts.data, texts.offsets
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~between[data]
@@ -160,8 +160,14 @@ def words(texts: Texts, lower: bool = False, between: np.ndarray = WHITE) -> Wor
     last = offsets[1:][offsets[1:] > offsets[:-1]] - 1
     ends[last] = inside[1:-1][last]
     start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    names = Rolling(BYTE_NAMES[LOWER[data] if lower else data]).name(start, stop)
-    return Words(start, stop, names, np.searchsorted(start, offsets))
+    return start, stop, np.searchsorted(start, offsets)
+
+
+def words(texts: Texts, lower: bool = False, between: np.ndarray = WHITE) -> Words:
+    """Words are what stands between the bytes that ``between`` marks."""
+    start, stop, first = bounds(texts, between)
+    names = Rolling(BYTE_NAMES[LOWER[texts.data] if lower else texts.data]).name(start, stop)
+    return Words(start, stop, names, first)
 
 
 def stretches(start: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 from collections import Counter
 
@@ -247,6 +248,18 @@ def test_scores(spark, docs, rows):
     assert (got.score < 0).all()
 
 
+def test_word_beginnings_take_no_call_for_each_word():
+    words = [b"a", b"ab", b"abc", "é".encode(), *(f"w{i}".encode() for i in range(10_000))]
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        got = suffix_model.beginning(words)
+    finally:
+        sys.setprofile(None)
+    assert got.tolist() == [int.from_bytes((w + b" ")[:3].ljust(3, b"\0"), "big") for w in words]
+    assert sum(calls.values()) < 1_000
+
+
 def test_rare_contexts_count_in_large_tables(spark):
     """Invented words: ten sightings teach a spelling, however much other text there is."""
     rows = [("borzilkum " * 10, True), ("gorzilkum", False), ("gorzulkim", False)] + [("hex " * 40_000, True)] * 10
